@@ -68,16 +68,43 @@ def _as_timestamp(value):
     return value
 
 
+def _split(rows: Counter) -> dict:
+    """Group rows by their non-float values; floats are compared with a tolerance."""
+    groups: dict = {}
+    for row, n in rows.items():
+        key = tuple(v if not isinstance(v, float) else "<f>" for v in row)
+        floats = tuple(v for v in row if isinstance(v, float))
+        groups.setdefault(key, []).extend([floats] * n)
+    return {k: sorted(v) for k, v in groups.items()}
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    return len(a) == len(b) and all(
+        math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) for x, y in zip(a, b)
+    )
+
+
 def assert_same_rows(spark_df, data_dir: str, sql: str) -> None:
-    """The Spark DataFrame holds the same multiset of rows as the DuckDB query."""
+    """The Spark DataFrame holds the same multiset of rows as the DuckDB query.
+
+    Non-float values must match exactly; floats match to a relative 1e-9,
+    since sums taken in another order differ in the last digits.
+    """
     columns = spark_df.columns
-    got = normalized(spark_df.toPandas(), columns)
+    got = _split(normalized(spark_df.toPandas(), columns))
     want_frame = duck_rows(data_dir, sql)
     assert list(want_frame.columns) == columns, (list(want_frame.columns), columns)
-    want = normalized(want_frame, columns)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} unexpected, e.g. {list(extra)[:3]}"
+    want = _split(normalized(want_frame, columns))
+    missing = [k for k in want if k not in got or len(got[k]) != len(want[k])]
+    extra = [k for k in got if k not in want]
+    differing = [
+        k for k in want
+        if k in got and len(got[k]) == len(want[k])
+        and not all(_close(a, b) for a, b in zip(got[k], want[k]))
+    ]
+    assert not missing and not extra and not differing, (
+        f"{len(missing)} keys missing or miscounted, e.g. {missing[:3]}; "
+        f"{len(extra)} unexpected, e.g. {extra[:3]}; "
+        f"{len(differing)} with other values, e.g. "
+        f"{[(k, got[k][:2], want[k][:2]) for k in differing[:2]]}"
     )

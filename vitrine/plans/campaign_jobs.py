@@ -251,3 +251,138 @@ def campaign_price_vs_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_id", "catalog_price", "campaign_avg_price", "paid_avg_price",
         (F.col("campaign_avg_price") / F.col("paid_avg_price")).alias("price_ratio"),
     )
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.  It reuses the
+# message-decoding CTEs of the model jobs and scores by brute force.
+from vitrine.plans.model_jobs import _MESSAGES_CTE  # noqa: E402
+
+_CAMPAIGN_CTE = _MESSAGES_CTE + r"""
+, latest_model AS (
+    SELECT i.customer_id, i.product_id, i.impact
+    FROM impacts i JOIN (SELECT seq FROM snaps ORDER BY window_start DESC LIMIT 1) USING (seq)
+),
+tick_snap AS (
+    SELECT t.tick_id, t.tick_ts, t.day_value, s.window_start
+    FROM demand_ticks t ASOF LEFT JOIN snaps s ON t.tick_ts >= s.window_end
+),
+eligible AS (
+    SELECT t.tick_id, t.day_value, t.window_start, s.customer_id, s.seed
+    FROM tick_snap t JOIN shoppers s
+      ON s.seed IS NOT NULL AND (s.seed::DOUBLE * t.day_value::DOUBLE / 10e0) > 100e0
+),
+fixed_scored AS (
+    SELECT e.tick_id, e.customer_id, p.product_id, p.product_price AS catalog_price, e.day_value,
+           coalesce(m.impact, 1e-2) AS impact
+    FROM eligible e CROSS JOIN product_catalog p
+    LEFT JOIN latest_model m ON m.customer_id = e.customer_id AND m.product_id = p.product_id
+),
+asof_scored AS (
+    SELECT e.tick_id, e.customer_id, p.product_id, p.product_price AS catalog_price, e.day_value,
+           coalesce(m.impact, 1e-2) AS impact
+    FROM eligible e CROSS JOIN product_catalog p
+    LEFT JOIN snap_impacts m ON m.window_start = e.window_start
+         AND m.customer_id = e.customer_id AND m.product_id = p.product_id
+),
+fixed_sales AS (
+    SELECT tick_id, customer_id, product_id, catalog_price * (1e0 - impact * 5e-1) AS product_price,
+           1 + ('0x' || substr(md5('42|qty|' || tick_id || '|' || customer_id || '|' || product_id), 1, 8))::BIGINT % 3 AS order_quantity,
+           catalog_price
+    FROM fixed_scored WHERE impact * day_value >= 1e-1
+),
+asof_sales AS (
+    SELECT tick_id, customer_id, product_id, catalog_price * (1e0 - impact * 5e-1) AS product_price,
+           1 + ('0x' || substr(md5('42|qty|' || tick_id || '|' || customer_id || '|' || product_id), 1, 8))::BIGINT % 3 AS order_quantity,
+           catalog_price
+    FROM asof_scored WHERE impact * day_value >= 1e-1
+)
+"""
+
+ELIGIBLE_CUSTOMERS_SQL = "WITH" + _CAMPAIGN_CTE + """
+SELECT tick_id, day_value, customer_id, seed FROM eligible
+"""
+
+IMPACT_LOOKUP_SQL = "WITH" + _CAMPAIGN_CTE + """
+SELECT c.customer_id, p.product_id, coalesce(m.impact, 1e-2) AS impact, m.impact IS NULL AS is_default
+FROM (SELECT DISTINCT customer_id FROM shoppers) c CROSS JOIN product_catalog p
+LEFT JOIN latest_model m ON m.customer_id = c.customer_id AND m.product_id = p.product_id
+"""
+
+CAMPAIGN_SALES_SQL = "WITH" + _CAMPAIGN_CTE + """
+SELECT tick_id, customer_id, product_id, product_price, order_quantity::BIGINT AS order_quantity FROM fixed_sales
+"""
+
+CAMPAIGN_SALES_ASOF_SQL = "WITH" + _CAMPAIGN_CTE + """
+SELECT tick_id, customer_id, product_id, product_price, order_quantity::BIGINT AS order_quantity FROM asof_sales
+"""
+
+ENCODE_SALES_SQL = "WITH" + _CAMPAIGN_CTE + """
+SELECT customer_id, product_id, product_price, order_quantity::BIGINT AS order_quantity FROM fixed_sales
+"""
+
+SALES_BY_TICK_SQL = "WITH" + _CAMPAIGN_CTE + """
+SELECT t.tick_id, t.tick_ts, t.day_value,
+       count(s.tick_id)::BIGINT AS n_sales,
+       count(DISTINCT s.customer_id)::BIGINT AS n_customers,
+       coalesce(sum(s.product_price), 0e0) AS sum_price,
+       avg(1e0 - s.product_price / s.catalog_price) AS avg_discount_rate
+FROM demand_ticks t LEFT JOIN asof_sales s USING (tick_id)
+GROUP BY t.tick_id, t.tick_ts, t.day_value
+"""
+
+DISCOUNT_COST_BY_PRODUCT_SQL = "WITH" + _CAMPAIGN_CTE + """
+SELECT product_id, count(*)::BIGINT AS n_sales,
+       sum(catalog_price - product_price) AS sum_discount,
+       max(1e0 - product_price / catalog_price) AS max_discount_rate,
+       count(*) FILTER (WHERE product_price < 0)::BIGINT AS n_negative_price
+FROM asof_sales GROUP BY product_id
+"""
+
+CAMPAIGN_REACH_BY_DAY_VALUE_SQL = """
+SELECT d.day_value::BIGINT AS day_value,
+       count(s.customer_id)::BIGINT AS n_rows,
+       count(DISTINCT s.customer_id)::BIGINT AS n_customers
+FROM range(1, 11) d(day_value)
+LEFT JOIN shoppers s ON s.seed IS NOT NULL AND (s.seed::DOUBLE * d.day_value::DOUBLE / 10e0) > 100e0
+GROUP BY d.day_value
+"""
+
+# Per (shopper row, level): the gate value and the sales the row would give.
+_CONTRIBUTIONS_CTE = _CAMPAIGN_CTE + r"""
+, levels AS (SELECT day_value, count(*) AS n_ticks FROM demand_ticks GROUP BY day_value),
+per_row AS (
+    SELECT s.customer_id, s.seed::DOUBLE * l.day_value::DOUBLE / 10e0 AS gate, l.n_ticks,
+           count(*) FILTER (WHERE coalesce(m.impact, 1e-2) * l.day_value >= 1e-1) AS n_products,
+           coalesce(sum(p.product_price * (1e0 - coalesce(m.impact, 1e-2) * 5e-1))
+               FILTER (WHERE coalesce(m.impact, 1e-2) * l.day_value >= 1e-1), 0e0) AS price_total
+    FROM (SELECT *, row_number() OVER () AS rid FROM shoppers WHERE seed IS NOT NULL) s
+    CROSS JOIN levels l CROSS JOIN product_catalog p
+    LEFT JOIN latest_model m ON m.customer_id = s.customer_id AND m.product_id = p.product_id
+    GROUP BY s.rid, s.customer_id, s.seed, l.day_value, l.n_ticks
+)
+"""
+
+THRESHOLD_SWEEP_SQL = "WITH" + _CONTRIBUTIONS_CTE + """
+SELECT t.threshold::BIGINT AS threshold,
+       coalesce(sum(r.n_ticks * r.n_products), 0)::BIGINT AS n_sales,
+       count(DISTINCT r.customer_id) FILTER (WHERE r.n_products > 0)::BIGINT AS n_customers,
+       coalesce(sum(r.n_ticks * r.price_total), 0e0) AS sum_price
+FROM (VALUES (0), (25), (50), (75), (100), (125), (150), (200)) t(threshold)
+LEFT JOIN per_row r ON r.gate > t.threshold
+GROUP BY t.threshold
+"""
+
+THRESHOLD_FOR_SALES_BUDGET_SQL = "WITH" + _CONTRIBUTIONS_CTE + """
+, candidates AS (
+    SELECT DISTINCT least(greatest(ceil(gate)::BIGINT, 0), 10000) AS t FROM per_row
+    UNION SELECT 0
+),
+counted AS (
+    SELECT c.t, coalesce(sum(r.n_ticks * r.n_products), 0)::BIGINT AS n_sales
+    FROM candidates c LEFT JOIN per_row r ON r.gate > c.t
+    GROUP BY c.t
+)
+SELECT t AS threshold, n_sales FROM counted
+WHERE n_sales <= (SELECT count(*) FROM shoppers)
+ORDER BY t LIMIT 1
+"""
