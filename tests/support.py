@@ -50,9 +50,12 @@ def _norm(value):
     return value
 
 
-def normalized(frame: pd.DataFrame, columns: list[str]) -> Counter:
+def normalized(frame: pd.DataFrame, columns: list[str], integral: set[str] = frozenset()) -> Counter:
     rows = Counter()
-    frame = frame[columns]
+    frame = frame[columns].copy()
+    for col in integral:
+        # Integer columns holding nulls come back from pandas as floats.
+        frame[col] = frame[col].astype("object").map(lambda v: None if pd.isna(v) else int(v))
     for col in columns:
         if pd.api.types.is_datetime64_any_dtype(frame[col]):
             frame = frame.assign(**{col: frame[col].astype("object")})
@@ -91,10 +94,14 @@ def assert_same_rows(spark_df, data_dir: str, sql: str) -> None:
     since sums taken in another order differ in the last digits.
     """
     columns = spark_df.columns
-    got = _split(normalized(spark_df.toPandas(), columns))
+    integral = {
+        f.name for f in spark_df.schema.fields
+        if f.dataType.typeName() in ("long", "integer", "short", "byte")
+    }
+    got = _split(normalized(spark_df.toPandas(), columns, integral))
     want_frame = duck_rows(data_dir, sql)
     assert list(want_frame.columns) == columns, (list(want_frame.columns), columns)
-    want = _split(normalized(want_frame, columns))
+    want = _split(normalized(want_frame, columns, integral))
     missing = [k for k in want if k not in got or len(got[k]) != len(want[k])]
     extra = [k for k in got if k not in want]
     differing = [

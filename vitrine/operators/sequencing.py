@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import MICROS_PER_DAY
+from vitrine.session import work_root
 
 _BUCKET = "_bucket"
 
@@ -132,6 +133,12 @@ def global_rank(df: DataFrame, order_cols: list[Column], out_col: str, num_parti
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mono", F.monotonically_increasing_id()
     )
+    # Range bounds come from sampling, which depends on input row order.  The
+    # tagged rows are written once to the shared checkpoint folder so that
+    # positions and partition sizes are read from the same partitioning, and
+    # a lost executor re-reads them instead of re-sampling.
+    work_root(spark)
+    tagged = tagged.checkpoint(eager=True)
     # monotonically_increasing_id puts the partition id in the upper 31 bits
     # and the row's position within the partition in the lower 33.
     tagged = tagged.withColumn("_pos", F.col("_mono") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
