@@ -386,3 +386,19 @@ SELECT t AS threshold, n_sales FROM counted
 WHERE n_sales <= (SELECT count(*) FROM shoppers)
 ORDER BY t LIMIT 1
 """
+
+CAMPAIGN_PRICE_VS_ORDERS_SQL = "WITH" + _CAMPAIGN_CTE + """
+, cur AS (
+    SELECT * FROM order_landing
+    WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
+      AND product_price IS NOT NULL AND order_quantity IS NOT NULL AND order_date IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id, product_id
+        ORDER BY dt_refe_crga DESC, order_quantity DESC, product_price DESC, customer_id DESC, order_date DESC) = 1
+),
+camp AS (SELECT product_id, avg(product_price) AS a FROM asof_sales GROUP BY product_id),
+paid AS (SELECT product_id, avg(product_price) AS a FROM cur GROUP BY product_id)
+SELECT p.product_id, p.product_price AS catalog_price, c.a AS campaign_avg_price, d.a AS paid_avg_price,
+       c.a / d.a AS price_ratio
+FROM product_catalog p LEFT JOIN camp c USING (product_id) LEFT JOIN paid d USING (product_id)
+"""

@@ -115,3 +115,20 @@ SELECT product_id, price, dt_refe AS valid_from,
        lead(dt_refe) OVER (PARTITION BY product_id ORDER BY dt_refe) AS valid_to
 FROM starts
 """
+
+ORPHAN_ORDER_LINES_SQL = """
+WITH cur AS (
+    SELECT * FROM order_landing
+    WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
+      AND product_price IS NOT NULL AND order_quantity IS NOT NULL AND order_date IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id, product_id
+        ORDER BY dt_refe_crga DESC, order_quantity DESC, product_price DESC, customer_id DESC, order_date DESC) = 1
+)
+SELECT order_id, product_id, customer_id,
+       customer_id NOT IN (SELECT customer_id FROM shoppers) AS unknown_customer,
+       product_id NOT IN (SELECT product_id FROM product_catalog) AS unknown_product
+FROM cur
+WHERE customer_id NOT IN (SELECT customer_id FROM shoppers)
+   OR product_id NOT IN (SELECT product_id FROM product_catalog)
+"""

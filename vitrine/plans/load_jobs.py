@@ -214,3 +214,24 @@ WHERE dt_refe_crga <> '' AND order_id IS NOT NULL AND customer_id IS NOT NULL AN
   AND product_price IS NOT NULL AND order_quantity IS NOT NULL AND order_date IS NOT NULL
 """
 
+
+DAILY_ORDER_LOAD_SQL = """
+SELECT order_id, customer_id, product_id, product_price, order_quantity, order_date
+FROM order_landing
+WHERE dt_refe_crga = '2025-05-03'
+  AND NOT EXISTS (
+      SELECT 1 FROM order_landing
+      WHERE dt_refe_crga = '2025-05-03'
+        AND (order_id IS NULL OR customer_id IS NULL OR product_id IS NULL
+             OR product_price IS NULL OR order_quantity IS NULL OR order_date IS NULL))
+"""
+
+DAILY_PRODUCT_LOAD_SQL = """
+SELECT product_id, name, description, price, dt_refe
+FROM product_feed
+WHERE dt_refe_crga = '2025-05-02'
+  AND NOT EXISTS (
+      SELECT 1 FROM product_feed
+      WHERE dt_refe_crga = '2025-05-02'
+        AND (product_id IS NULL OR name IS NULL OR price IS NULL OR dt_refe IS NULL))
+"""
