@@ -47,3 +47,22 @@ def test_scoring_plans_have_no_python_and_no_cartesian_product(spark):
 def test_load_filter_reaches_the_scan(spark):
     plan = _plan(load_jobs.load_date_filter(spark, scale_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(dt_refe_crga), EqualTo(dt_refe_crga,2025-05-03)]" in plan
+
+
+def test_sale_quantities_are_uniform_and_stable(spark):
+    d = scale_dir("sf0.01")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "5")
+        a = campaign_jobs.campaign_sales(spark, d)
+        counts = {r.order_quantity: r["count"] for r in a.groupBy("order_quantity").count().collect()}
+        keyed_a = sorted(a.select("tick_id", "customer_id", "product_id", "order_quantity").collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        keyed_b = sorted(campaign_jobs.campaign_sales(spark, d).select(
+            "tick_id", "customer_id", "product_id", "order_quantity").collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert keyed_a == keyed_b
+    total = sum(counts.values())
+    assert set(counts) == {1, 2, 3}
+    assert all(abs(n / total - 1 / 3) < 0.01 for n in counts.values())

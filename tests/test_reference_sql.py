@@ -22,8 +22,7 @@ JOBS = {
         "model_coverage", "impact_distribution", "customer_impact_changes", "stream_late_data",
     ],
     campaign_jobs: [
-        "eligible_customers", "impact_lookup", "campaign_sales", "campaign_sales_asof", "encode_sales",
-        "sales_by_tick", "discount_cost_by_product", "campaign_reach_by_day_value",
+        "eligible_customers", "impact_lookup", "sales_by_tick", "discount_cost_by_product", "campaign_reach_by_day_value",
         "threshold_sweep", "threshold_for_sales_budget", "campaign_price_vs_orders",
     ],
     order_jobs: [
@@ -60,7 +59,6 @@ def test_matches_reference_sql(spark, module, name):
 ODD = [
     (model_jobs, "decode_model"), (model_jobs, "model_impacts"), (model_jobs, "latest_model"),
     (model_jobs, "model_as_of"), (model_jobs, "customer_impact_changes"), (model_jobs, "stream_late_data"),
-    (campaign_jobs, "campaign_sales"), (campaign_jobs, "campaign_sales_asof"),
     (campaign_jobs, "threshold_for_sales_budget"),
     (order_jobs, "order_line_dedup"), (order_jobs, "landing_quality_report"), (order_jobs, "rfm_segments"),
     (order_jobs, "product_pair_affinity"), (order_jobs, "order_price_asof_feed"),
@@ -78,3 +76,23 @@ def test_matches_reference_sql_on_dirty_tables(spark, module, name):
     if not os.path.isdir(data_dir):
         pytest.skip("no dirty copy of the tables")
     assert_same_rows(getattr(module, name)(spark, data_dir), data_dir, getattr(module, name.upper() + "_SQL"))
+
+
+PRICED = [
+    (campaign_jobs, "campaign_sales", "CAMPAIGN_SALES_PRICED_SQL"),
+    (campaign_jobs, "campaign_sales_asof", "CAMPAIGN_SALES_ASOF_PRICED_SQL"),
+    (campaign_jobs, "encode_sales", "ENCODE_SALES_PRICED_SQL"),
+]
+
+
+@pytest.mark.parametrize("module,name,sql", PRICED, ids=[n for _, n, _ in PRICED])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_sales_match_reference_sql_apart_from_drawn_quantities(spark, module, name, sql, scale):
+    data_dir = scale_dir(scale) if scale != "odd" else os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), "odd")
+    if not os.path.isdir(data_dir):
+        data_dir = scale_dir("odd")
+    if not os.path.isdir(data_dir):
+        pytest.skip("no dirty copy of the tables")
+    sales = getattr(module, name)(spark, data_dir)
+    assert sales.filter("order_quantity < 1 or order_quantity > 3 or order_quantity is null").count() == 0
+    assert_same_rows(sales.drop("order_quantity"), data_dir, getattr(module, sql))

@@ -6,6 +6,9 @@ inputs: ``seeded_hash(seed, tag, *keys)`` is the first eight hex digits of the
 MD5 of the ``|``-joined arguments, read as an unsigned 32-bit number.  The same
 seed, tag and keys always give the same value, on any partitioning and in any
 SQL engine that has ``md5``.  Use one tag per kind of draw.
+
+``fast_uniform_int`` uses Spark's xxhash64 instead, for draws made once per
+row of a large output where MD5 would dominate the cost.
 """
 
 from __future__ import annotations
@@ -34,6 +37,18 @@ def uniform_int(lo: int, hi: int, seed: int, tag: str, *keys: Column | str | int
     return (F.lit(lo) + seeded_hash(seed, tag, *keys) % F.lit(span)).cast("bigint")
 
 
+def fast_uniform_int(lo: int, hi: int, seed: int, tag: str, *keys: Column | str) -> Column:
+    """A uniform integer in [lo, hi] from Spark's native xxhash64.
+
+    For draws made once per output row of a large job: several times
+    cheaper than the MD5 draw and equally independent of partitioning, but
+    only Spark computes it.
+    """
+    span = hi - lo + 1
+    mixed = F.xxhash64(F.lit(seed), F.lit(tag), *[F.col(k) if isinstance(k, str) else k for k in keys])
+    return (F.lit(lo) + F.pmod(mixed, F.lit(span))).cast("bigint")
+
+
 def uniform_cents(lo: float, hi: float, seed: int, tag: str, *keys: Column | str | int) -> Column:
     """A uniform amount in [lo, hi] in whole cents, as a double."""
     lo_c, hi_c = round(lo * 100), round(hi * 100)

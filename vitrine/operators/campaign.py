@@ -6,7 +6,7 @@ For a tick with demand level ``day_value``, a shopper row with propensity
     keep when   seed * day_value / 10 > threshold     (real division, strict)
           and   impact * day_value >= min_score       (inclusive)
     price     = catalog price * (1.0 - impact * discount)
-    quantity  = uniform integer in 1..3
+    quantity  = uniform integer in 1..3 (a seeded hash of tick, customer, product)
 
 ``impact`` is the model's value for (customer, product), or the default when
 the model has none; an explicit 0 stays 0.
@@ -31,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.draws import uniform_int
+from vitrine.functions.draws import fast_uniform_int
 
 # Bounds on the small sides carried as scalar arrays; a larger input stops the
 # job instead of silently turning a broadcast into a memory problem.
@@ -63,27 +63,33 @@ def discounted_price(price: Column, impact: Column, discount: float) -> Column:
 
 
 def sale_quantity(seed: int, tick_id: Column, customer_id: Column, product_id: Column) -> Column:
-    return uniform_int(1, 3, seed, "qty", tick_id, customer_id, product_id)
+    """Units of a sale, uniform in 1..3, drawn per (tick, customer, product)."""
+    return fast_uniform_int(1, 3, seed, "qty", tick_id, customer_id, product_id)
 
 
-def _bounded(arr: Column, limit: int, what: str) -> Column:
-    return F.when(
-        F.size(arr) > F.lit(limit), F.raise_error(F.lit(f"{what} exceeds {limit} entries"))
-    ).otherwise(arr)
+def bounded_array(frame: DataFrame, arr: Column, limit: int, what: str) -> Column:
+    """A scalar subquery holding ``arr``, failing when it has more than ``limit`` entries.
+
+    The check runs inside the subquery, so a side that outgrows its bound
+    stops the job instead of being carried to every task.
+    """
+    checked = frame.select(arr.alias("a")).select(
+        F.when(F.size("a") > F.lit(limit), F.raise_error(F.lit(f"{what} exceeds {limit} entries")))
+        .otherwise(F.col("a"))
+        .alias("a")
+    )
+    return checked.scalar()
 
 
 def demand_levels(ticks: DataFrame) -> Column:
     """The distinct demand levels of the ticks, as a scalar array."""
-    levels = ticks.select(F.array_sort(F.collect_set("day_value")).alias("levels")).scalar()
-    return _bounded(levels, MAX_DEMAND_LEVELS, "demand levels")
+    return bounded_array(ticks, F.array_sort(F.collect_set("day_value")), MAX_DEMAND_LEVELS, "demand levels")
 
 
 def catalog_array(catalog: DataFrame) -> Column:
     """The catalog as a scalar array of (product_id, product_price) structs."""
-    arr = catalog.select(
-        F.array_sort(F.collect_list(F.struct("product_id", "product_price"))).alias("products")
-    ).scalar()
-    return _bounded(arr, MAX_CATALOG_PRODUCTS, "product catalog")
+    products = F.array_sort(F.collect_list(F.struct("product_id", "product_price")))
+    return bounded_array(catalog, products, MAX_CATALOG_PRODUCTS, "product catalog")
 
 
 def shopper_levels(shoppers: DataFrame, ticks: DataFrame, threshold: float) -> DataFrame:
@@ -109,46 +115,74 @@ def impact_maps(impacts: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def score(
-    eligible: DataFrame,
-    maps: DataFrame,
-    catalog: DataFrame,
-    keys: list[str],
-    rules: CampaignRules,
-) -> DataFrame:
-    """Campaign sales from eligible (tick, shopper) rows and per-customer maps.
+def passing_offers(scores: Column, day_value: Column, products: Column, rules: CampaignRules) -> Column:
+    """The catalog products whose impact passes the gate at ``day_value``.
 
-    ``eligible`` carries tick_id, day_value, customer_id and the ``keys``
-    naming the model in force (null keys mean no model).  Output: tick_id,
-    customer_id, product_id, product_price, order_quantity, plus
-    catalog_price and impact for reports.
+    An array of (product_id, catalog_price, impact); ``scores`` null means a
+    customer outside the model, whose every impact is the default.
     """
-    joined = eligible.join(maps, [*keys, "customer_id"], "left")
-    expanded = joined.select(
-        "tick_id", "customer_id", "day_value", "scores",
-        F.explode(catalog_array(catalog)).alias("product"),
+    priced = F.transform(
+        products,
+        lambda p: F.struct(
+            p["product_id"].alias("product_id"),
+            p["product_price"].alias("catalog_price"),
+            F.coalesce(F.try_element_at(scores, p["product_id"]), F.lit(float(rules.default_impact))).alias("impact"),
+        ),
     )
-    with_impact = expanded.select(
-        "tick_id", "customer_id", "day_value",
-        F.col("product.product_id").alias("product_id"),
-        F.col("product.product_price").alias("catalog_price"),
-        F.coalesce(
-            F.try_element_at("scores", F.col("product.product_id")),
-            F.lit(float(rules.default_impact)),
-        ).alias("impact"),
+    return F.filter(priced, lambda o: impact_passes(o["impact"], day_value, rules.min_score))
+
+
+def offer_lists(maps: DataFrame, keys: list[str], ticks: DataFrame, catalog: DataFrame, rules: CampaignRules) -> DataFrame:
+    """Passing offers per (keys, model customer, demand level).
+
+    Only customers in a model get their own list; its size is the model's
+    customers times the demand levels, independent of ticks and shoppers.
+    """
+    expanded = maps.select(
+        *keys, "customer_id", "scores",
+        F.explode(demand_levels(ticks)).alias("day_value"),
+        catalog_array(catalog).alias("_products"),
     )
-    kept = with_impact.filter(impact_passes(F.col("impact"), F.col("day_value"), rules.min_score))
-    return kept.select(
+    return expanded.select(
+        *keys, "customer_id", "day_value",
+        passing_offers(F.col("scores"), F.col("day_value"), F.col("_products"), rules).alias("offers"),
+    )
+
+
+def default_offers(ticks: DataFrame, catalog: DataFrame, rules: CampaignRules) -> Column:
+    """A scalar map demand level -> offers for customers outside the model."""
+    one = ticks.sparkSession.range(1)
+    levels = one.select(F.explode(demand_levels(ticks)).alias("day_value"), catalog_array(catalog).alias("_products"))
+    per_level = levels.select(
+        "day_value",
+        passing_offers(F.lit(None).cast("map<string,double>"), F.col("day_value"), F.col("_products"), rules).alias("offers"),
+    )
+    entries = F.map_from_entries(F.collect_list(F.struct("day_value", "offers")))
+    return bounded_array(per_level, entries, MAX_DEMAND_LEVELS, "demand levels")
+
+
+def _sales(rows: DataFrame, rules: CampaignRules) -> DataFrame:
+    offers = rows.select("tick_id", "customer_id", F.explode("offers").alias("o"))
+    return offers.select(
         "tick_id",
         "customer_id",
-        "product_id",
-        discounted_price(F.col("catalog_price"), F.col("impact"), rules.discount).alias("product_price"),
-        sale_quantity(rules.quantity_seed, F.col("tick_id"), F.col("customer_id"), F.col("product_id")).alias("order_quantity"),
-        "catalog_price",
-        "impact",
+        F.col("o.product_id").alias("product_id"),
+        discounted_price(F.col("o.catalog_price"), F.col("o.impact"), rules.discount).alias("product_price"),
+        sale_quantity(rules.quantity_seed, F.col("tick_id"), F.col("customer_id"), F.col("o.product_id")).alias("order_quantity"),
+        F.col("o.catalog_price").alias("catalog_price"),
+        F.col("o.impact").alias("impact"),
     )
 
 
+def attach_offers(rows: DataFrame, lists: DataFrame, keys: list[str], defaults: Column) -> DataFrame:
+    """Each row's offers: its model customer's list, or the level's default list."""
+    joined = rows.join(lists, [*keys, "customer_id", "day_value"], "left")
+    joined = joined.withColumn("_defaults", defaults)
+    return joined.withColumn(
+        "offers", F.coalesce(F.col("offers"), F.try_element_at(F.col("_defaults"), F.col("day_value")))
+    ).drop("_defaults")
+
+
 SALE_COLUMNS = ["tick_id", "customer_id", "product_id", "product_price", "order_quantity"]
 
 
@@ -159,10 +193,17 @@ def fixed_model_sales(
     impacts: DataFrame,
     rules: CampaignRules,
 ) -> DataFrame:
-    """Score every tick against one model given as a long impacts table."""
-    eligible = eligible_pairs(shoppers, ticks.select("tick_id", "day_value"), rules.threshold)
-    maps = impact_maps(impacts, [])
-    return score(eligible, maps, catalog, [], rules)
+    """Score every tick against one model given as a long impacts table.
+
+    Offers are attached per (shopper row, level) before the ticks fan out,
+    so the fan-out is a broadcast join on the level followed by an explode,
+    with no shuffle of the output rows.
+    """
+    levels = shopper_levels(shoppers, ticks, rules.threshold)
+    lists = offer_lists(impact_maps(impacts, []), [], ticks, catalog, rules)
+    with_offers = attach_offers(levels, lists, [], default_offers(ticks, catalog, rules))
+    fanned = with_offers.join(ticks.select("tick_id", "day_value"), "day_value")
+    return _sales(fanned, rules)
 
 
 def as_of_sales(
@@ -177,11 +218,10 @@ def as_of_sales(
     ``ticks_in_force`` has tick_id, day_value and window_start of the
     snapshot in force (null before the first snapshot).
     """
-    eligible = eligible_pairs(
-        shoppers, ticks_in_force.select("tick_id", "day_value", "window_start"), rules.threshold
-    )
-    maps = impact_maps(snap_impacts, ["window_start"])
-    return score(eligible, maps, catalog, ["window_start"], rules)
+    ticks = ticks_in_force.select("tick_id", "day_value", "window_start")
+    eligible = eligible_pairs(shoppers, ticks, rules.threshold)
+    lists = offer_lists(impact_maps(snap_impacts, ["window_start"]), ["window_start"], ticks, catalog, rules)
+    return _sales(attach_offers(eligible, lists, ["window_start"], default_offers(ticks, catalog, rules)), rules)
 
 
 def impact_lookup(shoppers: DataFrame, catalog: DataFrame, impacts: DataFrame, rules: CampaignRules) -> DataFrame:

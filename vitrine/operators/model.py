@@ -26,13 +26,25 @@ WINDOW = "60 seconds"
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
-    """One row per distinct ``seq`` with the parsed body and why it is rejected.
+    """Every message row with its parsed body and why it is rejected.
 
     Adds ``doc`` (VARIANT, null when rejected), ``reason`` (null when
-    accepted), ``n_bytes`` and ``elements`` (ARRAY<VARIANT> for array bodies).
+    accepted), ``n_bytes`` and ``elements`` (ARRAY<VARIANT> for array
+    bodies).  Redelivered copies are kept: they share a seq and are
+    identical, so callers either take a maximum (which copies cannot change)
+    or de-duplicate their small results by seq.
+
+    The body is parsed in a generator: a filter on ``reason`` can then not
+    be pushed below it with the parse copied in, so each body is parsed
+    exactly once.
     """
-    distinct = messages.dropDuplicates(["seq"])
-    parsed = distinct.withColumn("doc", M.parse_body(F.col("payload")))
+    # Parsing is the costly step: messages are spread by seq first so it
+    # runs on every core even when the input arrives in a few large splits,
+    # and later groupings by (seq, ...) reuse this partitioning.
+    spread = messages.repartition("seq")
+    parsed = spread.select(
+        "*", F.inline(F.array(F.struct(M.parse_body(F.col("payload")).alias("doc"))))
+    )
     return parsed.select(
         "*",
         M.reject_reason(F.col("payload"), F.col("doc")).alias("reason"),
@@ -42,15 +54,14 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 
 
 def message_rejects(messages: DataFrame) -> DataFrame:
-    """Messages that cannot be decoded: seq, publish_ts, reason, n_bytes."""
+    """Messages that cannot be decoded: seq, publish_ts, reason, n_bytes (one per seq)."""
     classified = classify_messages(messages)
-    return classified.filter(F.col("reason").isNotNull()).select(
-        "seq", "publish_ts", "reason", "n_bytes"
-    )
+    rejects = classified.filter(F.col("reason").isNotNull()).select("seq", "publish_ts", "reason", "n_bytes")
+    return rejects.dropDuplicates(["seq"])
 
 
 def accepted_messages(messages: DataFrame) -> DataFrame:
-    """Distinct decodable messages with their parsed body."""
+    """Decodable messages with their parsed body (copies included)."""
     return classify_messages(messages).filter(F.col("reason").isNull())
 
 
@@ -66,7 +77,7 @@ def decode_summary(messages: DataFrame) -> DataFrame:
     customers = F.array_distinct(F.transform(full, lambda r: M.id_text(F.get(r, 0))))
     status = M.message_status(F.col("reason"), F.col("elements"))
     is_array = status == F.lit(M.STATUS_ARRAY)
-    return classified.select(
+    summary = classified.select(
         "seq",
         "publish_ts",
         status.alias("status"),
@@ -74,6 +85,7 @@ def decode_summary(messages: DataFrame) -> DataFrame:
         F.when(is_array, F.size(full).cast("bigint")).alias("n_full_rows"),
         F.when(is_array, F.size(customers).cast("bigint")).alias("n_customers"),
     )
+    return summary.dropDuplicates(["seq"])
 
 
 def winning_rows(decoded: DataFrame, keys: list[str]) -> DataFrame:
@@ -92,8 +104,8 @@ def winning_rows(decoded: DataFrame, keys: list[str]) -> DataFrame:
         M.id_text(F.get(F.col("items"), 0)).alias("customer_id"),
         F.transform(F.slice("items", 2, M.MODEL_WIDTH), M.impact_value).alias("impacts"),
     )
-    # Groups are one message's rows for one customer, so they stay small;
-    # after the seq de-duplication the data is already clustered by seq.
+    # Groups are one message's rows for one customer, so they stay small.
+    # Copies of a message give identical candidates, which max_by absorbs.
     return scored.groupBy(*keys, "customer_id").agg(
         F.max_by("impacts", "pos").alias("impacts")
     )
@@ -143,7 +155,7 @@ def snapshots(messages: DataFrame, with_payload: bool = False) -> DataFrame:
     fields = ["publish_ts", "seq"] + (["payload"] if with_payload else [])
     grouped = accepted.groupBy(F.window("publish_ts", WINDOW).alias("w")).agg(
         F.max(F.struct(*fields)).alias("win"),
-        F.count(F.lit(1)).alias("n_messages"),
+        F.count_distinct("seq").alias("n_messages"),
     )
     cols = [
         F.col("w.start").alias("window_start"),
@@ -183,10 +195,27 @@ def snapshot_impacts(snaps_with_payload: DataFrame) -> DataFrame:
     return impacts_from_rows(winning_rows(decoded, keys), keys)
 
 
-def latest_snapshot_impacts(snaps_with_payload: DataFrame) -> DataFrame:
-    """The impacts of the snapshot with the greatest window_start."""
-    latest = snaps_with_payload.agg(F.max("window_start")).scalar()
-    return snapshot_impacts(snaps_with_payload.filter(F.col("window_start") == latest))
+def latest_snapshot(messages: DataFrame) -> DataFrame:
+    """The winning message of the latest window, in one global aggregation.
+
+    The greatest (window_start, publish_ts, seq) over all accepted messages
+    is the winner of the latest window, so no per-window table is built.
+    """
+    accepted = accepted_messages(messages)
+    best = accepted.agg(
+        F.max(F.struct(F.window("publish_ts", WINDOW).alias("w"), "publish_ts", "seq", "payload")).alias("b")
+    )
+    return best.filter(F.col("b").isNotNull()).select(
+        F.col("b.w.start").alias("window_start"),
+        F.col("b.w.end").alias("window_end"),
+        F.col("b.seq").alias("seq"),
+        F.col("b.payload").alias("payload"),
+    )
+
+
+def latest_snapshot_impacts(messages: DataFrame) -> DataFrame:
+    """The impacts of the latest snapshot's winning message."""
+    return snapshot_impacts(latest_snapshot(messages))
 
 
 def model_coverage(snaps: DataFrame, impacts: DataFrame, shoppers: DataFrame) -> DataFrame:

@@ -35,8 +35,13 @@ def complete_lines(landing: DataFrame) -> DataFrame:
 
 
 def pick_current(lines: DataFrame) -> DataFrame:
-    """One line per (order_id, product_id): the winner under the precedence."""
-    best = lines.groupBy(*KEY).agg(F.max(F.struct(*_PRECEDENCE)).alias("w"))
+    """One line per (order_id, product_id): the winner under the precedence.
+
+    Lines are hash-partitioned on the key first; the aggregation reuses that
+    partitioning, so there is still one shuffle, and the sort-based
+    aggregation runs on every partition even when the input is few splits.
+    """
+    best = lines.repartition(*KEY).groupBy(*KEY).agg(F.max(F.struct(*_PRECEDENCE)).alias("w"))
     return best.select(
         "order_id",
         F.col("w.customer_id").alias("customer_id"),

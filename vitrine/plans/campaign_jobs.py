@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitrine.operators import campaign as C
 from vitrine.operators import model as model_ops
 from vitrine.operators import orders as order_ops
+from vitrine.plans.model_jobs import written_snapshots
 from vitrine.session import run_path
 from vitrine.sources import tables
 
@@ -26,7 +27,7 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 
 def _latest_impacts(messages: DataFrame) -> DataFrame:
-    return model_ops.latest_snapshot_impacts(model_ops.snapshots(messages, with_payload=True))
+    return model_ops.latest_snapshot_impacts(messages)
 
 
 def eligible_customers(spark: SparkSession, data_dir: str, threshold: float = 100.0) -> DataFrame:
@@ -56,28 +57,31 @@ def campaign_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def as_of_sales(spark: SparkSession, data_dir: str, rules: C.CampaignRules = DEFAULT_RULES) -> DataFrame:
     """All sales, each tick scored with the snapshot in force at it (report columns kept)."""
     ticks, shoppers, catalog, messages = _inputs(spark, data_dir)
-    snaps = model_ops.snapshots(messages, with_payload=True)
+    snaps = written_snapshots(spark, messages)
+    return _score_as_of(ticks, snaps, shoppers, catalog, rules)
+
+
+def _score_as_of(ticks, snaps, shoppers, catalog, rules):
     in_force = model_ops.model_as_of(
         ticks.select("tick_id", "tick_ts", "day_value"), model_ops.snapshot_validity(snaps)
     )
-    return C.as_of_sales(in_force, shoppers, catalog, model_ops.snapshot_impacts(snaps), rules)
+    # Only the snapshots some tick uses are decoded.
+    used = snaps.join(in_force.select("window_start").distinct(), "window_start", "left_semi")
+    return C.as_of_sales(in_force, shoppers, catalog, model_ops.snapshot_impacts(used), rules)
 
 
-def campaign_sales_asof(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def campaign_sales_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build snapshots, score every tick as of its snapshot, write the sales table
     and publish each sale as a JSON message; return the sales table."""
     ticks, shoppers, catalog, messages = _inputs(spark, data_dir)
-    base = out_dir or run_path(spark, "campaign_sales_asof")
+    base = run_path(spark, "campaign_sales_asof")
     snaps = model_ops.snapshots(messages, with_payload=True)
-    snaps.write.mode("overwrite").parquet(f"{base}/snapshots")
+    snaps.write.parquet(f"{base}/snapshots")
     snaps = spark.read.parquet(f"{base}/snapshots")
-    in_force = model_ops.model_as_of(
-        ticks.select("tick_id", "tick_ts", "day_value"), model_ops.snapshot_validity(snaps)
-    )
-    sales = C.as_of_sales(in_force, shoppers, catalog, model_ops.snapshot_impacts(snaps), DEFAULT_RULES)
-    sales.select(*C.SALE_COLUMNS).write.mode("overwrite").parquet(f"{base}/sales")
+    sales = _score_as_of(ticks, snaps, shoppers, catalog, DEFAULT_RULES)
+    sales.select(*C.SALE_COLUMNS).write.parquet(f"{base}/sales")
     written = spark.read.parquet(f"{base}/sales")
-    C.encode_sale_messages(written).write.mode("overwrite").parquet(f"{base}/messages")
+    C.encode_sale_messages(written).write.parquet(f"{base}/messages")
     return written
 
 
@@ -142,45 +146,23 @@ def _sales_weights(spark: SparkSession, data_dir: str, rules: C.CampaignRules) -
     the row contributes to the fixed-model campaign if it passes.
 
     Sales are never materialised: each row carries the number of ticks at its
-    level times the products that pass the impact gate, and the price total
-    of those products.  Shoppers outside the model share one default
-    contribution per level.
+    level times its passing offers, and the offers' price total.  Offers come
+    from the same per-customer lists the campaign uses, with one shared
+    default list per level for shoppers outside the model.
     """
     ticks, shoppers, catalog, messages = _inputs(spark, data_dir)
     per_level = ticks.groupBy("day_value").agg(F.count(F.lit(1)).alias("n_ticks"))
-    maps = C.impact_maps(_latest_impacts(messages), [])
-    def contribution(scores: Column, d: Column):
-        impacts = F.transform(
-            F.col("_products"),
-            lambda p: F.struct(
-                p["product_price"].alias("price"),
-                F.coalesce(F.try_element_at(scores, p["product_id"]), F.lit(float(rules.default_impact))).alias("impact"),
-            ),
-        )
-        kept = F.filter(impacts, lambda x: C.impact_passes(x["impact"], d, rules.min_score))
-        prices = F.transform(kept, lambda x: C.discounted_price(x["price"], x["impact"], rules.discount))
-        return F.struct(
-            F.size(kept).cast("bigint").alias("n_products"),
-            F.aggregate(prices, F.lit(0.0), lambda acc, x: acc + x).alias("price_total"),
-        )
-
-    rows = shoppers.filter(F.col("seed").isNotNull()).join(maps, "customer_id", "left")
-    rows = rows.select(
-        "customer_id", "seed", "scores",
-        F.explode(C.demand_levels(ticks)).alias("day_value"),
-        C.catalog_array(catalog).alias("_products"),
-    ).join(per_level, "day_value")
-    rows = rows.select(
-        "customer_id",
-        (F.col("seed").cast("double") * F.col("day_value").cast("double") / F.lit(10.0)).alias("gate"),
-        "n_ticks",
-        contribution(F.col("scores"), F.col("day_value")).alias("c"),
+    lists = C.offer_lists(C.impact_maps(_latest_impacts(messages), []), [], ticks, catalog, rules)
+    rows = shoppers.filter(F.col("seed").isNotNull()).select(
+        "customer_id", "seed", F.explode(C.demand_levels(ticks)).alias("day_value")
     )
+    rows = C.attach_offers(rows, lists, [], C.default_offers(ticks, catalog, rules)).join(per_level, "day_value")
+    prices = F.transform("offers", lambda o: C.discounted_price(o["catalog_price"], o["impact"], rules.discount))
     return rows.select(
         "customer_id",
-        "gate",
-        (F.col("n_ticks") * F.col("c.n_products")).alias("n_sales"),
-        (F.col("n_ticks") * F.col("c.price_total")).alias("sum_price"),
+        (F.col("seed").cast("double") * F.col("day_value").cast("double") / F.lit(10.0)).alias("gate"),
+        (F.col("n_ticks") * F.size("offers")).alias("n_sales"),
+        (F.col("n_ticks") * F.aggregate(prices, F.lit(0.0), lambda acc, x: acc + x)).alias("sum_price"),
     ).filter(F.col("n_sales") > 0)
 
 
@@ -254,7 +236,9 @@ def campaign_price_vs_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) stating what the jobs above return.  It reuses the
-# message-decoding CTEs of the model jobs and scores by brute force.
+# message-decoding CTEs of the model jobs and scores by brute force.  Sale
+# quantities are draws of Spark's xxhash64, which DuckDB lacks, so the SQL
+# for sale rows states every column but the quantity ("..._PRICED_SQL").
 from vitrine.plans.model_jobs import _MESSAGES_CTE  # noqa: E402
 
 _CAMPAIGN_CTE = _MESSAGES_CTE + r"""
@@ -285,15 +269,11 @@ asof_scored AS (
          AND m.customer_id = e.customer_id AND m.product_id = p.product_id
 ),
 fixed_sales AS (
-    SELECT tick_id, customer_id, product_id, catalog_price * (1e0 - impact * 5e-1) AS product_price,
-           1 + ('0x' || substr(md5('42|qty|' || tick_id || '|' || customer_id || '|' || product_id), 1, 8))::BIGINT % 3 AS order_quantity,
-           catalog_price
+    SELECT tick_id, customer_id, product_id, catalog_price * (1e0 - impact * 5e-1) AS product_price, catalog_price
     FROM fixed_scored WHERE impact * day_value >= 1e-1
 ),
 asof_sales AS (
-    SELECT tick_id, customer_id, product_id, catalog_price * (1e0 - impact * 5e-1) AS product_price,
-           1 + ('0x' || substr(md5('42|qty|' || tick_id || '|' || customer_id || '|' || product_id), 1, 8))::BIGINT % 3 AS order_quantity,
-           catalog_price
+    SELECT tick_id, customer_id, product_id, catalog_price * (1e0 - impact * 5e-1) AS product_price, catalog_price
     FROM asof_scored WHERE impact * day_value >= 1e-1
 )
 """
@@ -308,16 +288,16 @@ FROM (SELECT DISTINCT customer_id FROM shoppers) c CROSS JOIN product_catalog p
 LEFT JOIN latest_model m ON m.customer_id = c.customer_id AND m.product_id = p.product_id
 """
 
-CAMPAIGN_SALES_SQL = "WITH" + _CAMPAIGN_CTE + """
-SELECT tick_id, customer_id, product_id, product_price, order_quantity::BIGINT AS order_quantity FROM fixed_sales
+CAMPAIGN_SALES_PRICED_SQL = "WITH" + _CAMPAIGN_CTE + """
+SELECT tick_id, customer_id, product_id, product_price FROM fixed_sales
 """
 
-CAMPAIGN_SALES_ASOF_SQL = "WITH" + _CAMPAIGN_CTE + """
-SELECT tick_id, customer_id, product_id, product_price, order_quantity::BIGINT AS order_quantity FROM asof_sales
+CAMPAIGN_SALES_ASOF_PRICED_SQL = "WITH" + _CAMPAIGN_CTE + """
+SELECT tick_id, customer_id, product_id, product_price FROM asof_sales
 """
 
-ENCODE_SALES_SQL = "WITH" + _CAMPAIGN_CTE + """
-SELECT customer_id, product_id, product_price, order_quantity::BIGINT AS order_quantity FROM fixed_sales
+ENCODE_SALES_PRICED_SQL = "WITH" + _CAMPAIGN_CTE + """
+SELECT customer_id, product_id, product_price FROM fixed_sales
 """
 
 SALES_BY_TICK_SQL = "WITH" + _CAMPAIGN_CTE + """

@@ -15,10 +15,10 @@ def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return CU.latest_shopper_record(tables.shoppers(spark, data_dir))
 
 
-def latest_shopper_record(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def latest_shopper_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the current customers table: one row per customer id."""
-    path = out_path or run_path(spark, "current_customers")
-    _latest(spark, data_dir).write.mode("overwrite").parquet(path)
+    path = run_path(spark, "current_customers")
+    _latest(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -48,10 +48,10 @@ def orphan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return CU.orphan_order_lines(current, tables.shoppers(spark, data_dir), tables.product_catalog(spark, data_dir))
 
 
-def product_price_history(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the price validity intervals of every product."""
-    path = out_path or run_path(spark, "product_price_history")
-    price_history(tables.product_feed(spark, data_dir)).write.mode("overwrite").parquet(path)
+    path = run_path(spark, "product_price_history")
+    price_history(tables.product_feed(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -15,16 +15,28 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.model_messages(spark, data_dir)
 
 
+def written_snapshots(spark: SparkSession, messages: DataFrame) -> DataFrame:
+    """The snapshot table with winning payloads, written once to the work area.
+
+    Jobs that both order snapshots and decode them read this table twice;
+    writing it (one row per minute with messages) keeps every message from
+    being parsed twice and cuts the lineage for retries.
+    """
+    path = run_path(spark, "snapshots")
+    model_ops.snapshots(messages, with_payload=True).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def decode_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each message (rejected / not_array / array) and count its rows."""
     return model_ops.decode_summary(_messages(spark, data_dir))
 
 
-def message_rejects(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undecodable messages with the reason, written to a quarantine table."""
     rejects = model_ops.message_rejects(_messages(spark, data_dir))
-    path = quarantine_path or run_path(spark, "message_rejects")
-    rejects.write.mode("overwrite").parquet(path)
+    path = run_path(spark, "message_rejects")
+    rejects.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -43,15 +55,13 @@ def latest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_ops.snapshots(_messages(spark, data_dir)).select("window_start", "window_end", "seq")
 
 
-def build_model_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_model_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rejects table and the snapshot table; return the snapshots."""
     messages = _messages(spark, data_dir)
-    base = out_dir or run_path(spark, "model_snapshots")
-    model_ops.message_rejects(messages).write.mode("overwrite").parquet(f"{base}/rejects")
+    base = run_path(spark, "model_snapshots")
+    model_ops.message_rejects(messages).write.parquet(f"{base}/rejects")
     snaps = model_ops.snapshots(messages, with_payload=True)
-    snaps.select("window_start", "window_end", "seq", "payload", "n_messages").write.mode(
-        "overwrite"
-    ).parquet(f"{base}/snapshots")
+    snaps.select("window_start", "window_end", "seq", "payload", "n_messages").write.parquet(f"{base}/snapshots")
     return spark.read.parquet(f"{base}/snapshots")
 
 
@@ -67,20 +77,20 @@ def model_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_ops.model_as_of(ticks, validity).select("tick_id", "window_start", "seq")
 
 
-def snapshot_impacts(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def snapshot_impacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the long impacts table of every snapshot's winning model."""
     snaps = model_ops.snapshots(_messages(spark, data_dir), with_payload=True)
     impacts = model_ops.snapshot_impacts(snaps).select(
         "window_start", "seq", "customer_id", "product_id", "impact"
     )
-    path = out_path or run_path(spark, "snapshot_impacts")
-    impacts.write.mode("overwrite").parquet(path)
+    path = run_path(spark, "snapshot_impacts")
+    impacts.write.parquet(path)
     return spark.read.parquet(path)
 
 
 def model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot: customers and impacts held, and customers known to shoppers."""
-    snaps = model_ops.snapshots(_messages(spark, data_dir), with_payload=True)
+    snaps = written_snapshots(spark, _messages(spark, data_dir))
     impacts = model_ops.snapshot_impacts(snaps)
     return model_ops.model_coverage(snaps, impacts, tables.shoppers(spark, data_dir))
 
@@ -93,7 +103,7 @@ def impact_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_impact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot where a customer's impact for a product changes, appears or leaves."""
-    snaps = model_ops.snapshots(_messages(spark, data_dir), with_payload=True)
+    snaps = written_snapshots(spark, _messages(spark, data_dir))
     impacts = model_ops.snapshot_impacts(snaps)
     return model_ops.customer_impact_changes(snaps, impacts)
 
@@ -106,7 +116,7 @@ def late_messages(messages: DataFrame) -> DataFrame:
     before it.  The running maximum is computed per block of seqs, with only
     one summary row per block crossing blocks.
     """
-    accepted = model_ops.accepted_messages(messages).select("seq", "publish_ts")
+    accepted = model_ops.accepted_messages(messages).select("seq", "publish_ts").dropDuplicates(["seq"])
     marked = running_max_before(
         accepted, "seq", "publish_ts", "watermark", block_bucket(F.col("seq"))
     )
@@ -114,7 +124,8 @@ def late_messages(messages: DataFrame) -> DataFrame:
     late = marked.select("seq", "publish_ts", window.alias("w"), "watermark").filter(
         F.col("w.end") <= F.col("watermark")
     )
-    return late.select("seq", "publish_ts", F.col("w.start").alias("window_start"), "watermark")
+    out = late.select("seq", "publish_ts", F.col("w.start").alias("window_start"), "watermark")
+    return out.dropDuplicates(["seq"])
 
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,6 +83,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: M
     batch = batch.persist()
     try:
         fresh = batch if last_seq is None else batch.filter(F.col("seq") > F.lit(last_seq))
+        # Copies of a message within the batch share its seq; keep one.
+        fresh = fresh.dropDuplicates(["seq"])
         classified = model_ops.classify_messages(fresh).select(
             "seq", "publish_ts", "payload", "reason", "n_bytes"
         ).persist()
