@@ -32,11 +32,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.draws import fast_uniform_int
+from vitrine.operators.partitioning import bounded_broadcast, spread
 
-# Bounds on the small sides carried as scalar arrays; a larger input stops the
-# job instead of silently turning a broadcast into a memory problem.
+# Bounds on the small sides carried as scalar arrays or broadcast; a larger
+# input stops the job instead of silently turning a broadcast into a memory
+# problem.
 MAX_DEMAND_LEVELS = 10_000
 MAX_CATALOG_PRODUCTS = 100_000
+MAX_BROADCAST_TICKS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -99,13 +102,23 @@ def shopper_levels(shoppers: DataFrame, ticks: DataFrame, threshold: float) -> D
         "customer_id", "seed", demand_levels(ticks).alias("_levels")
     )
     levels = F.filter(F.col("_levels"), lambda d: propensity_passes(F.col("seed"), d, threshold))
-    return rows.select("customer_id", "seed", F.explode(levels).alias("day_value"))
+    # Each row fans out over the ticks of its level, so the rows are spread
+    # over all cores before the fan-out.
+    return spread(rows.select("customer_id", "seed", F.explode(levels).alias("day_value")), "customer_id")
+
+
+def fan_out_over_ticks(rows: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Join rows to the ticks of their demand level.
+
+    The ticks are the broadcast side, checked against a row bound, so the
+    large output is produced where the shopper rows already are.
+    """
+    return rows.join(bounded_broadcast(ticks, MAX_BROADCAST_TICKS, "demand ticks"), "day_value")
 
 
 def eligible_pairs(shoppers: DataFrame, ticks: DataFrame, threshold: float) -> DataFrame:
     """(tick, shopper row) pairs passing the propensity gate, with tick columns."""
-    levels = shopper_levels(shoppers, ticks, threshold)
-    return levels.join(ticks, "day_value")
+    return fan_out_over_ticks(shopper_levels(shoppers, ticks, threshold), ticks)
 
 
 def impact_maps(impacts: DataFrame, keys: list[str]) -> DataFrame:
@@ -132,23 +145,6 @@ def passing_offers(scores: Column, day_value: Column, products: Column, rules: C
     return F.filter(priced, lambda o: impact_passes(o["impact"], day_value, rules.min_score))
 
 
-def offer_lists(maps: DataFrame, keys: list[str], ticks: DataFrame, catalog: DataFrame, rules: CampaignRules) -> DataFrame:
-    """Passing offers per (keys, model customer, demand level).
-
-    Only customers in a model get their own list; its size is the model's
-    customers times the demand levels, independent of ticks and shoppers.
-    """
-    expanded = maps.select(
-        *keys, "customer_id", "scores",
-        F.explode(demand_levels(ticks)).alias("day_value"),
-        catalog_array(catalog).alias("_products"),
-    )
-    return expanded.select(
-        *keys, "customer_id", "day_value",
-        passing_offers(F.col("scores"), F.col("day_value"), F.col("_products"), rules).alias("offers"),
-    )
-
-
 def default_offers(ticks: DataFrame, catalog: DataFrame, rules: CampaignRules) -> Column:
     """A scalar map demand level -> offers for customers outside the model."""
     one = ticks.sparkSession.range(1)
@@ -174,13 +170,22 @@ def _sales(rows: DataFrame, rules: CampaignRules) -> DataFrame:
     )
 
 
-def attach_offers(rows: DataFrame, lists: DataFrame, keys: list[str], defaults: Column) -> DataFrame:
-    """Each row's offers: its model customer's list, or the level's default list."""
-    joined = rows.join(lists, [*keys, "customer_id", "day_value"], "left")
-    joined = joined.withColumn("_defaults", defaults)
-    return joined.withColumn(
-        "offers", F.coalesce(F.col("offers"), F.try_element_at(F.col("_defaults"), F.col("day_value")))
-    ).drop("_defaults")
+def attach_offers(
+    rows: DataFrame, maps: DataFrame, keys: list[str], ticks: DataFrame, catalog: DataFrame, rules: CampaignRules
+) -> DataFrame:
+    """Each row's passing offers at its demand level.
+
+    Rows of customers in the model (joined on keys and customer_id) get
+    offers from their impact map; all others share the level's default list,
+    so the per-product work is done only for model customers.
+    """
+    joined = rows.join(maps, [*keys, "customer_id"], "left").select(
+        "*", catalog_array(catalog).alias("_products"), default_offers(ticks, catalog, rules).alias("_defaults")
+    )
+    offers = F.when(
+        F.col("scores").isNull(), F.try_element_at(F.col("_defaults"), F.col("day_value"))
+    ).otherwise(passing_offers(F.col("scores"), F.col("day_value"), F.col("_products"), rules))
+    return joined.withColumn("offers", offers).drop("scores", "_products", "_defaults")
 
 
 SALE_COLUMNS = ["tick_id", "customer_id", "product_id", "product_price", "order_quantity"]
@@ -200,9 +205,8 @@ def fixed_model_sales(
     with no shuffle of the output rows.
     """
     levels = shopper_levels(shoppers, ticks, rules.threshold)
-    lists = offer_lists(impact_maps(impacts, []), [], ticks, catalog, rules)
-    with_offers = attach_offers(levels, lists, [], default_offers(ticks, catalog, rules))
-    fanned = with_offers.join(ticks.select("tick_id", "day_value"), "day_value")
+    with_offers = attach_offers(levels, impact_maps(impacts, []), [], ticks, catalog, rules)
+    fanned = fan_out_over_ticks(with_offers, ticks.select("tick_id", "day_value"))
     return _sales(fanned, rules)
 
 
@@ -220,8 +224,8 @@ def as_of_sales(
     """
     ticks = ticks_in_force.select("tick_id", "day_value", "window_start")
     eligible = eligible_pairs(shoppers, ticks, rules.threshold)
-    lists = offer_lists(impact_maps(snap_impacts, ["window_start"]), ["window_start"], ticks, catalog, rules)
-    return _sales(attach_offers(eligible, lists, ["window_start"], default_offers(ticks, catalog, rules)), rules)
+    maps = impact_maps(snap_impacts, ["window_start"])
+    return _sales(attach_offers(eligible, maps, ["window_start"], ticks, catalog, rules), rules)
 
 
 def impact_lookup(shoppers: DataFrame, catalog: DataFrame, impacts: DataFrame, rules: CampaignRules) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import messages as M
+from vitrine.operators.partitioning import spread
 from vitrine.operators.sequencing import (
     as_of_interval_join,
     day_bucket,
@@ -41,8 +42,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     # Parsing is the costly step: messages are spread by seq first so it
     # runs on every core even when the input arrives in a few large splits,
     # and later groupings by (seq, ...) reuse this partitioning.
-    spread = messages.repartition("seq")
-    parsed = spread.select(
+    parsed = spread(messages, "seq").select(
         "*", F.inline(F.array(F.struct(M.parse_body(F.col("payload")).alias("doc"))))
     )
     return parsed.select(
@@ -188,7 +188,7 @@ def model_as_of(ticks: DataFrame, validity: DataFrame) -> DataFrame:
 
 def snapshot_impacts(snaps_with_payload: DataFrame) -> DataFrame:
     """The impacts of each snapshot's winning message, tagged with window_start."""
-    decoded = snaps_with_payload.select(
+    decoded = spread(snaps_with_payload, "seq").select(
         "window_start", "seq", M.as_array(M.parse_body(F.col("payload"))).alias("elements")
     ).filter(F.col("elements").isNotNull())
     keys = ["window_start", "seq"]

@@ -146,17 +146,17 @@ def _sales_weights(spark: SparkSession, data_dir: str, rules: C.CampaignRules) -
     the row contributes to the fixed-model campaign if it passes.
 
     Sales are never materialised: each row carries the number of ticks at its
-    level times its passing offers, and the offers' price total.  Offers come
-    from the same per-customer lists the campaign uses, with one shared
-    default list per level for shoppers outside the model.
+    level times its passing offers, and the offers' price total.  Offers are
+    built as in the campaign, with one shared default list per level for
+    shoppers outside the model.
     """
     ticks, shoppers, catalog, messages = _inputs(spark, data_dir)
     per_level = ticks.groupBy("day_value").agg(F.count(F.lit(1)).alias("n_ticks"))
-    lists = C.offer_lists(C.impact_maps(_latest_impacts(messages), []), [], ticks, catalog, rules)
+    maps = C.impact_maps(_latest_impacts(messages), [])
     rows = shoppers.filter(F.col("seed").isNotNull()).select(
         "customer_id", "seed", F.explode(C.demand_levels(ticks)).alias("day_value")
     )
-    rows = C.attach_offers(rows, lists, [], C.default_offers(ticks, catalog, rules)).join(per_level, "day_value")
+    rows = C.attach_offers(rows, maps, [], ticks, catalog, rules).join(F.broadcast(per_level), "day_value")
     prices = F.transform("offers", lambda o: C.discounted_price(o["catalog_price"], o["impact"], rules.discount))
     return rows.select(
         "customer_id",
