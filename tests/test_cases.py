@@ -113,7 +113,10 @@ def test_decoding_cases(spark):
 
 def test_window_winners_and_as_of(spark):
     # Windows 09:00 -> B, 09:01 -> C, 09:03 -> E (beats D on seq); L is late in a stream.
-    at = lambda m, s: datetime(2025, 5, 1, 9, m, s)
+
+    def at(minute, second):
+        return datetime(2025, 5, 1, 9, minute, second)
+
     rows = [
         (at(0, 10), 1, b"[]"), (at(0, 50), 2, b"[]"), (at(1, 0), 3, b"[]"), (at(3, 30), 4, b"[]"),
         (at(0, 55), 5, b"[]"), (at(3, 30), 6, b"[]"), (at(5, 0), 7, b"[]"),

@@ -32,7 +32,10 @@ def _drain(query):
 
 
 def test_model_stream_matches_batch_rules_across_a_restart(spark):
-    at = lambda m, s: datetime(2025, 5, 1, 9, m, s)
+
+    def at(minute, second):
+        return datetime(2025, 5, 1, 9, minute, second)
+
     row = b'[["000001",0.1,0.2,0.3,0.4,0.5,0.6,0.7,0.8,0.9,1.0]]'
     part1 = [(at(0, 10), 1, row), (at(0, 50), 2, b"[]"), (at(1, 0), 3, row), (at(3, 30), 4, row)]
     part2 = [(at(0, 55), 5, row), (at(3, 30), 6, b"[]"), (at(3, 30), 6, b"[]"),   # a redelivered copy

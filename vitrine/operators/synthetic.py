@@ -2,8 +2,8 @@
 
 Every random choice is a seeded hash of the row's own keys
 (``vitrine.functions.draws``), so the same inputs and seed give the same
-rows on any partitioning and after any retry.  Sizes are parameters; the
-defaults are the original seed-data script's.
+rows on any partitioning and after any retry.  Sizes are parameters
+(by default 500 orders of up to nine products from the ten smallest ids).
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitrine.operators import campaign as C
 from vitrine.operators import model as model_ops
 from vitrine.operators import orders as order_ops
-from vitrine.plans.model_jobs import written_snapshots
+from vitrine.plans.model_jobs import _MESSAGES_CTE, written_snapshots
 from vitrine.session import run_path
 from vitrine.sources import tables
 
@@ -239,7 +239,6 @@ def campaign_price_vs_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 # message-decoding CTEs of the model jobs and scores by brute force.  Sale
 # quantities are draws of Spark's xxhash64, which DuckDB lacks, so the SQL
 # for sale rows states every column but the quantity ("..._PRICED_SQL").
-from vitrine.plans.model_jobs import _MESSAGES_CTE  # noqa: E402
 
 _CAMPAIGN_CTE = _MESSAGES_CTE + r"""
 , latest_model AS (

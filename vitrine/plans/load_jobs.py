@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitrine.operators import loads as L
 from vitrine.operators import orders as O
 from vitrine.plans.catalog_jobs import fresh_namespaces
-from vitrine.plans.order_jobs import ORDER_UPSERT_SQL  # noqa: F401  (reference SQL of order_upsert)
+from vitrine.plans import order_jobs
 from vitrine.session import work_root
 from vitrine.sources import catalog as CAT
 from vitrine.sources import tables
@@ -174,6 +174,9 @@ def order_upsert(spark: SparkSession, data_dir: str, namespace_of=None) -> DataF
     return merge_current_orders(spark, tables.order_landing(spark, data_dir), database)
 
 
+# order_upsert returns the current lines, which the order jobs define.
+ORDER_UPSERT_SQL = order_jobs.ORDER_UPSERT_SQL
+
 LOAD_DATE_FILTER_SQL = """
 SELECT order_id, customer_id, product_id, product_price, order_quantity, order_date
 FROM order_landing WHERE dt_refe_crga = '2025-05-03'
