@@ -32,7 +32,13 @@ MESSAGE_SCHEMA = "publish_ts timestamp, seq bigint, payload binary"
 SNAPSHOT_SCHEMA = "window_start timestamp, window_end timestamp, seq bigint, publish_ts timestamp, payload binary"
 REJECT_SCHEMA = "seq bigint, publish_ts timestamp, reason string, n_bytes bigint"
 LATE_SCHEMA = "seq bigint, publish_ts timestamp, window_start timestamp, watermark timestamp"
-META_SCHEMA = "watermark timestamp, last_seq bigint"
+
+# Every batch writes its outputs and its state as one table with a kind column.
+_PART_SCHEMA = (
+    "seq bigint, publish_ts timestamp, payload binary, reason string, n_bytes bigint, "
+    "window_start timestamp, window_end timestamp, watermark timestamp, last_seq bigint"
+)
+SNAPSHOT, REJECT, LATE, OPEN, META = "snapshot", "reject", "late", "open", "meta"
 
 
 @dataclass(frozen=True)
@@ -42,101 +48,90 @@ class ModelStreamPaths:
     root: str
 
     @property
-    def snapshots(self) -> str:
-        return f"{self.root}/snapshots"
-
-    @property
-    def rejects(self) -> str:
-        return f"{self.root}/rejects"
-
-    @property
-    def late(self) -> str:
-        return f"{self.root}/late"
-
-    @property
-    def open_windows(self) -> str:
-        return f"{self.root}/state/open_windows"
-
-    @property
-    def meta(self) -> str:
-        return f"{self.root}/state/meta"
+    def batches(self) -> str:
+        return f"{self.root}/batches"
 
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
 
+def _parts(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` widened to the common batch layout, tagged with ``kind``."""
+    spark = df.sparkSession
+    layout = spark.createDataFrame([], _PART_SCHEMA)
+    cols = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in layout.schema.fields]
+    return df.select(*cols, F.lit(kind).alias(sinks.KIND_COLUMN))
+
+
 def _previous_state(spark: SparkSession, paths: ModelStreamPaths, batch_id: int):
     if batch_id == 0:
         return None, None, spark.createDataFrame([], SNAPSHOT_SCHEMA)
-    meta = sinks.read_batch(spark, paths.meta, batch_id - 1, META_SCHEMA)
+    meta = sinks.read_kind(spark, paths.batches, META, _PART_SCHEMA, batch_id - 1).first()
     if meta is None:
-        raise RuntimeError(f"state of batch {batch_id - 1} is missing under {paths.meta}")
-    row = meta.first()  # one row: the watermark and last seq after the previous batch
-    windows = sinks.read_batch(spark, paths.open_windows, batch_id - 1, SNAPSHOT_SCHEMA)
-    return row.watermark, row.last_seq, windows
+        raise RuntimeError(f"state of batch {batch_id - 1} is missing under {paths.batches}")
+    windows = sinks.read_kind(spark, paths.batches, OPEN, _PART_SCHEMA, batch_id - 1).select(
+        "window_start", "window_end", "seq", "publish_ts", "payload"
+    )
+    return meta.watermark, meta.last_seq, windows
+
+
+def _timestamp(value) -> F.Column:
+    return F.lit(value).cast("timestamp") if value is not None else F.lit(None).cast("timestamp")
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: ModelStreamPaths) -> None:
-    """Advance the model stream by one micro-batch."""
+    """Advance the model stream by one micro-batch, in one write."""
     watermark, last_seq, open_windows = _previous_state(spark, paths, batch_id)
-    batch = batch.persist()
+    fresh = batch if last_seq is None else batch.filter(F.col("seq") > F.lit(last_seq))
+    # Copies of a message within the batch share its seq; keep one.
+    classified = model_ops.classify_messages(fresh.dropDuplicates(["seq"])).select(
+        "seq", "publish_ts", "payload", "reason", "n_bytes"
+    ).persist()
     try:
-        fresh = batch if last_seq is None else batch.filter(F.col("seq") > F.lit(last_seq))
-        # Copies of a message within the batch share its seq; keep one.
-        fresh = fresh.dropDuplicates(["seq"])
-        classified = model_ops.classify_messages(fresh).select(
-            "seq", "publish_ts", "payload", "reason", "n_bytes"
-        ).persist()
-        sinks.write_batch(
-            classified.filter(F.col("reason").isNotNull()).select("seq", "publish_ts", "reason", "n_bytes"),
-            paths.rejects, batch_id,
-        )
+        rejects = classified.filter(F.col("reason").isNotNull()).select("seq", "publish_ts", "reason", "n_bytes")
         accepted = classified.filter(F.col("reason").isNull())
-        marked = running_max_before(
-            accepted, "seq", "publish_ts", "_before", block_bucket(F.col("seq"))
-        )
-        prior = F.lit(watermark).cast("timestamp") if watermark is not None else F.lit(None).cast("timestamp")
+        marked = running_max_before(accepted, "seq", "publish_ts", "_before", block_bucket(F.col("seq")))
         window = F.window("publish_ts", model_ops.WINDOW)
         marked = marked.select(
             "seq", "publish_ts", "payload", window.alias("w"),
-            F.greatest(F.col("_before"), prior).alias("watermark"),
+            F.greatest(F.col("_before"), _timestamp(watermark)).alias("watermark"),
         )
         is_late = F.coalesce(F.col("w.end") <= F.col("watermark"), F.lit(False))
-        sinks.write_batch(
-            marked.filter(is_late).select(
-                "seq", "publish_ts", F.col("w.start").alias("window_start"), "watermark"
-            ),
-            paths.late, batch_id,
+        late = marked.filter(is_late).select(
+            "seq", "publish_ts", F.col("w.start").alias("window_start"), "watermark"
         )
         on_time = marked.filter(~is_late).select(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
             "seq", "publish_ts", "payload",
         )
-        candidates = on_time.unionByName(open_windows)
-        winners = candidates.groupBy("window_start", "window_end").agg(
+        winners = on_time.unionByName(open_windows).groupBy("window_start", "window_end").agg(
             F.max(F.struct("publish_ts", "seq", "payload")).alias("win")
         ).select(
             "window_start", "window_end",
             F.col("win.seq").alias("seq"), F.col("win.publish_ts").alias("publish_ts"),
             F.col("win.payload").alias("payload"),
-        ).persist()
-        stats = classified.agg(
+        )
+        totals = classified.agg(
             F.max(F.when(F.col("reason").isNull(), F.col("publish_ts"))).alias("top"),
             F.max("seq").alias("top_seq"),
-        ).first()  # one row of batch totals
-        new_watermark = max([t for t in (watermark, stats.top) if t is not None], default=None)
-        new_last_seq = max([s for s in (last_seq, stats.top_seq) if s is not None], default=None)
-        closed = F.lit(False) if new_watermark is None else F.col("window_end") <= F.lit(new_watermark)
-        sinks.write_batch(winners.filter(closed), paths.snapshots, batch_id)
-        sinks.write_batch(winners.filter(~closed), paths.open_windows, batch_id)
-        sinks.write_batch(
-            spark.createDataFrame([(new_watermark, new_last_seq)], META_SCHEMA), paths.meta, batch_id
         )
-        winners.unpersist()
-        classified.unpersist()
+        new_watermark = F.greatest(totals.select("top").scalar(), _timestamp(watermark))
+        prior_seq = F.lit(last_seq).cast("bigint") if last_seq is not None else F.lit(None).cast("bigint")
+        new_last_seq = F.greatest(totals.select("top_seq").scalar(), prior_seq)
+        closed = F.coalesce(F.col("window_end") <= new_watermark, F.lit(False))
+        meta = spark.range(1).select(new_watermark.alias("watermark"), new_last_seq.alias("last_seq"))
+        parts = (
+            _parts(rejects, REJECT)
+            .unionByName(_parts(late, LATE))
+            .unionByName(_parts(winners.filter(closed), SNAPSHOT))
+            .unionByName(_parts(winners.filter(~closed), OPEN))
+            .unionByName(_parts(meta, META))
+        )
+        sinks.write_batch_parts(parts, paths.batches, batch_id)
     finally:
-        batch.unpersist()
+        classified.unpersist()
 
 
 def start_model_stream(messages: DataFrame, paths: ModelStreamPaths, available_now: bool = True):
@@ -150,13 +145,19 @@ def start_model_stream(messages: DataFrame, paths: ModelStreamPaths, available_n
 
 
 def snapshot_table(spark: SparkSession, paths: ModelStreamPaths) -> DataFrame:
-    """The closed windows emitted so far: window_start, window_end, seq, payload."""
-    return sinks.read_sink(spark, paths.snapshots, SNAPSHOT_SCHEMA)
+    """The closed windows emitted so far: window_start, window_end, seq, publish_ts, payload."""
+    return sinks.read_kind(spark, paths.batches, SNAPSHOT, _PART_SCHEMA).select(
+        "window_start", "window_end", "seq", "publish_ts", "payload"
+    )
 
 
 def reject_table(spark: SparkSession, paths: ModelStreamPaths) -> DataFrame:
-    return sinks.read_sink(spark, paths.rejects, REJECT_SCHEMA)
+    return sinks.read_kind(spark, paths.batches, REJECT, _PART_SCHEMA).select(
+        "seq", "publish_ts", "reason", "n_bytes"
+    )
 
 
 def late_table(spark: SparkSession, paths: ModelStreamPaths) -> DataFrame:
-    return sinks.read_sink(spark, paths.late, LATE_SCHEMA)
+    return sinks.read_kind(spark, paths.batches, LATE, _PART_SCHEMA).select(
+        "seq", "publish_ts", "window_start", "watermark"
+    )

@@ -66,16 +66,8 @@ class RevenuePaths:
     root: str
 
     @property
-    def hours(self) -> str:
-        return f"{self.root}/hours"
-
-    @property
-    def open_hours(self) -> str:
-        return f"{self.root}/state/open_hours"
-
-    @property
-    def meta(self) -> str:
-        return f"{self.root}/state/meta"
+    def batches(self) -> str:
+        return f"{self.root}/batches"
 
     @property
     def checkpoint(self) -> str:
@@ -83,60 +75,65 @@ class RevenuePaths:
 
 
 HOUR_SCHEMA = "hour_start timestamp, n_lines bigint, units bigint, revenue double"
-_META_SCHEMA = "max_order_date timestamp"
+_PART_SCHEMA = HOUR_SCHEMA + ", max_order_date timestamp"
+CLOSED, OPEN, META = "closed", "open", "meta"
 
 
 def process_revenue_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: RevenuePaths) -> None:
+    """Advance the hourly revenue by one micro-batch, writing output and state in one job."""
     if batch_id == 0:
         seen_max, open_hours = None, spark.createDataFrame([], HOUR_SCHEMA)
     else:
-        meta = sinks.read_batch(spark, paths.meta, batch_id - 1, _META_SCHEMA)
-        if meta is None:
-            raise RuntimeError(f"state of batch {batch_id - 1} is missing under {paths.meta}")
-        seen_max = meta.first().max_order_date  # one row of state
-        open_hours = sinks.read_batch(spark, paths.open_hours, batch_id - 1, HOUR_SCHEMA)
-    dated = batch.filter(F.col("dt_refe_crga") != F.lit("")).persist()
-    try:
-        # One row per load date of the batch: its watermark is the latest
-        # order_date of the dates before it, minus an hour.
-        per_date = dated.groupBy("dt_refe_crga").agg(F.max("order_date").alias("top"))
-        earlier = Window.orderBy("dt_refe_crga").rowsBetween(Window.unboundedPreceding, -1)
-        prior = F.lit(seen_max).cast("timestamp") if seen_max is not None else F.lit(None).cast("timestamp")
-        per_date = per_date.select(
-            "dt_refe_crga",
-            (F.greatest(F.max("top").over(earlier), prior) - F.expr("INTERVAL 1 HOUR")).alias("watermark"),
-        )
-        hour_start = floor_to(F.col("order_date"), MICROS_PER_HOUR)
-        marked = dated.distinct().join(F.broadcast(per_date), "dt_refe_crga").withColumn("hour_start", hour_start)
-        hour_end = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
-        on_time = marked.filter(F.col("watermark").isNull() | (hour_end > F.col("watermark")))
-        counted = on_time.filter(F.col("product_price").isNotNull() & F.col("order_quantity").isNotNull())
-        partial = counted.groupBy("hour_start").agg(
-            F.count(F.lit(1)).cast("bigint").alias("n_lines"),
-            F.sum("order_quantity").cast("bigint").alias("units"),
-            F.sum(F.col("product_price") * F.col("order_quantity")).alias("revenue"),
+        previous = sinks.read_kind(spark, paths.batches, META, _PART_SCHEMA, batch_id - 1).first()
+        if previous is None:
+            raise RuntimeError(f"state of batch {batch_id - 1} is missing under {paths.batches}")
+        seen_max = previous.max_order_date  # one row of state
+        open_hours = sinks.read_kind(spark, paths.batches, OPEN, _PART_SCHEMA, batch_id - 1).select(
+            "hour_start", "n_lines", "units", "revenue"
         )
-        merged = partial.unionByName(open_hours).groupBy("hour_start").agg(
-            F.sum("n_lines").cast("bigint").alias("n_lines"),
-            F.sum("units").cast("bigint").alias("units"),
-            F.sum("revenue").alias("revenue"),
-        ).persist()
-        top = dated.agg(F.max("order_date")).first()[0]  # one scalar
-        new_max = max([t for t in (seen_max, top) if t is not None], default=None)
-        if new_max is None:
-            closed = F.lit(False)
-        else:
-            closed = (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")) <= (
-                F.lit(new_max).cast("timestamp") - F.expr("INTERVAL 1 HOUR")
-            )
-        sinks.write_batch(merged.filter(closed), paths.hours, batch_id)
-        sinks.write_batch(merged.filter(~closed), paths.open_hours, batch_id)
-        sinks.write_batch(spark.createDataFrame([(new_max,)], _META_SCHEMA), paths.meta, batch_id)
-        merged.unpersist()
-    finally:
-        dated.unpersist()
+    prior = F.lit(seen_max).cast("timestamp") if seen_max is not None else F.lit(None).cast("timestamp")
+    dated = batch.filter(F.col("dt_refe_crga") != F.lit(""))
+    # One row per load date of the batch: its watermark is the latest
+    # order_date of the dates before it, minus an hour.
+    per_date = dated.groupBy("dt_refe_crga").agg(F.max("order_date").alias("top"))
+    earlier = Window.orderBy("dt_refe_crga").rowsBetween(Window.unboundedPreceding, -1)
+    per_date = per_date.select(
+        "dt_refe_crga",
+        (F.greatest(F.max("top").over(earlier), prior) - F.expr("INTERVAL 1 HOUR")).alias("watermark"),
+    )
+    marked = dated.distinct().join(F.broadcast(per_date), "dt_refe_crga").withColumn(
+        "hour_start", floor_to(F.col("order_date"), MICROS_PER_HOUR)
+    )
+    hour_end = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
+    on_time = marked.filter(F.col("watermark").isNull() | (hour_end > F.col("watermark")))
+    counted = on_time.filter(F.col("product_price").isNotNull() & F.col("order_quantity").isNotNull())
+    partial = counted.groupBy("hour_start").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_lines"),
+        F.sum("order_quantity").cast("bigint").alias("units"),
+        F.sum(F.col("product_price") * F.col("order_quantity")).alias("revenue"),
+    )
+    merged = partial.unionByName(open_hours).groupBy("hour_start").agg(
+        F.sum("n_lines").cast("bigint").alias("n_lines"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("revenue").alias("revenue"),
+    )
+    new_max = F.greatest(dated.agg(F.max("order_date")).scalar(), prior)
+    closed = F.coalesce((hour_end + F.expr("INTERVAL 1 HOUR")) <= new_max, F.lit(False))
+    hours = merged.select(
+        "*", F.lit(None).cast("timestamp").alias("max_order_date"),
+        F.when(closed, F.lit(CLOSED)).otherwise(F.lit(OPEN)).alias(sinks.KIND_COLUMN),
+    )
+    meta = spark.range(1).select(
+        *[F.lit(None).cast(t).alias(c) for c, t in
+          (("hour_start", "timestamp"), ("n_lines", "bigint"), ("units", "bigint"), ("revenue", "double"))],
+        new_max.alias("max_order_date"),
+        F.lit(META).alias(sinks.KIND_COLUMN),
+    )
+    sinks.write_batch_parts(hours.unionByName(meta), paths.batches, batch_id)
 
 
 def closed_hours(spark: SparkSession, root: str) -> DataFrame:
     """The hours emitted so far."""
-    return sinks.read_sink(spark, RevenuePaths(root).hours, HOUR_SCHEMA)
+    return sinks.read_kind(spark, RevenuePaths(root).batches, CLOSED, _PART_SCHEMA).select(
+        "hour_start", "n_lines", "units", "revenue"
+    )

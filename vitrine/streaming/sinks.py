@@ -9,6 +9,7 @@ the sink as a whole holds every batch exactly once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
 
@@ -40,3 +41,24 @@ def read_batch(spark: SparkSession, root: str, batch_id: int, schema: str) -> Da
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         return None
+
+
+KIND_COLUMN = "kind"
+
+
+def write_batch_parts(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one batch's outputs and state in a single job, one folder per kind."""
+    df.write.mode("overwrite").partitionBy(KIND_COLUMN).parquet(batch_path(root, batch_id))
+
+
+def read_kind(spark: SparkSession, root: str, kind: str, schema: str, batch_id: int | None = None) -> DataFrame:
+    """Rows of one kind, from every batch or from one batch (empty when absent)."""
+    full = f"{schema}, {KIND_COLUMN} string, {BATCH_COLUMN} bigint"
+    path = root if batch_id is None else batch_path(root, batch_id)
+    try:
+        frame = spark.read.schema(full).option("basePath", root).parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        frame = spark.createDataFrame([], full)
+    return frame.filter(F.col(KIND_COLUMN) == F.lit(kind)).drop(KIND_COLUMN, BATCH_COLUMN)
