@@ -4,7 +4,6 @@ import glob
 import os
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
 
 from vitrine.operators import model as M
 from vitrine.plans.model_jobs import late_messages

@@ -10,7 +10,6 @@ each, written per batch id so a rerun replaces its own output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitrine.operators import campaign as C
 from vitrine.operators import model as model_ops

@@ -34,15 +34,6 @@ def read_sink(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return frame.drop(BATCH_COLUMN)
 
 
-def read_batch(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(batch_path(root, batch_id))
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return None
-
-
 KIND_COLUMN = "kind"
 
 
