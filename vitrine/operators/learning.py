@@ -41,7 +41,10 @@ def learn_impacts(lines: DataFrame, pseudo_count: float | Column = DEFAULT_PSEUD
         F.map_from_entries(F.collect_list(F.struct("product_id", "u"))).alias("by_product"),
     )
     overall = units.agg(F.sum("u")).scalar()
-    shares = units.groupBy("product_id").agg((F.sum("u") / overall).alias("share"))
+    # Only the model's slot products are scored, so the share map holds at
+    # most MODEL_WIDTH entries whatever the number of product ids.
+    slot_units = units.filter(F.col("product_id").isin(*[f"{j:02d}" for j in range(MODEL_WIDTH)]))
+    shares = slot_units.groupBy("product_id").agg((F.sum("u") / overall).alias("share"))
     share_map = shares.select(F.map_from_entries(F.collect_list(F.struct("product_id", "share")))).scalar()
     scored = per_customer.select(
         "customer_id", "total", "by_product", share_map.alias("_shares"),
