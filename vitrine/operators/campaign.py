@@ -32,14 +32,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.draws import fast_uniform_int
-from vitrine.operators.partitioning import bounded_broadcast, spread
+from vitrine.operators.partitioning import broadcast_if_small, spread
 
-# Bounds on the small sides carried as scalar arrays or broadcast; a larger
-# input stops the job instead of silently turning a broadcast into a memory
-# problem.
+# Bounds on the small sides.  The level and catalog arrays are attached to
+# every row, so a larger input stops the job; the tick table beyond its bound
+# is joined by shuffle instead of broadcast.
 MAX_DEMAND_LEVELS = 10_000
 MAX_CATALOG_PRODUCTS = 100_000
-MAX_BROADCAST_TICKS = 5_000_000
+MAX_BROADCAST_TICKS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -110,10 +110,11 @@ def shopper_levels(shoppers: DataFrame, ticks: DataFrame, threshold: float) -> D
 def fan_out_over_ticks(rows: DataFrame, ticks: DataFrame) -> DataFrame:
     """Join rows to the ticks of their demand level.
 
-    The ticks are the broadcast side, checked against a row bound, so the
-    large output is produced where the shopper rows already are.
+    Up to MAX_BROADCAST_TICKS ticks are broadcast, so the large output is
+    produced where the shopper rows already are, with no shuffle; a larger
+    tick table is joined by shuffle instead.
     """
-    return rows.join(bounded_broadcast(ticks, MAX_BROADCAST_TICKS, "demand ticks"), "day_value")
+    return rows.join(broadcast_if_small(ticks, MAX_BROADCAST_TICKS), "day_value")
 
 
 def eligible_pairs(shoppers: DataFrame, ticks: DataFrame, threshold: float) -> DataFrame:

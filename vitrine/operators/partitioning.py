@@ -6,9 +6,9 @@ kinds of input need the opposite: rows that fan out into many output rows
 message bodies).  ``spread`` gives them an explicit partition count, which
 adaptive execution keeps, so the work runs on every core.
 
-``bounded_broadcast`` marks a side for broadcast only behind a runtime check
-of its row count: a side that outgrows its bound stops the job instead of
-being shipped to every executor.
+``broadcast_if_small`` marks a side for broadcast only after counting its
+rows: within the bound it is shipped to every executor, beyond it the join
+is left to the planner, which shuffles both sides.
 """
 
 from __future__ import annotations
@@ -28,8 +28,10 @@ def spread(df: DataFrame, *cols: str) -> DataFrame:
     return df.repartition(parallelism(df), *cols)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """``df`` hinted for broadcast, failing at run time above ``max_rows`` rows."""
-    rows = df.agg(F.count(F.lit(1))).scalar()
-    guard = F.when(rows > F.lit(max_rows), F.raise_error(F.lit(f"{what} exceeds {max_rows} rows")))
-    return F.broadcast(df.filter(F.coalesce(guard.cast("boolean"), F.lit(True))))
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` hinted for broadcast when it has at most ``max_rows`` rows.
+
+    The count is one small aggregation; a larger side is joined by shuffle.
+    """
+    rows = df.agg(F.count(F.lit(1))).first()[0]  # one scalar
+    return F.broadcast(df) if rows <= max_rows else df
