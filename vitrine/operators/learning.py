@@ -17,7 +17,7 @@ rows per message, so decoding the messages gives back the learned table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.messages import MODEL_WIDTH
@@ -31,28 +31,34 @@ def slot_products() -> Column:
     return F.array(*[F.lit(f"{j:02d}") for j in range(MODEL_WIDTH)])
 
 
-def learn_impacts(lines: DataFrame, pseudo_count: float | Column = DEFAULT_PSEUDO_COUNT) -> DataFrame:
-    """customer_id, product_id, impact for every customer with units and every slot product."""
-    units = lines.filter(F.col("order_quantity") > 0).groupBy("customer_id", "product_id").agg(
+SLOT_IDS = [f"{j:02d}" for j in range(MODEL_WIDTH)]
+
+
+def _units(lines: DataFrame) -> DataFrame:
+    return lines.filter(F.col("order_quantity") > 0).groupBy("customer_id", "product_id").agg(
         F.sum("order_quantity").alias("u")
     )
-    per_customer = units.groupBy("customer_id").agg(
-        F.sum("u").alias("total"),
-        F.map_from_entries(F.collect_list(F.struct("product_id", "u"))).alias("by_product"),
-    )
-    overall = units.agg(F.sum("u")).scalar()
-    # Only the model's slot products are scored, so the share map holds at
-    # most MODEL_WIDTH entries whatever the number of product ids.
-    slot_units = units.filter(F.col("product_id").isin(*[f"{j:02d}" for j in range(MODEL_WIDTH)]))
-    shares = slot_units.groupBy("product_id").agg((F.sum("u") / overall).alias("share"))
-    share_map = shares.select(F.map_from_entries(F.collect_list(F.struct("product_id", "share")))).scalar()
-    scored = per_customer.select(
-        "customer_id", "total", "by_product", share_map.alias("_shares"),
-        F.explode(slot_products()).alias("product_id"),
+
+
+def _slot_shares(units: DataFrame) -> DataFrame:
+    """Each slot product's share of all units: at most MODEL_WIDTH rows."""
+    per_product = units.groupBy("product_id").agg(F.sum("u").alias("pu"))
+    # One row per product id: the total is a window over a small table.
+    shares = per_product.withColumn("share", F.col("pu") / F.sum("pu").over(Window.partitionBy(F.lit(1))))
+    return shares.filter(F.col("product_id").isin(*SLOT_IDS)).select("product_id", "share")
+
+
+def learn_impacts(lines: DataFrame, pseudo_count: float | Column = DEFAULT_PSEUDO_COUNT) -> DataFrame:
+    """customer_id, product_id, impact for every customer with units and every slot product."""
+    units = _units(lines)
+    totals = units.groupBy("customer_id").agg(F.sum("u").alias("total"))
+    grid = totals.select("customer_id", "total", F.explode(slot_products()).alias("product_id"))
+    scored = grid.join(units, ["customer_id", "product_id"], "left").join(
+        F.broadcast(_slot_shares(units)), "product_id", "left"
     )
     k = pseudo_count if isinstance(pseudo_count, Column) else F.lit(float(pseudo_count))
-    bought = F.coalesce(F.try_element_at("by_product", F.col("product_id")), F.lit(0))
-    prior = F.coalesce(F.try_element_at("_shares", F.col("product_id")), F.lit(0.0))
+    bought = F.coalesce(F.col("u"), F.lit(0))
+    prior = F.coalesce(F.col("share"), F.lit(0.0))
     return scored.select(
         "customer_id", "product_id", ((bought + k * prior) / (F.col("total") + k)).alias("impact")
     )
@@ -68,17 +74,12 @@ def choose_pseudo_count(train: DataFrame, test: DataFrame, grid=PSEUDO_COUNT_GRI
     in training are scored by log(impact_k).  Everything is one aggregation
     over (customer, product) unit counts, with the grid as an array.
     """
-    train_units = train.filter(F.col("order_quantity") > 0).groupBy("customer_id", "product_id").agg(
-        F.sum("order_quantity").alias("u")
-    )
+    train_units = _units(train)
     totals = train_units.groupBy("customer_id").agg(F.sum("u").alias("total"))
-    overall = train_units.agg(F.sum("u")).scalar()
-    shares = train_units.groupBy("product_id").agg((F.sum("u") / overall).alias("share"))
-    held = test.filter((F.col("order_quantity") > 0) & F.col("product_id").isin(*[f"{j:02d}" for j in range(MODEL_WIDTH)]))
-    held = held.groupBy("customer_id", "product_id").agg(F.sum("order_quantity").alias("h"))
+    held = _units(test.filter(F.col("product_id").isin(*SLOT_IDS))).withColumnRenamed("u", "h")
     scored = (
         held.join(totals, "customer_id")
-        .join(shares, "product_id")
+        .join(F.broadcast(_slot_shares(train_units)), "product_id")
         .join(train_units, ["customer_id", "product_id"], "left")
         .select("h", "total", "share", F.coalesce("u", F.lit(0)).alias("u"),
                 F.explode(F.array(*[F.lit(float(k)) for k in grid])).alias("k"))

@@ -19,11 +19,17 @@ def learned_impact_model(spark: SparkSession, data_dir: str, publish_at: str = P
     """Learn impacts from current order lines, publish them as model messages
     in a fresh folder, and return the learned table with each row's message
     seq: customer_id, product_id, impact, seq."""
-    lines = current_order_lines(tables.order_landing(spark, data_dir))
-    impacts = LEARN.learn_impacts(lines, fitted_pseudo_count(lines))
+    # The current lines feed the fit, the hold-out split and the model.  They
+    # are kept in memory only while the messages are written; the result is
+    # read back from the written messages, so nothing returned depends on them.
+    lines = current_order_lines(tables.order_landing(spark, data_dir)).persist()
     path = run_path(spark, "learned_model")
-    messages = LEARN.publish_messages(LEARN.impact_rows(impacts), utc_timestamp(publish_at))
-    messages.write.parquet(f"{path}/messages")
+    try:
+        impacts = LEARN.learn_impacts(lines, fitted_pseudo_count(lines))
+        messages = LEARN.publish_messages(LEARN.impact_rows(impacts), utc_timestamp(publish_at))
+        messages.write.parquet(f"{path}/messages")
+    finally:
+        lines.unpersist()
     published = spark.read.parquet(f"{path}/messages")
     decoded = model_ops.model_impacts(published)
     return decoded.select("customer_id", "product_id", "impact", "seq")
