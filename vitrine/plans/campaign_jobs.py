@@ -235,6 +235,46 @@ def campaign_price_vs_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_staleness_report(spark: SparkSession, data_dir: str, threshold: float = 100.0) -> DataFrame:
+    """Per demand tick: the model snapshot in force, its age, and its coverage.
+
+    staleness_seconds is tick_ts minus the snapshot's window_end (null before
+    the first snapshot); n_model_customers counts the customers with impacts
+    in that model; n_eligible_rows counts shopper rows passing the propensity
+    gate at the tick's level, and n_eligible_in_model those whose customer is
+    in the model.  The rest are scored with the default impact.
+
+    Coverage is counted per (snapshot, level) before meeting the ticks, so
+    the work grows with models and shoppers, not with their product by ticks.
+    """
+    ticks, shoppers, _, messages = _inputs(spark, data_dir)
+    snaps = written_snapshots(spark, messages)
+    in_force = model_ops.model_as_of(
+        ticks.select("tick_id", "tick_ts", "day_value"), model_ops.snapshot_validity(snaps)
+    )
+    used = snaps.join(in_force.select("window_start").distinct(), "window_start", "left_semi")
+    members = model_ops.snapshot_impacts(used).select("window_start", "customer_id").distinct()
+    sizes = members.groupBy("window_start").agg(F.count(F.lit(1)).alias("n_model_customers"))
+    levels = C.shopper_levels(shoppers, ticks, threshold)
+    per_level = levels.groupBy("day_value").agg(F.count(F.lit(1)).alias("n_eligible_rows"))
+    covered = levels.join(members, "customer_id").groupBy("window_start", "day_value").agg(
+        F.count(F.lit(1)).alias("n_eligible_in_model")
+    )
+    out = (
+        in_force.join(sizes, "window_start", "left")
+        .join(per_level, "day_value", "left")
+        .join(covered, ["window_start", "day_value"], "left")
+    )
+    window_end = F.col("window_start") + F.expr("INTERVAL 60 SECONDS")
+    return out.select(
+        "tick_id", "tick_ts", "window_start",
+        ((F.unix_micros("tick_ts") - F.unix_micros(window_end)) / F.lit(1_000_000)).cast("bigint").alias("staleness_seconds"),
+        F.coalesce("n_model_customers", F.lit(0)).cast("bigint").alias("n_model_customers"),
+        F.coalesce("n_eligible_rows", F.lit(0)).cast("bigint").alias("n_eligible_rows"),
+        F.coalesce("n_eligible_in_model", F.lit(0)).cast("bigint").alias("n_eligible_in_model"),
+    )
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.  It reuses the
 # message-decoding CTEs of the model jobs and scores by brute force.  Sale
 # quantities are draws of Spark's xxhash64, which DuckDB lacks, so the SQL
@@ -381,3 +421,27 @@ SELECT p.product_id, p.product_price AS catalog_price, c.a AS campaign_avg_price
        c.a / d.a AS price_ratio
 FROM product_catalog p LEFT JOIN camp c USING (product_id) LEFT JOIN paid d USING (product_id)
 """
+
+MODEL_STALENESS_REPORT_SQL = "WITH" + _CAMPAIGN_CTE + """
+, members AS (SELECT DISTINCT window_start, customer_id FROM snap_impacts),
+sizes AS (SELECT window_start, count(*) AS n FROM members GROUP BY window_start),
+passing AS (
+    SELECT s.customer_id, l.day_value
+    FROM shoppers s, (SELECT DISTINCT day_value FROM demand_ticks) l
+    WHERE s.seed IS NOT NULL AND (s.seed::DOUBLE * l.day_value::DOUBLE / 10e0) > 100e0
+),
+per_level AS (SELECT day_value, count(*) AS n FROM passing GROUP BY day_value),
+covered AS (
+    SELECT m.window_start, p.day_value, count(*) AS n
+    FROM passing p JOIN members m USING (customer_id) GROUP BY 1, 2
+)
+SELECT t.tick_id, t.tick_ts, t.window_start,
+       (epoch_us(t.tick_ts) - epoch_us(t.window_start + INTERVAL 60 SECOND)) // 1000000 AS staleness_seconds,
+       coalesce(z.n, 0)::BIGINT AS n_model_customers,
+       coalesce(p.n, 0)::BIGINT AS n_eligible_rows,
+       coalesce(c.n, 0)::BIGINT AS n_eligible_in_model
+FROM tick_snap t
+LEFT JOIN sizes z ON z.window_start = t.window_start
+LEFT JOIN per_level p ON p.day_value = t.day_value
+LEFT JOIN covered c ON c.window_start = t.window_start AND c.day_value = t.day_value
+"""
