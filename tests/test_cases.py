@@ -207,3 +207,22 @@ def test_csv_keeps_text_and_reads_by_header(spark):
     assert back["00"].customer_name == " Ana  " and back["00"].customer_email is None
     assert back["00"].created_at == datetime(2025, 5, 1, 1, 2, 3, 456789)
     assert back["01"].customer_name == 'Zé "Q", Jr\nline' and back["01"].seed is None
+
+
+def test_daily_order_load_appends_a_clean_date_again_on_rerun(spark):
+    from tests.support import scale_dir
+    from vitrine.plans import load_jobs
+
+    d = scale_dir("sf0.01")
+    tag = run_path(spark, "load").rsplit("-", 1)[1]
+
+    def namespace_of(dataset_id):
+        return f"{dataset_id}_{tag}"
+
+    first = load_jobs.daily_order_load(spark, d, "2025-05-16T06:00:00Z", namespace_of)
+    expected = load_jobs.load_date_filter(spark, d, "2025-05-16T06:00:00Z")
+    assert first.count() == expected.count() > 0
+    load_jobs.daily_order_load(spark, d, "2025-05-16T06:00:00Z", namespace_of)
+    table = spark.table(CAT.quoted(namespace_of("raw_data"), "orders"))
+    assert table.count() == 2 * expected.count()
+    assert table.columns == O.ORDER_COLUMNS
