@@ -104,7 +104,8 @@ def shopper_levels(shoppers: DataFrame, ticks: DataFrame, threshold: float) -> D
     levels = F.filter(F.col("_levels"), lambda d: propensity_passes(F.col("seed"), d, threshold))
     # Each row fans out over the ticks of its level, so the rows are spread
     # over all cores before the fan-out.
-    return spread(rows.select("customer_id", "seed", F.explode(levels).alias("day_value")), "customer_id")
+    expanded = rows.select("customer_id", "seed", F.explode(levels).alias("day_value"))
+    return spread(expanded, "customer_id", source=shoppers)
 
 
 def fan_out_over_ticks(rows: DataFrame, ticks: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from vitrine.operators.sequencing import (
 WINDOW = "60 seconds"
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
+def classify_messages(messages: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Every message row with its parsed body and why it is rejected.
 
     Adds ``doc`` (VARIANT, null when rejected), ``reason`` (null when
@@ -37,12 +37,13 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 
     The body is parsed in a generator: a filter on ``reason`` can then not
     be pushed below it with the parse copied in, so each body is parsed
-    exactly once.
+    exactly once.  ``scan`` is the table scan behind ``messages`` when that
+    is not itself a scan; its split count decides whether to spread.
     """
     # Parsing is the costly step: messages are spread by seq first so it
     # runs on every core even when the input arrives in a few large splits,
     # and later groupings by (seq, ...) reuse this partitioning.
-    parsed = spread(messages, "seq").select(
+    parsed = spread(messages, "seq", source=scan).select(
         "*", F.inline(F.array(F.struct(M.parse_body(F.col("payload")).alias("doc"))))
     )
     return parsed.select(
@@ -186,9 +187,15 @@ def model_as_of(ticks: DataFrame, validity: DataFrame) -> DataFrame:
     return joined.drop("valid_from", "valid_to")
 
 
-def snapshot_impacts(snaps_with_payload: DataFrame) -> DataFrame:
-    """The impacts of each snapshot's winning message, tagged with window_start."""
-    decoded = spread(snaps_with_payload, "seq").select(
+def snapshot_impacts(snaps_with_payload: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """The impacts of each snapshot's winning message, tagged with window_start.
+
+    When ``scan`` (the table the snapshots were read from) arrives in fewer
+    splits than cores, the winning bodies are spread over all cores before
+    decoding.  Without a scan (a single snapshot, say) nothing is spread.
+    """
+    source = spread(snaps_with_payload, "seq", source=scan) if scan is not None else snaps_with_payload
+    decoded = source.select(
         "window_start", "seq", M.as_array(M.parse_body(F.col("payload"))).alias("elements")
     ).filter(F.col("elements").isNotNull())
     keys = ["window_start", "seq"]

@@ -4,7 +4,8 @@ Adaptive execution sizes partitions by bytes, which suits most stages.  Two
 kinds of input need the opposite: rows that fan out into many output rows
 (shoppers expanded over ticks) and rows that are costly per byte (JSON
 message bodies).  ``spread`` gives them an explicit partition count, which
-adaptive execution keeps, so the work runs on every core.
+adaptive execution keeps, so the work runs on every core; input that
+already arrives in enough splits is left as it is.
 
 ``broadcast_if_small`` marks a side for broadcast only after counting its
 rows: within the bound it is shipped to every executor, beyond it the join
@@ -23,9 +24,16 @@ def parallelism(df: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle)
 
 
-def spread(df: DataFrame, *cols: str) -> DataFrame:
-    """Hash-partition ``df`` on ``cols`` into one partition per core slot."""
-    return df.repartition(parallelism(df), *cols)
+def spread(df: DataFrame, *cols: str, source: DataFrame | None = None) -> DataFrame:
+    """Hash-partition ``df`` on ``cols`` into one partition per core slot,
+    unless its input (``source``, by default ``df``) already arrives in at
+    least that many splits, as large inputs on a cluster do.
+
+    Counting splits plans the scan; it runs no job.
+    """
+    target = parallelism(df)
+    splits = (source if source is not None else df).rdd.getNumPartitions()
+    return df.repartition(target, *cols) if splits < target else df
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:

@@ -67,7 +67,7 @@ def _score_as_of(ticks, snaps, shoppers, catalog, rules):
     )
     # Only the snapshots some tick uses are decoded.
     used = snaps.join(in_force.select("window_start").distinct(), "window_start", "left_semi")
-    return C.as_of_sales(in_force, shoppers, catalog, model_ops.snapshot_impacts(used), rules)
+    return C.as_of_sales(in_force, shoppers, catalog, model_ops.snapshot_impacts(used, scan=snaps), rules)
 
 
 def campaign_sales_asof(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +253,7 @@ def model_staleness_report(spark: SparkSession, data_dir: str, threshold: float
         ticks.select("tick_id", "tick_ts", "day_value"), model_ops.snapshot_validity(snaps)
     )
     used = snaps.join(in_force.select("window_start").distinct(), "window_start", "left_semi")
-    members = model_ops.snapshot_impacts(used).select("window_start", "customer_id").distinct()
+    members = model_ops.snapshot_impacts(used, scan=snaps).select("window_start", "customer_id").distinct()
     sizes = members.groupBy("window_start").agg(F.count(F.lit(1)).alias("n_model_customers"))
     levels = C.shopper_levels(shoppers, ticks, threshold)
     per_level = levels.groupBy("day_value").agg(F.count(F.lit(1)).alias("n_eligible_rows"))

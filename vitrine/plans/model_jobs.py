@@ -79,8 +79,8 @@ def model_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_impacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the long impacts table of every snapshot's winning model."""
-    snaps = model_ops.snapshots(_messages(spark, data_dir), with_payload=True)
-    impacts = model_ops.snapshot_impacts(snaps).select(
+    snaps = written_snapshots(spark, _messages(spark, data_dir))
+    impacts = model_ops.snapshot_impacts(snaps, scan=snaps).select(
         "window_start", "seq", "customer_id", "product_id", "impact"
     )
     path = run_path(spark, "snapshot_impacts")
@@ -91,20 +91,20 @@ def snapshot_impacts(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot: customers and impacts held, and customers known to shoppers."""
     snaps = written_snapshots(spark, _messages(spark, data_dir))
-    impacts = model_ops.snapshot_impacts(snaps)
+    impacts = model_ops.snapshot_impacts(snaps, scan=snaps)
     return model_ops.model_coverage(snaps, impacts, tables.shoppers(spark, data_dir))
 
 
 def impact_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: spread of snapshot impacts, flagging ones that price below zero."""
-    snaps = model_ops.snapshots(_messages(spark, data_dir), with_payload=True)
-    return model_ops.impact_distribution(model_ops.snapshot_impacts(snaps))
+    snaps = written_snapshots(spark, _messages(spark, data_dir))
+    return model_ops.impact_distribution(model_ops.snapshot_impacts(snaps, scan=snaps))
 
 
 def customer_impact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot where a customer's impact for a product changes, appears or leaves."""
     snaps = written_snapshots(spark, _messages(spark, data_dir))
-    impacts = model_ops.snapshot_impacts(snaps)
+    impacts = model_ops.snapshot_impacts(snaps, scan=snaps)
     return model_ops.customer_impact_changes(snaps, impacts)
 
 

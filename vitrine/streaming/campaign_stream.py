@@ -25,7 +25,7 @@ def score_ticks(
     validity = model_ops.snapshot_validity(snapshots)
     in_force = model_ops.model_as_of(ticks.select("tick_id", "tick_ts", "day_value"), validity)
     used = snapshots.join(in_force.select("window_start").distinct(), "window_start", "left_semi")
-    impacts = model_ops.snapshot_impacts(used)
+    impacts = model_ops.snapshot_impacts(used, scan=snapshots)
     return C.as_of_sales(in_force, shoppers, catalog, impacts, rules)
 
 

@@ -86,7 +86,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: M
     watermark, last_seq, open_windows = _previous_state(spark, paths, batch_id)
     fresh = batch if last_seq is None else batch.filter(F.col("seq") > F.lit(last_seq))
     # Copies of a message within the batch share its seq; keep one.
-    classified = model_ops.classify_messages(fresh.dropDuplicates(["seq"])).select(
+    classified = model_ops.classify_messages(fresh.dropDuplicates(["seq"]), scan=batch).select(
         "seq", "publish_ts", "payload", "reason", "n_bytes"
     ).persist()
     try:
