@@ -226,3 +226,18 @@ def test_daily_order_load_appends_a_clean_date_again_on_rerun(spark):
     table = spark.table(CAT.quoted(namespace_of("raw_data"), "orders"))
     assert table.count() == 2 * expected.count()
     assert table.columns == O.ORDER_COLUMNS
+
+
+def test_latest_model_skips_a_newest_minute_without_decodable_messages(spark):
+    rows = [
+        (datetime(2025, 5, 1, 9, 0, 10), 1, b'[["a",1,1,1,1,1,1,1,1,1,1]]'),
+        (datetime(2025, 5, 1, 9, 0, 20), 2, b'[["b",1,1,1,1,1,1,1,1,1,1]]'),
+        (datetime(2025, 5, 1, 9, 5, 0), 3, b'[["c",1'),     # truncated, made up for the test
+        (datetime(2025, 5, 1, 9, 5, 30), 4, b""),
+    ]
+    msgs = spark.createDataFrame(rows, MSG)
+    latest = M.latest_snapshot(msgs).collect()
+    assert [(r.window_start, r.seq) for r in latest] == [(datetime(2025, 5, 1, 9, 0), 2)]
+    assert {r.customer_id for r in M.latest_snapshot_impacts(msgs).collect()} == {"b"}
+    newest_ok = msgs.union(spark.createDataFrame([(datetime(2025, 5, 1, 9, 5, 40), 5, b"[]")], MSG))
+    assert [(r.window_start, r.seq) for r in M.latest_snapshot(newest_ok).collect()] == [(datetime(2025, 5, 1, 9, 5), 5)]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import messages as M
+from vitrine.functions.dates import MICROS_PER_SECOND, floor_to
 from vitrine.operators.partitioning import spread
 from vitrine.operators.sequencing import (
     as_of_interval_join,
@@ -202,21 +203,44 @@ def snapshot_impacts(snaps_with_payload: DataFrame, scan: DataFrame | None = Non
     return impacts_from_rows(winning_rows(decoded, keys), keys)
 
 
-def latest_snapshot(messages: DataFrame) -> DataFrame:
-    """The winning message of the latest window, in one global aggregation.
-
-    The greatest (window_start, publish_ts, seq) over all accepted messages
-    is the winner of the latest window, so no per-window table is built.
-    """
+def _newest_accepted(messages: DataFrame):
+    """(window_start, publish_ts, seq) of the greatest accepted message, or None."""
     accepted = accepted_messages(messages)
     best = accepted.agg(
-        F.max(F.struct(F.window("publish_ts", WINDOW).alias("w"), "publish_ts", "seq", "payload")).alias("b")
+        F.max(F.struct(F.window("publish_ts", WINDOW).start.alias("start"), "publish_ts", "seq")).alias("b")
     )
-    return best.filter(F.col("b").isNotNull()).select(
-        F.col("b.w.start").alias("window_start"),
-        F.col("b.w.end").alias("window_end"),
-        F.col("b.seq").alias("seq"),
-        F.col("b.payload").alias("payload"),
+    return best.first().b  # one row: the winner's keys, not its body
+
+
+def latest_snapshot(messages: DataFrame) -> DataFrame:
+    """The winning message of the latest window holding an accepted message.
+
+    The newest minute is tried first: its filter on publish_ts reaches the
+    scan, so only recent data is read and parsed.  Only when that minute has
+    no decodable message are all messages searched.  The winner's body is
+    then fetched by seq (also pushed to the scan); only its keys pass
+    through the driver.
+    """
+    newest = messages.agg(F.max("publish_ts")).first()[0]  # one scalar
+    if newest is None:
+        return messages.sparkSession.createDataFrame(
+            [], "window_start timestamp, window_end timestamp, seq bigint, payload binary"
+        )
+    minute = floor_to(F.lit(newest).cast("timestamp"), 60 * MICROS_PER_SECOND)
+    winner = _newest_accepted(messages.filter(F.col("publish_ts") >= minute)) or _newest_accepted(messages)
+    if winner is None:
+        return messages.sparkSession.createDataFrame(
+            [], "window_start timestamp, window_end timestamp, seq bigint, payload binary"
+        )
+    chosen = messages.filter(
+        (F.col("seq") == F.lit(winner.seq)) & (F.col("publish_ts") == F.lit(winner.publish_ts))
+    ).dropDuplicates(["seq"])
+    start = F.lit(winner.start).cast("timestamp")
+    return chosen.select(
+        start.alias("window_start"),
+        (start + F.expr("INTERVAL 60 SECONDS")).alias("window_end"),
+        "seq",
+        "payload",
     )
 
 
