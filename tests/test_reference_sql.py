@@ -23,7 +23,7 @@ JOBS = {
     ],
     campaign_jobs: [
         "eligible_customers", "impact_lookup", "sales_by_tick", "discount_cost_by_product", "campaign_reach_by_day_value",
-        "threshold_sweep", "threshold_for_sales_budget", "campaign_price_vs_orders", "model_staleness_report",
+        "threshold_sweep", "threshold_for_sales_budget", "campaign_price_vs_orders", "model_staleness_report", "campaign_margin_by_segment",
     ],
     order_jobs: [
         "order_line_dedup", "late_order_arrivals", "landing_quality_report", "daily_revenue",

@@ -9,6 +9,7 @@ from vitrine.operators import campaign as C
 from vitrine.operators import model as model_ops
 from vitrine.operators import orders as order_ops
 from vitrine.plans.model_jobs import _MESSAGES_CTE, written_snapshots
+from vitrine.plans.order_jobs import RFM_AS_OF_MICROS, RFM_SEGMENTS_SQL
 from vitrine.session import run_path
 from vitrine.sources import tables
 
@@ -275,6 +276,27 @@ def model_staleness_report(spark: SparkSession, data_dir: str, threshold: float
     )
 
 
+def campaign_margin_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer value tier: what the as-of campaign sells and gives away.
+
+    The tier is the customer's monetary quintile (m_score 1..5) from the RFM
+    scores of current order lines, 0 for shoppers without orders.  Per tier:
+    n_sales, n_customers, sum_price (unit prices) and sum_discount (catalog
+    minus sale price, per unit), so a team can see whether the discount goes
+    to high- or low-value customers.
+    """
+    sales = as_of_sales(spark, data_dir)
+    current = order_ops.current_order_lines(tables.order_landing(spark, data_dir))
+    tiers = order_ops.rfm_segments(current, RFM_AS_OF_MICROS).select("customer_id", "m_score")
+    tagged = sales.join(tiers, "customer_id", "left").withColumn("m_score", F.coalesce("m_score", F.lit(0)))
+    return tagged.groupBy(F.col("m_score").cast("bigint").alias("m_score")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_sales"),
+        F.count_distinct("customer_id").cast("bigint").alias("n_customers"),
+        F.sum("product_price").alias("sum_price"),
+        F.sum(F.col("catalog_price") - F.col("product_price")).alias("sum_discount"),
+    )
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.  It reuses the
 # message-decoding CTEs of the model jobs and scores by brute force.  Sale
 # quantities are draws of Spark's xxhash64, which DuckDB lacks, so the SQL
@@ -445,3 +467,12 @@ LEFT JOIN sizes z ON z.window_start = t.window_start
 LEFT JOIN per_level p ON p.day_value = t.day_value
 LEFT JOIN covered c ON c.window_start = t.window_start AND c.day_value = t.day_value
 """
+
+CAMPAIGN_MARGIN_BY_SEGMENT_SQL = "WITH" + _CAMPAIGN_CTE + """
+, rfm AS (""" + RFM_SEGMENTS_SQL.replace("WITH", "WITH", 1) + """)
+SELECT coalesce(r.m_score, 0)::BIGINT AS m_score, count(*)::BIGINT AS n_sales,
+       count(DISTINCT s.customer_id)::BIGINT AS n_customers,
+       sum(s.product_price) AS sum_price, sum(s.catalog_price - s.product_price) AS sum_discount
+FROM asof_sales s LEFT JOIN rfm r USING (customer_id)
+GROUP BY 1
+"""
