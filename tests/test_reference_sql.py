@@ -34,6 +34,7 @@ JOBS = {
     customer_jobs: [
         "latest_shopper_record", "contactable_customers", "duplicate_customer_report",
         "seed_distribution", "customers_without_orders", "orphan_order_lines", "product_price_history",
+        "feed_price_change_impact",
     ],
     catalog_jobs: ["ensure_namespace", "ensure_table", "provision_raw_layer", "schema_drift_report", "table_scan"],
     load_jobs: [

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import customers as CU
 from vitrine.operators import orders as O
+from vitrine.operators.products import price_change_impact
 from vitrine.operators.products import product_price_history as price_history
 from vitrine.session import run_path
 from vitrine.sources import tables
@@ -55,6 +56,13 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def feed_price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each feed price change: old and new price, and units and revenue
+    per calendar day over the price run before and the run after it."""
+    current = O.current_order_lines(tables.order_landing(spark, data_dir))
+    return price_change_impact(price_history(tables.product_feed(spark, data_dir)), current)
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 
 _LATEST_CTE = """
@@ -132,3 +140,53 @@ FROM cur
 WHERE customer_id NOT IN (SELECT customer_id FROM shoppers)
    OR product_id NOT IN (SELECT product_id FROM product_catalog)
 """
+
+FEED_PRICE_CHANGE_IMPACT_SQL = """
+WITH daily_price AS (
+    SELECT product_id, dt_refe, arg_max(price, (dt_refe_crga, price)) AS price
+    FROM product_feed WHERE price IS NOT NULL GROUP BY product_id, dt_refe
+),
+marked AS (SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY dt_refe) AS prev FROM daily_price),
+runs AS (
+    SELECT product_id, price, dt_refe AS valid_from,
+           lead(dt_refe) OVER (PARTITION BY product_id ORDER BY dt_refe) AS valid_to
+    FROM marked WHERE prev IS NULL OR prev <> price
+),
+cur AS (
+    SELECT * FROM order_landing
+    WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
+      AND product_price IS NOT NULL AND order_quantity IS NOT NULL AND order_date IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id, product_id
+        ORDER BY dt_refe_crga DESC, order_quantity DESC, product_price DESC, customer_id DESC, order_date DESC) = 1
+),
+daily AS (
+    SELECT product_id, (order_date AT TIME ZONE 'UTC')::DATE AS day,
+           sum(order_quantity) AS units, sum(product_price * order_quantity) AS revenue
+    FROM cur GROUP BY 1, 2
+),
+bounds AS (
+    SELECT r.*, r.valid_from::DATE AS s,
+           coalesce(r.valid_to::DATE - 1, (SELECT max(day) FROM daily)) AS e
+    FROM runs r
+),
+stats AS (
+    SELECT b.product_id, b.valid_from, b.price,
+           greatest(datediff('day', b.s, b.e) + 1, 0)::BIGINT AS n_days,
+           coalesce((SELECT sum(units) FROM daily d WHERE d.product_id = b.product_id AND d.day BETWEEN b.s AND b.e), 0)::BIGINT AS units,
+           coalesce((SELECT sum(revenue) FROM daily d WHERE d.product_id = b.product_id AND d.day BETWEEN b.s AND b.e), 0e0) AS revenue
+    FROM bounds b
+),
+paired AS (
+    SELECT *, lag(price) OVER w AS old_price, lag(n_days) OVER w AS days_before,
+           lag(units) OVER w AS units_before, lag(revenue) OVER w AS revenue_before
+    FROM stats WINDOW w AS (PARTITION BY product_id ORDER BY valid_from)
+)
+SELECT product_id, valid_from AS change_date, old_price, price AS new_price, days_before,
+       CASE WHEN days_before > 0 THEN units_before / days_before END AS units_per_day_before,
+       CASE WHEN days_before > 0 THEN revenue_before / days_before END AS revenue_per_day_before,
+       n_days AS days_after,
+       CASE WHEN n_days > 0 THEN units / n_days END AS units_per_day_after,
+       CASE WHEN n_days > 0 THEN revenue / n_days END AS revenue_per_day_after
+FROM paired WHERE old_price IS NOT NULL
+"""
