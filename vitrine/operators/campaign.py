@@ -54,14 +54,17 @@ class CampaignRules:
 
 
 def propensity_passes(seed: Column, day_value: Column, threshold: float) -> Column:
+    """The propensity gate: seed * day_value / 10 > threshold (real division, strict)."""
     return (seed.cast("double") * day_value.cast("double") / F.lit(10.0)) > F.lit(float(threshold))
 
 
 def impact_passes(impact: Column, day_value: Column, min_score: float) -> Column:
+    """The impact gate: impact * day_value >= min_score (inclusive)."""
     return (impact * day_value.cast("double")) >= F.lit(float(min_score))
 
 
 def discounted_price(price: Column, impact: Column, discount: float) -> Column:
+    """The sale price: base price * (1 - impact * discount), unrounded and unclamped."""
     return price * (F.lit(1.0) - impact * F.lit(float(discount)))
 
 

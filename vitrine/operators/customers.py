@@ -13,6 +13,7 @@ _OUTER_SPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
 
 
 def strip_outer_space(text: Column) -> Column:
+    """Text without leading and trailing white space (Unicode white space included)."""
     return F.regexp_replace(text, _OUTER_SPACE, "")
 
 
@@ -32,10 +33,12 @@ def latest_shopper_record(shoppers: DataFrame) -> DataFrame:
 
 
 def normalized_email(email: Column) -> Column:
+    """An email trimmed of outer white space and lower-cased."""
     return F.lower(strip_outer_space(email))
 
 
 def is_usable_email(email: Column) -> Column:
+    """Non-empty, exactly one '@' with text on both sides, and a '.' in the domain."""
     at_count = F.length(email) - F.length(F.regexp_replace(email, "@", ""))
     domain = F.substring_index(email, "@", -1)
     local = F.substring_index(email, "@", 1)
@@ -50,6 +53,7 @@ def is_usable_email(email: Column) -> Column:
 
 
 def contactable_customers(current: DataFrame) -> DataFrame:
+    """Current customers with a usable normalized email, and its domain."""
     emails = current.select("customer_id", normalized_email(F.col("customer_email")).alias("email"))
     usable = emails.filter(is_usable_email(F.col("email")))
     return usable.select("customer_id", "email", F.substring_index("email", "@", -1).alias("domain"))
@@ -67,6 +71,7 @@ def duplicate_customer_report(shoppers: DataFrame) -> DataFrame:
 
 
 def seed_distribution(current: DataFrame) -> DataFrame:
+    """Current customers per propensity band of ten, with emailable and day-10-eligible counts."""
     band = (F.floor(F.col("seed") / F.lit(10)) * F.lit(10)).cast("bigint")
     has_email = F.coalesce(F.length(strip_outer_space(F.col("customer_email"))) > 0, F.lit(False))
     return current.groupBy(band.alias("seed_band")).agg(
@@ -84,6 +89,7 @@ def customers_without_orders(shoppers: DataFrame, landing: DataFrame) -> DataFra
 
 
 def orphan_order_lines(current: DataFrame, shoppers: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Current lines whose customer or product is unknown, flagged which."""
     known_customers = shoppers.select("customer_id").distinct().withColumn("_c", F.lit(True))
     known_products = catalog.select("product_id").withColumn("_p", F.lit(True))
     flagged = current.join(known_customers, "customer_id", "left").join(known_products, "product_id", "left")

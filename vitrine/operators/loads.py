@@ -21,6 +21,7 @@ class LoadRejected(ValueError):
 
 
 def run_date(run_ts: str) -> str:
+    """The run date: the first ten characters of the run timestamp."""
     return run_ts[:10]
 
 
@@ -36,6 +37,7 @@ def null_columns(columns: list[str]) -> Column:
 
 
 def any_null(columns: list[str]) -> Column:
+    """True when any of ``columns`` is null."""
     cond = F.lit(False)
     for c in columns:
         cond = cond | F.col(c).isNull()

@@ -59,14 +59,17 @@ def current_order_lines(landing: DataFrame) -> DataFrame:
 
 
 def with_order_day(lines: DataFrame) -> DataFrame:
+    """Add order_day, the UTC date of order_date as yyyy-MM-dd text."""
     return lines.withColumn("order_day", utc_day_text(F.col("order_date")))
 
 
 def line_revenue() -> Column:
+    """A line's revenue: unit price times quantity."""
     return F.col("product_price") * F.col("order_quantity")
 
 
 def daily_revenue(current: DataFrame) -> DataFrame:
+    """Per (order_day, product_id): distinct orders, units and revenue."""
     return with_order_day(current).groupBy("order_day", "product_id").agg(
         F.count_distinct("order_id").cast("bigint").alias("n_orders"),
         F.sum("order_quantity").cast("bigint").alias("units"),
@@ -77,6 +80,7 @@ def daily_revenue(current: DataFrame) -> DataFrame:
 def customer_order_summary(current: DataFrame) -> DataFrame:
     # The distinct count is planned in two phases keyed first by
     # (customer_id, order_id), so a heavy customer is spread over tasks.
+    """Per customer: distinct orders, lines, units, revenue, first and last order time."""
     return current.groupBy("customer_id").agg(
         F.count_distinct("order_id").cast("bigint").alias("n_orders"),
         F.count(F.lit(1)).cast("bigint").alias("n_lines"),
@@ -103,6 +107,7 @@ def top_customers_by_revenue(current: DataFrame, top_n: int = 100) -> DataFrame:
 
 
 def top_products_per_day(current: DataFrame, top_n: int = 3) -> DataFrame:
+    """The ``top_n`` products by units on each order day; ties by product_id ascending."""
     units = with_order_day(current).groupBy("order_day", "product_id").agg(
         F.sum("order_quantity").cast("bigint").alias("units")
     )
@@ -112,6 +117,7 @@ def top_products_per_day(current: DataFrame, top_n: int = 3) -> DataFrame:
 
 
 def basket_size_distribution(current: DataFrame) -> DataFrame:
+    """Orders per basket size (distinct products in the order), with their share of all orders."""
     sizes = current.groupBy("order_id").agg(F.count(F.lit(1)).alias("basket_size"))
     counts = sizes.groupBy("basket_size").agg(F.count(F.lit(1)).alias("n_orders"))
     total = F.sum("n_orders").over(Window.partitionBy(F.lit(1)))
@@ -164,6 +170,7 @@ def product_pair_affinity(current: DataFrame) -> DataFrame:
 
 
 def price_mismatch_lines(current: DataFrame, catalog: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Lines of catalog products paid more than ``tolerance`` away from the catalog price."""
     prices = catalog.select("product_id", F.col("product_price").alias("catalog_price"))
     joined = current.join(prices, "product_id")
     off = joined.filter(F.abs(F.col("product_price") - F.col("catalog_price")) > F.lit(tolerance))
@@ -213,6 +220,7 @@ def order_price_asof_feed(current: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def cohort_retention(current: DataFrame) -> DataFrame:
+    """Customers of each first-order-day cohort active on each later day."""
     active = current.select("customer_id", utc_day(F.col("order_date")).alias("day")).distinct()
     first = active.groupBy("customer_id").agg(F.min("day").alias("cohort"))
     sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -267,10 +275,12 @@ def order_values(current: DataFrame) -> DataFrame:
 
 
 def order_line_dedup(landing: DataFrame) -> DataFrame:
+    """One copy of each distinct landing line (nulls equal, text exact)."""
     return landing.select(*LANDING_COLUMNS).distinct()
 
 
 def late_order_arrivals(landing: DataFrame) -> DataFrame:
+    """Distinct lines loaded after their UTC order day, with the delay in whole days."""
     lines = landing.select(*LANDING_COLUMNS).distinct()
     day = utc_day_text(F.col("order_date"))
     late = lines.filter((F.col("dt_refe_crga") != F.lit("")) & (F.col("dt_refe_crga") > day))
@@ -318,6 +328,9 @@ def landing_quality_report(landing: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def reprice_landing_lines(landing: DataFrame, catalog: DataFrame, strict: bool = False) -> DataFrame:
+    """Each landing line with a product id, with its catalog price (null when unknown).
+
+    With ``strict`` the job fails instead when a product id is not in the catalog."""
     lines = landing.filter(F.col("product_id").isNotNull())
     prices = catalog.select("product_id", F.col("product_price").alias("catalog_price"))
     joined = lines.join(prices, "product_id", "left")

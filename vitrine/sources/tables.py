@@ -28,10 +28,12 @@ RETAIL_TABLES = (
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` lives under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A lazy scan of one table."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

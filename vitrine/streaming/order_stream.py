@@ -31,6 +31,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def start_dedup_stream(lines: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
+    """Start the landing de-duplication stream into a parquet sink (exactly once)."""
     writer = (
         distinct_lines(lines)
         .writeStream.format("parquet")
