@@ -66,3 +66,24 @@ def test_sale_quantities_are_uniform_and_stable(spark):
     total = sum(counts.values())
     assert set(counts) == {1, 2, 3}
     assert all(abs(n / total - 1 / 3) < 0.01 for n in counts.values())
+
+
+def test_ticks_are_the_broadcast_side_of_the_fan_out(spark):
+    lines = _plan(campaign_jobs.eligible_customers(spark, scale_dir("sf0.001"))).split("\n")
+    at = next(i for i, line in enumerate(lines) if "BroadcastHashJoin" in line and "day_value" in line)
+    assert "BuildRight" in lines[at]
+    exchange = next(i for i in range(at + 1, len(lines)) if "BroadcastExchange" in lines[i])
+    first_scan = next(line for line in lines[exchange:] if "FileScan" in line)
+    assert "demand_ticks" in first_scan
+
+
+def test_newest_minute_filter_reaches_the_message_scan(spark):
+    from pyspark.sql import functions as F
+
+    from vitrine.operators import model as M
+    from vitrine.sources import tables
+
+    messages = tables.model_messages(spark, scale_dir("sf0.001"))
+    newest = messages.agg(F.max("publish_ts")).first()[0]
+    recent = M.accepted_messages(messages.filter(F.col("publish_ts") >= F.lit(newest)))
+    assert "GreaterThanOrEqual(publish_ts" in _plan(recent)
