@@ -66,6 +66,8 @@ ODD = [
     (customer_jobs, "latest_shopper_record"), (customer_jobs, "contactable_customers"),
     (customer_jobs, "duplicate_customer_report"), (load_jobs, "order_upsert"),
     (load_jobs, "order_load_quarantine"), (file_jobs, "csv_roundtrip_shoppers"),
+    (campaign_jobs, "model_staleness_report"), (campaign_jobs, "campaign_margin_by_segment"),
+    (customer_jobs, "feed_price_change_impact"),
 ]
 
 
