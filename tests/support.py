@@ -98,7 +98,13 @@ def assert_same_rows(spark_df, data_dir: str, sql: str) -> None:
         f.name for f in spark_df.schema.fields
         if f.dataType.typeName() in ("long", "integer", "short", "byte")
     }
-    got = _split(normalized(spark_df.toPandas(), columns, integral))
+    frame = spark_df.toPandas()
+    # toPandas gives naive timestamps in the session time zone; make them instants.
+    zone = spark_df.sparkSession.conf.get("spark.sql.session.timeZone")
+    for col in columns:
+        if pd.api.types.is_datetime64_any_dtype(frame[col]) and frame[col].dt.tz is None:
+            frame[col] = frame[col].dt.tz_localize(zone, ambiguous="NaT", nonexistent="NaT")
+    got = _split(normalized(frame, columns, integral))
     want_frame = duck_rows(data_dir, sql)
     assert list(want_frame.columns) == columns, (list(want_frame.columns), columns)
     want = _split(normalized(want_frame, columns, integral))
