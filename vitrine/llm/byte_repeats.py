@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitrine.llm.hashing import BYTE_VALUES, GRAM, U64, PrefixHash, flat_bytes, gram_hashes, sliding_min
 from vitrine.llm.texts import pieces, stored
@@ -230,17 +231,12 @@ def keep_bytes(least: int) -> Callable[[BATCHES], BATCHES]:
     return keep
 
 
-def without_repeats(docs: DataFrame, least: int = LEAST, group_rows: int = GROUP_ROWS) -> DataFrame:
-    """Documents without the bytes of any string of ``least`` bytes that also starts elsewhere.
-
-    docs: doc_id and text; other columns are ignored.  A null text is empty.
-    Strings are judged on the given texts, never cross documents, and may
-    repeat within one.  Returns doc_id, n_bytes, n_removed, n_spans (maximal
-    removed runs) and kept, the other bytes.
-    """
+def _judged(docs: DataFrame, least: int, group_rows: int) -> DataFrame:
+    """n_bytes, n_removed, n_spans and kept of every text, with the other columns of ``docs`` in the struct ``row``."""
     if least < 4 * EDGE:
         raise ValueError(f"repeats need at least {4 * EDGE} bytes")
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    docs = docs.select(others.alias("row"), "doc_id", "text", F.xxhash64("text").alias("text_id"))
     heads = docs.groupBy("text_id").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
     found = stored(docs.select("text_id", "text").mapInArrow(emit_contexts(least), "key long, text_id long, places int"))
     counts = found.groupBy("key").agg(F.min("text_id").alias("a"), F.max("text_id").alias("b"), F.max("places").alias("most"), F.sum("places").alias("n"))
@@ -255,9 +251,34 @@ def without_repeats(docs: DataFrame, least: int = LEAST, group_rows: int = GROUP
         again = windows.groupBy("hash").count().filter("count > 1")
         ranges = ranges.unionAll(windows.join(again, "hash").select("text_id", "first", F.lit(least).alias("size")))
     spans = ranges.groupBy("text_id").agg(F.collect_list(F.struct("first", "size")).alias("ranges"))
-    judged = docs.join(heads.join(spans, "text_id", "left"), "text_id")
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return judged.select("doc_id", "text", "ranges", "copies").mapInArrow(keep_bytes(least), f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
+    judged = docs.join(heads.join(spans, "text_id", "left"), "text_id").select("row", "text", "ranges", "copies")
+    schema = T.StructType([judged.schema["row"], *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")), T.StructField("kept", T.BinaryType())])
+    return judged.mapInArrow(keep_bytes(least), schema)
+
+
+def without_repeats(docs: DataFrame, least: int = LEAST, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """Documents without the bytes of any string of ``least`` bytes that also starts elsewhere.
+
+    docs: doc_id and text; other columns are ignored.  A null text is empty.
+    Strings are judged on the given texts, never cross documents, and may
+    repeat within one.  Returns doc_id, n_bytes, n_removed, n_spans (maximal
+    removed runs) and kept, the other bytes.
+    """
+    judged = _judged(docs.select("doc_id", "text"), least, group_rows)
+    return judged.select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept")
+
+
+def cut_repeats(docs: DataFrame, least: int = LEAST, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """``docs``, all columns kept, with those bytes cut out of ``text``.
+
+    A document of which nothing but white space is left goes; one that lost
+    nothing stays as it was, but a null text becomes empty.  Where a cut falls inside a
+    letter, a replacement character stands for its rest.
+    """
+    judged = _judged(docs, least, group_rows)
+    left = F.make_valid_utf8(F.col("kept").cast("string"))
+    judged = judged.withColumn("left", left).filter((F.col("n_removed") == 0) | (F.trim("left") != ""))
+    return judged.select(*[F.col("left").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def documents_without_byte_repeats(spark, data_dir: str) -> DataFrame:
