@@ -226,7 +226,7 @@ def keep_bytes(least: int) -> Callable[[BATCHES], BATCHES]:
                     out.append((len(data), 0, 0, data))
             columns = [*zip(*out, strict=True)] if out else [()] * 4
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[: batch.num_columns - 3], *map(pa.array, columns, kinds)], [*batch.schema.names[: batch.num_columns - 3], "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch["row"], *map(pa.array, columns, kinds)], ["row", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return keep
 
@@ -243,15 +243,18 @@ def _judged(docs: DataFrame, least: int, group_rows: int) -> DataFrame:
     shared = counts.filter("a <> b or most > 1").select("key", (F.col("n") > group_rows).alias("common"))
     keys = F.collect_set(F.when(~F.col("common"), F.col("key"))).alias("keys"), F.collect_set(F.when(F.col("common"), F.col("key"))).alias("common")
     wanted = found.join(shared, "key").groupBy("text_id").agg(*keys).join(heads.select("text_id", "first_id"), "text_id")
-    one_each = docs.join(wanted, "text_id").filter(F.col("doc_id").eqNullSafe(F.col("first_id")))
-    places = one_each.select("text_id", "keys", "text").mapInArrow(emit_places(least), "key long, text_id long, place int, around binary")
+    # No id is below the least, so this keeps one copy; an equality would make the join shuffle texts by id as well.
+    one_each = docs.join(wanted, "text_id").filter(F.coalesce(F.col("doc_id") <= F.col("first_id"), F.lit(True)))
+    # Tasks get the same document columns wherever texts are joined, so that Spark shuffles the texts once.
+    texts = one_each.select("row", "doc_id", "text", "text_id", "keys", "common")
+    places = texts.mapInArrow(emit_places(least), "key long, text_id long, place int, around binary")
     ranges = places.repartition("key").sortWithinPartitions("key").mapInArrow(find_repeats(least), "text_id long, first int, size int")
     if not shared.filter("common").isEmpty():
-        windows = one_each.filter(F.size("common") > 0).select("text_id", "common", "text").mapInArrow(emit_windows(least), "hash long, text_id long, first int")
+        windows = texts.filter(F.size("common") > 0).mapInArrow(emit_windows(least), "hash long, text_id long, first int")
         again = windows.groupBy("hash").count().filter("count > 1")
         ranges = ranges.unionAll(windows.join(again, "hash").select("text_id", "first", F.lit(least).alias("size")))
     spans = ranges.groupBy("text_id").agg(F.collect_list(F.struct("first", "size")).alias("ranges"))
-    judged = docs.join(heads.join(spans, "text_id", "left"), "text_id").select("row", "text", "ranges", "copies")
+    judged = docs.join(heads.join(spans, "text_id", "left"), "text_id").select("row", "doc_id", "text", "text_id", "ranges", "copies")
     schema = T.StructType([judged.schema["row"], *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")), T.StructField("kept", T.BinaryType())])
     return judged.mapInArrow(keep_bytes(least), schema)
 

@@ -161,7 +161,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     found = stored(docs.select("text_id", "text").mapInArrow(emit_picks(window), "key long, text_id long"))
     shared = found.groupBy("key").agg(F.min("text_id").alias("a"), F.max("text_id").alias("b")).filter("a <> b").select("key")
     wanted = found.join(shared, "key").groupBy("text_id").agg(F.collect_set("key").alias("keys")).join(heads, "text_id")
-    one_each = docs.join(wanted, "text_id").filter(F.coalesce("doc_id", F.lit(LAST)) == F.col("first_id"))
+    # No id is below the least, so this keeps one copy; an equality would make the join shuffle texts by id as well.
+    one_each = docs.join(wanted, "text_id").filter(F.coalesce("doc_id", F.lit(LAST)) <= F.col("first_id"))
     windows = one_each.select("text_id", "first_id", "keys", "text").mapInArrow(emit_windows(window), "hash long, first_id long, text_id long, word int")
     earliest = windows.groupBy("hash").agg(F.min("first_id").alias("earliest_id"))
     repeated = windows.join(earliest, "hash").filter("earliest_id < first_id").groupBy("text_id").agg(F.collect_list("word").alias("starts"))
