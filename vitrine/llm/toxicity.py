@@ -159,10 +159,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     sample = labelled_sample(docs, labels, "toxic", sample_rows)
     calibrating = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     counts = sample.filter(~calibrating).select("text", "label").mapInArrow(count_words, "slot long, stem long, clean long, toxic long")
-    model = score_table(counts.groupBy("slot", "stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas())
+    totals = counts.groupBy("slot", "stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    model = score_table(totals.select(*[F.col(c).cast("int") for c in totals.columns]).toArrow().to_pandas())
     found = sample.filter(calibrating).select("label", toxic_passages(F.col("text"), model).alias("found"))
     best = F.coalesce(F.array_max(F.transform("found.passages", lambda p: p["total"])), F.lit(0.0))
-    rows = found.select("label", F.col("found.n_words").alias("n"), best.alias("best")).filter("n > 0").toPandas()
+    rows = found.select("label", F.col("found.n_words").alias("n"), best.alias("best")).filter("n > 0").toArrow().to_pandas()
     clean = rows[rows["label"] == 0]
     if len(clean) < 2 or len(clean) == len(rows):
         return model
