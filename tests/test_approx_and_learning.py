@@ -1,5 +1,8 @@
 """Approximate queries against exact answers; the learned model by round trip and hold-out."""
 
+from datetime import datetime, timedelta
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import scale_dir
@@ -45,13 +48,38 @@ def test_heavy_hitters_listed_with_accurate_share(spark):
     assert all(c in got for c, s in exact.items() if s >= 0.01)
 
 
-def test_learned_model_round_trips_through_messages(spark):
+LINE = "order_id string, customer_id string, product_id string, product_price double, order_quantity bigint, order_date timestamp"
+
+
+def _loyal_orders(spark, first_day):
+    """Orders made up for the test: each customer always buys one product of their own."""
+    rows = [
+        (f"{c:03d}{day:02d}", f"{c:06d}", f"{c % 10:02d}", 10.0, 2, first_day + timedelta(days=day, hours=1))
+        for c in range(40) for day in range(10)
+    ]
+    return spark.createDataFrame(rows, LINE)
+
+
+def test_learned_model_finds_planted_tastes_whatever_the_period(spark):
+    shoppers = spark.createDataFrame([(f"{c:06d}",) for c in range(45)], "customer_id string")
+    catalog = spark.createDataFrame([(f"{j:02d}",) for j in range(30)], "product_id string")
+    models = []
+    for first_day in (datetime(2025, 5, 1), datetime(2025, 6, 30)):
+        learned = learning_jobs.learned_impacts(_loyal_orders(spark, first_day), shoppers, catalog).collect()
+        models.append({(r.customer_id, r.product_id): r.impact for r in learned})
+    assert models[0] == models[1] and len(models[0]) == 450
+    for c in range(40):
+        assert models[0][f"{c:06d}", f"{c % 10:02d}"] > 0.5 > 0.1 > models[0][f"{c:06d}", f"{(c + 1) % 10:02d}"]
+    assert models[0]["000044", "03"] == pytest.approx(0.1)  # no orders: the population share
+
+
+def test_every_learned_customer_is_scored_with_the_learned_impact(spark):
     d = scale_dir("sf0.001")
-    published = learning_jobs.learned_impact_model(spark, d).select("customer_id", "product_id", "impact")
-    learned = learning_jobs.learned_impacts(spark, d)
-    assert published.count() == learned.count() > 0
-    assert published.exceptAll(learned).count() == 0 and learned.exceptAll(published).count() == 0
-    assert published.filter((F.col("impact") < 0) | (F.col("impact") > 1)).count() == 0
+    model = learning_jobs.learned_impact_model(spark, d)
+    shoppers = tables.shoppers(spark, d).select("customer_id").filter("customer_id is not null").distinct()
+    assert shoppers.join(model, "customer_id", "left_anti").count() == 0
+    assert model.groupBy("customer_id", "product_id").count().filter("count > 1").count() == 0
+    assert model.filter((F.col("impact") < 0) | (F.col("impact") > 1)).count() == 0
 
 
 def test_learned_model_is_no_worse_than_the_prior_on_held_out_days(spark):

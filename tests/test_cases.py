@@ -1,5 +1,6 @@
 """Hand-derived cases for scoring, decoding, windows, loads and CSV."""
 
+import time
 from datetime import datetime
 
 import pytest
@@ -9,6 +10,7 @@ from vitrine.operators import campaign as C
 from vitrine.operators import loads as L
 from vitrine.operators import model as M
 from vitrine.operators import orders as O
+from vitrine.plans.load_jobs import reload_order_dates
 from vitrine.plans.model_jobs import late_messages
 from vitrine.session import run_path
 from vitrine.sources import catalog as CAT
@@ -241,3 +243,53 @@ def test_latest_model_skips_a_newest_minute_without_decodable_messages(spark):
     assert {r.customer_id for r in M.latest_snapshot_impacts(msgs).collect()} == {"b"}
     newest_ok = msgs.union(spark.createDataFrame([(datetime(2025, 5, 1, 9, 5, 40), 5, b"[]")], MSG))
     assert [(r.window_start, r.seq) for r in M.latest_snapshot(newest_ok).collect()] == [(datetime(2025, 5, 1, 9, 5), 5)]
+
+
+@pytest.mark.parametrize(
+    "body,status,reason",
+    [
+        ("[] x", "rejected", "bad_json"),
+        ("[][1]", "rejected", "bad_json"),
+        ("1,2", "rejected", "bad_json"),
+        ('{"a":1,"a":2}', "not_array", None),
+        (" [] ", "array", None),
+        ("null", "not_array", None),
+    ],
+)
+def test_a_message_is_exactly_one_json_value(spark, body, status, reason):
+    rows = spark.createDataFrame([(datetime(2025, 5, 1), 1, bytearray(body.encode()))], "publish_ts timestamp, seq bigint, payload binary")
+    row = M.classify_messages(rows).select("reason", F.col("elements").isNotNull().alias("array")).first()
+    assert row.reason == reason
+    assert row.array == (status == "array")
+
+
+def test_strict_repricing_fails_when_only_counted(spark):
+    lines = spark.createDataFrame([("1", "97", 5.0)], "order_id string, product_id string, product_price double")
+    catalog = spark.createDataFrame([("00", "p", 100.0)], CATALOG)
+    assert O.reprice_landing_lines(lines, catalog).count() == 1
+    with pytest.raises(Exception, match="unknown product id: 97"):
+        O.reprice_landing_lines(lines, catalog, strict=True).count()
+
+
+def test_reloading_a_date_without_valid_lines_empties_that_date_only(spark):
+    columns = ", ".join(["order_id string", "customer_id string", "product_id string", "product_price double", "order_quantity bigint", "order_date timestamp", "dt_refe_crga string"])
+    day = datetime(2025, 5, 1)
+    good = [("1", "1", "00", 5.0, 1, day, "2025-05-01"), ("2", "1", "00", 5.0, 1, day, "2025-05-02")]
+    bad = [("1", None, "00", 5.0, 1, day, "2025-05-01")]
+    spark.sql("CREATE DATABASE IF NOT EXISTS reload_case")
+    dates = ["2025-05-01", "2025-05-02"]
+    reload_order_dates(spark, spark.createDataFrame(good, columns), "reload_case", "orders", dates)
+    reload_order_dates(spark, spark.createDataFrame(bad, columns), "reload_case", "orders", dates[:1])
+    assert [r.order_id for r in spark.table("reload_case.orders").collect()] == ["2"]
+
+
+def test_latest_snapshot_in_the_hour_that_a_clock_change_repeats(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        newest = "timestamp_micros(1762065000000000)"  # 06:30 UTC, the second 01:30 in New York
+        rows = spark.sql(f"SELECT {newest} AS publish_ts, 7L AS seq, encode('[]', 'UTF-8') AS payload")
+        assert [r.seq for r in M.latest_snapshot(rows).select("seq").collect()] == [7]
+    finally:
+        monkeypatch.undo()
+        time.tzset()

@@ -16,7 +16,7 @@ whole-stage code generation; no Python runs per message.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Slots per model row, and hence items per full row after the customer id.
@@ -42,8 +42,22 @@ def body_text(body: Column) -> Column:
 
 
 def parse_body(body: Column) -> Column:
-    """The body as a VARIANT; null when it is not one complete JSON value."""
-    return F.try_parse_json(body_text(body))
+    """The body as a VARIANT; null when it is not one complete JSON value.
+
+    The parser stops behind the first value.  The text is therefore parsed as
+    the first of two array items, the second being a mark that the text cannot
+    contain, its own hash: only one complete value leaves exactly these two.
+    """
+    text = body_text(body)
+    mark = F.md5(body)
+    items = as_array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))))
+    whole = (F.size(items) == 2) & (F.try_variant_get(F.get(items, 1), "$", "string") == mark)
+    return F.when(whole, F.get(items, 0))
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key, as the format does; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def reject_reason(body: Column, parsed: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Learning campaign impacts from order history and publishing them as model messages.
+"""Learning campaign impacts from order history.
 
 The impact of product p for customer c is the customer's smoothed share of
 units on p:
@@ -10,9 +10,10 @@ with little history stays near the population share; a loyal buyer of p
 moves towards 1.  Values lie in [0, 1], the model's usual range.  Only
 products in the model's slots (``00``..``09``) are scored.
 
-Publishing writes the model the way the campaign topic carries it: JSON
-arrays of rows ``[customer_id, i0, ..., i9]``, at most ``rows_per_message``
-rows per message, so decoding the messages gives back the learned table.
+Scoring takes the learned table as it is.  The topic's message format holds a
+whole model in one message and a newer message replaces it, so a model of
+any size is handed on as a table, not cut into messages of which only the last
+would count.
 """
 
 from __future__ import annotations
@@ -21,10 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.messages import MODEL_WIDTH
-from vitrine.operators.sequencing import global_rank
 
 DEFAULT_PSEUDO_COUNT = 5.0
-ROWS_PER_MESSAGE = 1_500
 
 
 def slot_products() -> Column:
@@ -48,10 +47,18 @@ def _slot_shares(units: DataFrame) -> DataFrame:
     return shares.filter(F.col("product_id").isin(*SLOT_IDS)).select("product_id", "share")
 
 
-def learn_impacts(lines: DataFrame, pseudo_count: float | Column = DEFAULT_PSEUDO_COUNT) -> DataFrame:
-    """customer_id, product_id, impact for every customer with units and every slot product."""
+def learn_impacts(
+    lines: DataFrame, pseudo_count: float | Column = DEFAULT_PSEUDO_COUNT, customers: DataFrame | None = None
+) -> DataFrame:
+    """customer_id, product_id, impact for every customer with units and every slot product.
+
+    ``customers`` (customer_id) adds customers without orders, who get the population share.
+    """
     units = _units(lines)
     totals = units.groupBy("customer_id").agg(F.sum("u").alias("total"))
+    if customers is not None:
+        known = customers.filter(F.col("customer_id").isNotNull()).select("customer_id", F.lit(0).cast("bigint").alias("total"))
+        totals = totals.unionByName(known).groupBy("customer_id").agg(F.max("total").alias("total"))
     grid = totals.select("customer_id", "total", F.explode(slot_products()).alias("product_id"))
     scored = grid.join(units, ["customer_id", "product_id"], "left").join(
         F.broadcast(_slot_shares(units)), "product_id", "left"
@@ -88,34 +95,3 @@ def choose_pseudo_count(train: DataFrame, test: DataFrame, grid=PSEUDO_COUNT_GRI
         F.sum(F.col("h") * F.log((F.col("u") + F.col("k") * F.col("share")) / (F.col("total") + F.col("k")))).alias("ll")
     )
     return fit.select(F.max_by("k", "ll")).scalar()
-
-
-def impact_rows(impacts: DataFrame) -> DataFrame:
-    """One model row per customer: the JSON text ``[id, i0, ..., i9]``."""
-    per_customer = impacts.groupBy("customer_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("product_id", "impact"))).alias("m")
-    )
-    head = F.to_json(F.array(F.col("customer_id")))  # ["<id>"]
-    scores = F.to_json(F.transform(slot_products(), lambda p: F.try_element_at(F.col("m"), p)))  # [i0,...]
-    # ["<id>"] without its closing bracket, a comma, then [i0,...] without its opening one.
-    row = F.concat(head.substr(F.lit(1), F.length(head) - 1), F.lit(","), scores.substr(F.lit(2), F.length(scores)))
-    return per_customer.select("customer_id", row.alias("row"))
-
-
-def publish_messages(rows: DataFrame, publish_ts: Column, rows_per_message: int = ROWS_PER_MESSAGE) -> DataFrame:
-    """Pack model rows into messages of at most ``rows_per_message`` rows.
-
-    Rows are numbered in customer_id order with a distributed rank; a
-    message is one block of consecutive numbers, so every group holds at
-    most ``rows_per_message`` rows.
-    """
-    ranked = global_rank(rows, [F.col("customer_id").asc()], "n")
-    blocks = ranked.withColumn("seq", F.floor((F.col("n") - 1) / rows_per_message).cast("bigint"))
-    messages = blocks.groupBy("seq").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("n", "row"))), lambda x: x["row"]), ",").alias("body")
-    )
-    return messages.select(
-        publish_ts.alias("publish_ts"),
-        "seq",
-        F.encode(F.concat(F.lit("["), F.col("body"), F.lit("]")), "UTF-8").alias("payload"),
-    )

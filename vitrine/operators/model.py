@@ -41,6 +41,7 @@ def classify_messages(messages: DataFrame, scan: DataFrame | None = None) -> Dat
     exactly once.  ``scan`` is the table scan behind ``messages`` when that
     is not itself a scan; its split count decides whether to spread.
     """
+    M.allow_repeated_keys(messages.sparkSession)
     # Parsing is the costly step: messages are spread by seq first so it
     # runs on every core even when the input arrives in a few large splits,
     # and later groupings by (seq, ...) reuse this partitioning.
@@ -209,7 +210,10 @@ def _newest_accepted(messages: DataFrame):
     best = accepted.agg(
         F.max(F.struct(F.window("publish_ts", WINDOW).start.alias("start"), "publish_ts", "seq")).alias("b")
     )
-    return best.first().b  # one row: the winner's keys, not its body
+    # One row: the winner's keys, not its body.  Times pass through the driver
+    # as microseconds, which no local clock change makes ambiguous.
+    row = best.select(F.unix_micros("b.start").alias("start"), F.unix_micros("b.publish_ts").alias("publish_ts"), "b.seq").first()
+    return row if row.seq is not None else None
 
 
 def latest_snapshot(messages: DataFrame) -> DataFrame:
@@ -221,21 +225,21 @@ def latest_snapshot(messages: DataFrame) -> DataFrame:
     then fetched by seq (also pushed to the scan); only its keys pass
     through the driver.
     """
-    newest = messages.agg(F.max("publish_ts")).first()[0]  # one scalar
+    newest = messages.agg(F.unix_micros(F.max("publish_ts"))).first()[0]  # one scalar
     if newest is None:
         return messages.sparkSession.createDataFrame(
             [], "window_start timestamp, window_end timestamp, seq bigint, payload binary"
         )
-    minute = floor_to(F.lit(newest).cast("timestamp"), 60 * MICROS_PER_SECOND)
+    minute = floor_to(F.timestamp_micros(F.lit(newest)), 60 * MICROS_PER_SECOND)
     winner = _newest_accepted(messages.filter(F.col("publish_ts") >= minute)) or _newest_accepted(messages)
     if winner is None:
         return messages.sparkSession.createDataFrame(
             [], "window_start timestamp, window_end timestamp, seq bigint, payload binary"
         )
     chosen = messages.filter(
-        (F.col("seq") == F.lit(winner.seq)) & (F.col("publish_ts") == F.lit(winner.publish_ts))
+        (F.col("seq") == F.lit(winner.seq)) & (F.col("publish_ts") == F.timestamp_micros(F.lit(winner.publish_ts)))
     ).dropDuplicates(["seq"])
-    start = F.lit(winner.start).cast("timestamp")
+    start = F.timestamp_micros(F.lit(winner.start))
     return chosen.select(
         start.alias("window_start"),
         (start + F.expr("INTERVAL 60 SECONDS")).alias("window_end"),

@@ -334,12 +334,8 @@ def reprice_landing_lines(landing: DataFrame, catalog: DataFrame, strict: bool =
     lines = landing.filter(F.col("product_id").isNotNull())
     prices = catalog.select("product_id", F.col("product_price").alias("catalog_price"))
     joined = lines.join(prices, "product_id", "left")
-    catalog_price = F.col("catalog_price")
     if strict:
-        catalog_price = F.when(
-            catalog_price.isNull(),
-            F.raise_error(F.concat(F.lit("unknown product id: "), F.col("product_id"))),
-        ).otherwise(catalog_price)
-    return joined.select(
-        "order_id", "product_id", F.col("product_price").alias("paid_price"), catalog_price.alias("catalog_price")
-    )
+        # A filter, since Spark drops checks inside columns that nobody reads.
+        unknown = F.raise_error(F.concat(F.lit("unknown product id: "), F.col("product_id")))
+        joined = joined.filter(F.when(F.col("catalog_price").isNull(), unknown.cast("boolean")).otherwise(True))
+    return joined.select("order_id", "product_id", F.col("product_price").alias("paid_price"), "catalog_price")

@@ -115,11 +115,10 @@ def price_order_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
         .alias("product_price"),
     )
     joined = lines.join(checked, "product_id", "left")
-    price = F.when(
-        F.col("product_price").isNull(),
-        F.raise_error(F.concat(F.lit("product missing from products: "), F.col("product_id"))),
-    ).otherwise(F.col("product_price"))
-    return joined.select("order_id", "product_id", price.alias("product_price"), *[c for c in lines.columns if c not in ("order_id", "product_id")])
+    # A filter, since Spark drops checks inside columns that nobody reads.
+    missing = F.raise_error(F.concat(F.lit("product missing from products: "), F.col("product_id")))
+    joined = joined.filter(F.when(F.col("product_price").isNull(), missing.cast("boolean")).otherwise(True))
+    return joined.select("order_id", "product_id", "product_price", *[c for c in lines.columns if c not in ("order_id", "product_id")])
 
 
 def generate_orders(

@@ -50,9 +50,9 @@ def fixed_model_sales(spark: SparkSession, data_dir: str, rules: C.CampaignRules
     return C.fixed_model_sales(ticks, shoppers, catalog, _latest_impacts(messages), rules)
 
 
-def campaign_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_sales(spark: SparkSession, data_dir: str, rules: C.CampaignRules = DEFAULT_RULES) -> DataFrame:
     """Score every tick, shopper and product against the latest snapshot."""
-    return fixed_model_sales(spark, data_dir).select(*C.SALE_COLUMNS)
+    return fixed_model_sales(spark, data_dir, rules).select(*C.SALE_COLUMNS)
 
 
 def as_of_sales(spark: SparkSession, data_dir: str, rules: C.CampaignRules = DEFAULT_RULES) -> DataFrame:
@@ -71,7 +71,7 @@ def _score_as_of(ticks, snaps, shoppers, catalog, rules):
     return C.as_of_sales(in_force, shoppers, catalog, model_ops.snapshot_impacts(used, scan=snaps), rules)
 
 
-def campaign_sales_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_sales_asof(spark: SparkSession, data_dir: str, rules: C.CampaignRules = DEFAULT_RULES) -> DataFrame:
     """Build snapshots, score every tick as of its snapshot, write the sales table
     and publish each sale as a JSON message; return the sales table."""
     ticks, shoppers, catalog, messages = _inputs(spark, data_dir)
@@ -79,7 +79,7 @@ def campaign_sales_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     snaps = model_ops.snapshots(messages, with_payload=True)
     snaps.write.parquet(f"{base}/snapshots")
     snaps = spark.read.parquet(f"{base}/snapshots")
-    sales = _score_as_of(ticks, snaps, shoppers, catalog, DEFAULT_RULES)
+    sales = _score_as_of(ticks, snaps, shoppers, catalog, rules)
     sales.select(*C.SALE_COLUMNS).write.parquet(f"{base}/sales")
     written = spark.read.parquet(f"{base}/sales")
     C.encode_sale_messages(written).write.parquet(f"{base}/messages")

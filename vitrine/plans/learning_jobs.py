@@ -2,65 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.dates import utc_timestamp
+from vitrine.functions.dates import MICROS_PER_DAY
 from vitrine.operators import learning as LEARN
-from vitrine.operators import model as model_ops
 from vitrine.operators.orders import current_order_lines
 from vitrine.session import run_path
 from vitrine.sources import tables
 
-PUBLISH_AT = "2025-05-15T00:00:00Z"
+TRAINING_SHARE = 0.65  # of the days that the orders span
 
 
-def learned_impact_model(spark: SparkSession, data_dir: str, publish_at: str = PUBLISH_AT) -> DataFrame:
-    """Learn impacts from current order lines, publish them as model messages
-    in a fresh folder, and return the learned table with each row's message
-    seq: customer_id, product_id, impact, seq."""
-    # The current lines feed the fit, the hold-out split and the model.  They
-    # are kept in memory only while the messages are written; the result is
-    # read back from the written messages, so nothing returned depends on them.
+def split_time(lines: DataFrame, share: float = TRAINING_SHARE) -> Column:
+    """The start of the day behind the first ``share`` of the days that the orders span."""
+    first, last = lines.agg(F.unix_micros(F.min("order_date")), F.unix_micros(F.max("order_date"))).first()
+    if first is None:
+        return F.lit(None).cast("timestamp")
+    first_day, last_day = first // MICROS_PER_DAY, last // MICROS_PER_DAY
+    return F.timestamp_micros(F.lit((first_day + round((last_day - first_day + 1) * share)) * MICROS_PER_DAY))
+
+
+def learned_impacts(lines: DataFrame, shoppers: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Impacts of every shopper and buyer on every catalog product that the model has a slot for."""
+    learned = LEARN.learn_impacts(lines, fitted_pseudo_count(lines), shoppers.select("customer_id"))
+    return learned.join(catalog.select("product_id").distinct(), "product_id", "left_semi").select("customer_id", "product_id", "impact")
+
+
+def learned_impact_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn impacts from current order lines and write them as one table, ready for scoring.
+
+    Columns: customer_id, product_id, impact.
+    """
     lines = current_order_lines(tables.order_landing(spark, data_dir)).persist()
     path = run_path(spark, "learned_model")
     try:
-        impacts = LEARN.learn_impacts(lines, fitted_pseudo_count(lines))
-        messages = LEARN.publish_messages(LEARN.impact_rows(impacts), utc_timestamp(publish_at))
-        messages.write.parquet(f"{path}/messages")
+        impacts = learned_impacts(lines, tables.shoppers(spark, data_dir), tables.product_catalog(spark, data_dir))
+        impacts.write.parquet(path)
     finally:
         lines.unpersist()
-    published = spark.read.parquet(f"{path}/messages")
-    decoded = model_ops.model_impacts(published)
-    return decoded.select("customer_id", "product_id", "impact", "seq")
+    return spark.read.parquet(path)
 
 
-def fitted_pseudo_count(lines: DataFrame, split_day: str = "2025-05-10"):
-    """The smoothing strength that best predicts orders from ``split_day`` on."""
-    split = utc_timestamp(split_day + "T00:00:00Z")
+def fitted_pseudo_count(lines: DataFrame) -> Column:
+    """The smoothing strength that best predicts the last orders from those before."""
+    split = split_time(lines)
     return LEARN.choose_pseudo_count(lines.filter(F.col("order_date") < split), lines.filter(F.col("order_date") >= split))
 
 
-def learned_impacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The learned table itself, before publishing."""
-    lines = current_order_lines(tables.order_landing(spark, data_dir))
-    return LEARN.learn_impacts(lines, fitted_pseudo_count(lines))
-
-
-def holdout_lift(spark: SparkSession, data_dir: str, split_day: str = "2025-05-10") -> DataFrame:
-    """How well impacts learned before ``split_day`` rank the products each
-    customer buys from that day on, against the population share alone.
+def holdout_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well impacts learned from the first orders rank the products each
+    customer buys after them, against the population share alone.
 
     Returns one row: n_customers, model_hit_rate and prior_hit_rate, the
     share of held-out units whose product is the customer's top-scored one.
     """
     lines = current_order_lines(tables.order_landing(spark, data_dir))
-    split = utc_timestamp(split_day + "T00:00:00Z")
+    split = split_time(lines)
     train = lines.filter(F.col("order_date") < split)
     test = lines.filter((F.col("order_date") >= split) & (F.col("order_quantity") > 0))
-    learned = LEARN.learn_impacts(train, LEARN.choose_pseudo_count(
-        train.filter(F.col("order_date") < utc_timestamp("2025-05-07T00:00:00Z")),
-        train.filter(F.col("order_date") >= utc_timestamp("2025-05-07T00:00:00Z"))))
+    learned = LEARN.learn_impacts(train, fitted_pseudo_count(train))
     prior = LEARN.learn_impacts(train, pseudo_count=1e12)
     def top(frame: DataFrame, name: str) -> DataFrame:
         return frame.groupBy("customer_id").agg(F.max_by("product_id", F.struct("impact", F.col("product_id"))).alias(name))

@@ -109,10 +109,10 @@ def reload_order_dates(spark: SparkSession, landing: DataFrame, database: str, t
     batch = landing.filter(~L.any_null(O.ORDER_COLUMNS) & F.col(L.LOAD_DATE).isin(dates)).select(
         *O.ORDER_COLUMNS, F.col(L.LOAD_DATE).alias("load_date")
     )
+    # One row per listed date that has lines now; the table may still hold older lines of the others.
+    present = {r[0] for r in batch.select("load_date").distinct().collect()}
     with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         batch.write.insertInto(qualified, overwrite=True)
-    # One row per load day: which listed dates now have a partition.
-    present = {r[0] for r in spark.table(qualified).select("load_date").distinct().collect()}
     for day in dates:
         if day not in present:
             spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS PARTITION (load_date = {CAT._sql_text(day)})")

@@ -68,7 +68,8 @@ def _parts(df: DataFrame, kind: str) -> DataFrame:
 def _previous_state(spark: SparkSession, paths: ModelStreamPaths, batch_id: int):
     if batch_id == 0:
         return None, None, spark.createDataFrame([], SNAPSHOT_SCHEMA)
-    meta = sinks.read_kind(spark, paths.batches, META, _PART_SCHEMA, batch_id - 1).first()
+    state = sinks.read_kind(spark, paths.batches, META, _PART_SCHEMA, batch_id - 1)
+    meta = state.select(F.unix_micros("watermark").alias("watermark"), "last_seq").first()
     if meta is None:
         raise RuntimeError(f"state of batch {batch_id - 1} is missing under {paths.batches}")
     windows = sinks.read_kind(spark, paths.batches, OPEN, _PART_SCHEMA, batch_id - 1).select(
@@ -78,7 +79,8 @@ def _previous_state(spark: SparkSession, paths: ModelStreamPaths, batch_id: int)
 
 
 def _timestamp(value) -> F.Column:
-    return F.lit(value).cast("timestamp") if value is not None else F.lit(None).cast("timestamp")
+    """A time that passed through the driver as microseconds."""
+    return F.timestamp_micros(F.lit(value).cast("bigint"))
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: ModelStreamPaths) -> None:

@@ -85,14 +85,15 @@ def process_revenue_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
     if batch_id == 0:
         seen_max, open_hours = None, spark.createDataFrame([], HOUR_SCHEMA)
     else:
-        previous = sinks.read_kind(spark, paths.batches, META, _PART_SCHEMA, batch_id - 1).first()
+        state = sinks.read_kind(spark, paths.batches, META, _PART_SCHEMA, batch_id - 1)
+        previous = state.select(F.unix_micros("max_order_date").alias("max_order_date")).first()
         if previous is None:
             raise RuntimeError(f"state of batch {batch_id - 1} is missing under {paths.batches}")
         seen_max = previous.max_order_date  # one row of state
         open_hours = sinks.read_kind(spark, paths.batches, OPEN, _PART_SCHEMA, batch_id - 1).select(
             "hour_start", "n_lines", "units", "revenue"
         )
-    prior = F.lit(seen_max).cast("timestamp") if seen_max is not None else F.lit(None).cast("timestamp")
+    prior = F.timestamp_micros(F.lit(seen_max).cast("bigint"))
     dated = batch.filter(F.col("dt_refe_crga") != F.lit(""))
     # One row per load date of the batch: its watermark is the latest
     # order_date of the dates before it, minus an hour.
