@@ -27,8 +27,8 @@ from vitrine.sources.tables import read_table
 
 SAMPLE_ROWS = 20_000  # labelled documents to learn from, at most
 WORD_BITS, STEM_BITS = 20, 18  # sizes of the count tables
-STEM_BYTES = 4
-PRIOR = 8.0  # strength of each Dirichlet prior, in words
+STEM_BYTES = 6
+PRIOR = 4.0  # strength of each Dirichlet prior, in words
 WORD_COST = 2.0
 SHORTEST = 100  # texts of fewer words count as this long in the extreme-value law
 RESULT = "n_words int, score double, passages array<struct<first_word:int,n_words:int,total:double>>"
