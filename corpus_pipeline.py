@@ -40,11 +40,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document: doc_id, n_tokens, token_ids, and whether decoding them gives the text back."""
-    file = byte_bpe.read_vocabulary()
     text = F.coalesce("text", F.lit(""))
-    ids = docs.select("doc_id", text.alias("text"), byte_bpe.encoded(text, file).alias("token_ids"))
-    same = byte_bpe.decoded(F.col("token_ids"), file) == F.col("text")
-    return ids.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", same.alias("round_trip"))
+    both = docs.select("doc_id", text.alias("text"), byte_bpe.round_trip(text, byte_bpe.read_vocabulary()).alias("t"))
+    same = F.col("t.decoded") == F.col("text")
+    return both.select("doc_id", F.size("t.ids").alias("n_tokens"), F.col("t.ids").alias("token_ids"), same.alias("round_trip"))
 
 
 STAGES = [

@@ -22,7 +22,7 @@ from vitrine.llm.texts import pieces
 from vitrine.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
-CACHE_WORDS = 600_000  # encoded strings kept between batches; a full cache is emptied
+CACHE_WORDS = 500_000  # encoded strings kept between batches; a full cache is emptied
 GROUP_CELLS = 1 << 21  # tree cells that are worked on at once
 SPACES = r"\t-\r \x85\xa0  -     　"
 #: The pre-token pattern of this vocabulary, with white space spelled out.
@@ -193,19 +193,32 @@ def read_vocabulary(tokenizer_dir: str | None = None) -> bytes:
         return file.read()
 
 
+def id_lists(encoded_texts: list[bytes]) -> pa.Array:
+    """An array<int> column from int32 bytes."""
+    offsets = np.cumsum([0, *map(len, encoded_texts)]) // 4
+    values = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(encoded_texts))])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def decode_lists(model: Vocabulary, lists: pa.Array) -> pa.Array:
+    """The text of each list of token ids."""
+    sizes = np.array(lists.value_lengths().fill_null(0), dtype=np.int64)
+    values = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
+    rows, out = np.concatenate([[0], np.cumsum(sizes)]), []
+    for i in range(0, len(sizes), 256):
+        part = rows[i : i + 257]
+        out += model.decode(values[part[0] : part[-1]], part - part[0])
+    return pa.array(out, pa.string())
+
+
 def encoded(text: Column, file: bytes) -> Column:
     """Token ids of a text column as array<int>; a null or empty text has an empty array."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        model, out = vocabulary(file), []
-        for part in pieces(texts):
-            out += model.encode(part.to_pylist())
-        offsets = np.cumsum([0, *map(len, out)]) // 4
-        values = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(out))])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+        return id_lists([x for part in pieces(texts) for x in vocabulary(file).encode(part.to_pylist())])
 
-    return encode.asNondeterministic()(text)  # else a query that reads the ids twice would encode twice
+    return encode(text)
 
 
 def decoded(ids: Column, file: bytes) -> Column:
@@ -213,26 +226,30 @@ def decoded(ids: Column, file: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        model, out = vocabulary(file), []
-        sizes = np.array(lists.value_lengths().fill_null(0), dtype=np.int64)
-        values = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
-        rows = np.concatenate([[0], np.cumsum(sizes)])
-        for i in range(0, len(sizes), 256):
-            part = rows[i : i + 257]
-            out += model.decode(values[part[0] : part[-1]], part - part[0])
-        return pa.array(out, pa.string())
+        return decode_lists(vocabulary(file), lists)
 
     return decode(ids)
 
 
+def round_trip(text: Column, file: bytes) -> Column:
+    """A struct of a text column's token ids and the text decoded from them, made in one pass of one worker."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        model = vocabulary(file)
+        ids = id_lists([x for part in pieces(texts) for x in model.encode(part.to_pylist())])
+        return pa.StructArray.from_arrays([ids, decode_lists(model, ids)], ["ids", "decoded"])
+
+    return both(text)
+
+
 def document_tokens(spark, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts and digests of every document's ids and of the text decoded from them.
 
     Columns: doc_id, n_tokens, ids_sha256 (of the decimal ids joined by commas), decoded_sha256.
     """
     file = read_vocabulary(tokenizer_dir)
-    ids = read_table(spark, data_dir, "documents").select("doc_id", encoded(F.col("text"), file).alias("ids"))
-    both = ids.select("doc_id", "ids", decoded(F.col("ids"), file).alias("decoded"))
+    both = read_table(spark, data_dir, "documents").select("doc_id", round_trip(F.col("text"), file).alias("t")).select("doc_id", "t.*")
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
