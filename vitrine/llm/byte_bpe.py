@@ -18,11 +18,10 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.texts import pieces
-from vitrine.sources.tables import read_table
+from vitrine.llm.texts import pieces, read_documents
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
-CACHE_WORDS = 500_000  # encoded strings kept between batches; a full cache is emptied
+CACHE_WORDS = 400_000  # encoded strings kept between batches; a full cache is emptied
 GROUP_CELLS = 1 << 21  # tree cells that are worked on at once
 SPACES = r"\t-\r \x85\xa0  -     　"
 #: The pre-token pattern of this vocabulary, with white space spelled out.
@@ -249,7 +248,7 @@ def document_tokens(spark, data_dir: str, tokenizer_dir: str | None = None) -> D
     Columns: doc_id, n_tokens, ids_sha256 (of the decimal ids joined by commas), decoded_sha256.
     """
     file = read_vocabulary(tokenizer_dir)
-    both = read_table(spark, data_dir, "documents").select("doc_id", round_trip(F.col("text"), file).alias("t")).select("doc_id", "t.*")
+    both = read_documents(spark, data_dir).select("doc_id", round_trip(F.col("text"), file).alias("t")).select("doc_id", "t.*")
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.llm.hashing import BYTE_VALUES, GRAM, U64, PrefixHash, flat_bytes, gram_hashes, sliding_min
-from vitrine.llm.texts import pieces, stored
-from vitrine.sources.tables import read_table
+from vitrine.llm.texts import pieces, read_documents, stored
 
 LEAST = 200  # bytes of a repeat
 EDGE = 32  # bytes at either side of a place that every window with that pick holds
@@ -286,5 +285,5 @@ def cut_repeats(docs: DataFrame, least: int = LEAST, group_rows: int = GROUP_ROW
 
 def documents_without_byte_repeats(spark, data_dir: str) -> DataFrame:
     """What is left of every document: doc_id, n_bytes, n_removed, n_spans, kept_sha256."""
-    kept = without_repeats(read_table(spark, data_dir, "documents"))
+    kept = without_repeats(read_documents(spark, data_dir))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.hashing import GRAM, SPACE, U64, flat_bytes, gram_hashes
-from vitrine.llm.texts import pieces
+from vitrine.llm.texts import pieces, read_documents
 from vitrine.sources.tables import read_table
 
 PIECE = GRAM  # bytes of each piece that are looked up; shorter items are no evidence and match nothing
@@ -141,6 +141,6 @@ def with_matches(docs: DataFrame, benchmark: DataFrame, column: str, rate: float
 
 def contaminated_documents(spark, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document: doc_id, item_id, edits, first_byte, last_byte."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     found = with_matches(docs, read_table(spark, data_dir, "benchmark"), "matches")
     return found.select("doc_id", F.inline("matches"))

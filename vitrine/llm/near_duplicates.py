@@ -21,8 +21,7 @@ from pyspark.sql.window import Window
 
 from vitrine.llm.components import components
 from vitrine.llm.hashing import PrefixHash, U64, Words, mix
-from vitrine.llm.texts import pieces, stored
-from vitrine.sources.tables import read_table
+from vitrine.llm.texts import pieces, read_documents, stored
 
 SHINGLE = 5  # words
 SIMILARITY = 80  # percent
@@ -225,5 +224,5 @@ def one_of_each(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
 
 def document_groups(spark, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents on shingles of four words: doc_id, n_shingles, component_id, kept."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle=4)
+    groups = near_duplicate_groups(read_documents(spark, data_dir), shingle=4)
     return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.hashing import BYTE_VALUES, SPACE, U64, Words, mix
-from vitrine.llm.texts import held_out, labelled_sample, pieces
+from vitrine.llm.texts import held_out, labelled_sample, pieces, read_documents
 from vitrine.sources.tables import read_table
 
 SAMPLE_ROWS = 4_000  # labelled documents to learn from, at most
@@ -118,7 +118,7 @@ def quality_score(text: Column, weights: np.ndarray) -> Column:
 
 def document_quality(spark, data_dir: str) -> DataFrame:
     """Quality of every document: doc_id, held_out, score, predicted."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     weights = fit_quality(docs, read_table(spark, data_dir, "labels"))
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality_score(F.col("text"), weights).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))

@@ -6,12 +6,25 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.session import run_path
+from vitrine.sources.tables import read_table
 
 PIECE_BYTES = 1 << 20
+BATCH_ROWS = 1_000  # texts that a Python worker gets at once
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Send rows to Python workers in batches fit for long texts; Spark's default is ten times as many."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents table, to be handed to Python workers in small batches."""
+    small_batches(spark)
+    return read_table(spark, data_dir, "documents")
 
 
 def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[pa.Array]:

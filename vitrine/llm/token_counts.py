@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from vitrine.sources.tables import read_table
+from vitrine.llm.texts import read_documents
 
 MODEL_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
@@ -72,6 +72,6 @@ def token_count(text: Column, model_path: str) -> Column:
 def document_token_counts(spark, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Size and token count of every document: doc_id, n_bytes, n_tokens, over_limit."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = read_documents(spark, data_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     counted = docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), token_count(F.col("text"), path).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.hashing import U64, Words, mix
-from vitrine.llm.texts import held_out, labelled_sample, pieces
+from vitrine.llm.texts import held_out, labelled_sample, pieces, read_documents
 from vitrine.sources.tables import read_table
 
 SAMPLE_ROWS = 20_000  # labelled documents to learn from, at most
@@ -203,7 +203,7 @@ def toxic_passages(text: Column, model: ToxicityModel, least: float = 0.5) -> Co
 
 def document_toxicity(spark, data_dir: str) -> DataFrame:
     """Toxicity of every document: doc_id, held_out, score, predicted, n_passages."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels"))
     scored = docs.select("doc_id", toxic_passages(F.col("text"), model).alias("found"))
     return scored.select(

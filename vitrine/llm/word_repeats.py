@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.hashing import U64, PrefixHash, Words, mix, sliding_min
-from vitrine.llm.texts import pieces, stored
-from vitrine.sources.tables import read_table
+from vitrine.llm.texts import pieces, read_documents, stored
 
 WINDOW = 50
 SPANS = (2, 3, 4)  # most words that a symbol may stand for after each round
@@ -173,5 +172,5 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
 def documents_without_repeats(spark, data_dir: str) -> DataFrame:
     """What is left of every document: doc_id, n_words, n_removed, kept_sha256."""
-    kept = without_repeats(read_table(spark, data_dir, "documents"))
+    kept = without_repeats(read_documents(spark, data_dir))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
