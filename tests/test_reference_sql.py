@@ -11,8 +11,10 @@ from vitrine.plans import (
     customer_jobs,
     file_jobs,
     load_jobs,
+    marketing_jobs,
     model_jobs,
     order_jobs,
+    raw_layer_jobs,
 )
 
 JOBS = {
@@ -45,6 +47,10 @@ JOBS = {
         "generate_customers", "generate_products", "sample_customers", "expand_baskets",
         "price_order_lines", "generate_orders", "generate_retail_dataset", "csv_roundtrip_shoppers",
     ],
+    marketing_jobs: [
+        "best_offer_mailing", "repurchase_reminders", "campaign_attribution", "campaign_sales_corrections", "campaign_scenarios",
+    ],
+    raw_layer_jobs: ["backfill_raw_layer", "strict_model_load", "revenue_restatements"],
 }
 
 CASES = [(module, name) for module, names in JOBS.items() for name in names]
@@ -68,6 +74,10 @@ ODD = [
     (load_jobs, "order_load_quarantine"), (file_jobs, "csv_roundtrip_shoppers"),
     (campaign_jobs, "model_staleness_report"), (campaign_jobs, "campaign_margin_by_segment"),
     (customer_jobs, "feed_price_change_impact"),
+    (marketing_jobs, "best_offer_mailing"), (marketing_jobs, "repurchase_reminders"),
+    (marketing_jobs, "campaign_attribution"), (marketing_jobs, "campaign_sales_corrections"),
+    (marketing_jobs, "campaign_scenarios"),
+    (raw_layer_jobs, "backfill_raw_layer"), (raw_layer_jobs, "strict_model_load"), (raw_layer_jobs, "revenue_restatements"),
 ]
 
 

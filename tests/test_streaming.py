@@ -86,7 +86,8 @@ def test_hourly_revenue_drops_late_hours_and_emits_each_hour_once(spark):
     day2 = [("3", "c", "00", 1.0, 1, datetime(2025, 5, 1, 11, 10), "2025-05-02"),
             ("4", "c", "00", 2.0, 1, datetime(2025, 5, 1, 12, 10), "2025-05-02"),
             ("5", "c", "00", 3.0, 1, datetime(2025, 5, 2, 9, 0), "2025-05-02")]
-    closing = [("9", None, None, None, None, datetime(2025, 5, 9), "2025-05-09")]   # made-up sentinel
+    closing = [("9", None, None, None, None, datetime(2025, 5, 9), "2025-05-09"),    # made-up lines that close all hours
+               ("9", None, None, None, None, datetime(2025, 5, 9), "2025-05-10")]
     _land(spark, day1, LINE, f"{root}/in", 0)
     _drain(order_stream.start_revenue_stream(_source(spark, f"{root}/in", LINE), f"{root}/job"))
     _land(spark, day2, LINE, f"{root}/in", 1)
@@ -95,3 +96,18 @@ def test_hourly_revenue_drops_late_hours_and_emits_each_hour_once(spark):
     hours = {(r.hour_start.hour, r.hour_start.day): (r.n_lines, r.units, r.revenue)
              for r in order_stream.closed_hours(spark, f"{root}/job").collect()}
     assert hours == {(10, 1): (1, 1, 10.0), (13, 1): (1, 2, 10.0), (12, 1): (1, 1, 2.0), (9, 2): (1, 1, 3.0)}
+
+
+def test_hourly_revenue_does_not_depend_on_how_a_load_date_is_split(spark):
+    early, late = datetime(2025, 5, 1, 8, 30), datetime(2025, 5, 1, 20, 0)
+    first = [("1", "c", "00", 10.0, 1, late, "2025-05-01"), ("2", "c", "00", 5.0, 2, early, "2025-05-01")]
+    again = [first[1], ("3", "c", "00", 1.0, 1, early, "2025-05-01")]     # a repeat, and a line of an hour far back
+    closing = [("9", None, None, None, None, datetime(2025, 5, 9), day) for day in ("2025-05-09", "2025-05-10")]  # made up
+    results = []
+    for batches in ([first + again + closing], [first, again, closing], [first[:1], first[1:], again[:1], again[1:], closing[:1], closing[1:]]):
+        root = run_path(spark, "split_dates")
+        paths = order_stream.RevenuePaths(root)
+        for i, rows in enumerate(batches):
+            order_stream.process_revenue_batch(spark, spark.createDataFrame(rows, LINE), i, paths)
+        results.append({(r.hour_start.hour, r.n_lines, r.units, r.revenue) for r in order_stream.closed_hours(spark, root).collect()})
+    assert results == [{(8, 2, 3, 11.0), (20, 1, 1, 10.0)}] * 3

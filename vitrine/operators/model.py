@@ -146,29 +146,35 @@ def model_map(messages: DataFrame) -> DataFrame:
     return maps.select("seq", "customer_id", F.explode("scores").alias("model_key", "impact"))
 
 
-def snapshots(messages: DataFrame, with_payload: bool = False) -> DataFrame:
-    """One row per 60-second publish window holding an accepted message.
+def window_winners(accepted: DataFrame) -> DataFrame:
+    """One row per 60-second publish window of accepted messages, with its winner's seq.
 
     Windows are epoch-aligned and half-open.  The winner is the greatest
-    ``(publish_ts, seq)``; ``n_messages`` counts distinct accepted seqs.  The
-    aggregation keeps one candidate per window per partition before the
-    shuffle, so only winners travel.
+    ``(publish_ts, seq)``; ``n_messages`` counts distinct seqs.
     """
-    accepted = accepted_messages(messages)
-    fields = ["publish_ts", "seq"] + (["payload"] if with_payload else [])
     grouped = accepted.groupBy(F.window("publish_ts", WINDOW).alias("w")).agg(
-        F.max(F.struct(*fields)).alias("win"),
+        F.max(F.struct("publish_ts", "seq")).alias("win"),
         F.count_distinct("seq").alias("n_messages"),
     )
-    cols = [
+    return grouped.select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
         F.col("win.seq").alias("seq"),
-    ]
-    if with_payload:
-        cols.append(F.col("win.payload").alias("payload"))
-    cols.append(F.col("n_messages").cast("bigint").alias("n_messages"))
-    return grouped.select(*cols)
+        F.col("n_messages").cast("bigint").alias("n_messages"),
+    )
+
+
+def snapshots(messages: DataFrame, with_payload: bool = False) -> DataFrame:
+    """The winner of each publish window, on request with its message body.
+
+    Winners are chosen on ``(publish_ts, seq)`` alone; their bodies are then
+    fetched by seq, so the bodies of all other messages are never shuffled.
+    """
+    winners = window_winners(accepted_messages(messages))
+    if not with_payload:
+        return winners
+    bodies = winners.join(messages.select("seq", "payload"), "seq").groupBy(*winners.columns).agg(F.max("payload").alias("payload"))
+    return bodies.select("window_start", "window_end", "seq", "payload", "n_messages")
 
 
 def snapshot_validity(snaps: DataFrame) -> DataFrame:

@@ -339,3 +339,46 @@ def reprice_landing_lines(landing: DataFrame, catalog: DataFrame, strict: bool =
         unknown = F.raise_error(F.concat(F.lit("unknown product id: "), F.col("product_id")))
         joined = joined.filter(F.when(F.col("catalog_price").isNull(), unknown.cast("boolean")).otherwise(True))
     return joined.select("order_id", "product_id", F.col("product_price").alias("paid_price"), "catalog_price")
+
+
+def revenue_restatements(landing: DataFrame) -> DataFrame:
+    """How each load date changes the lines and revenue of each order day.
+
+    Within a key the latest load date always wins, so a load that holds a
+    line of the key puts its best one in place of the line before: it adds to
+    the one's order day and takes from the other's.  A day's totals after a
+    load are the sum of its changes so far; only one row per load and day
+    takes part in that sum.
+    """
+    lines = complete_lines(landing).repartition(*KEY)
+    best = lines.groupBy(*KEY, "load_date").agg(
+        F.max(F.struct("order_quantity", "product_price", "customer_id", "order_date")).alias("w")
+    )
+    new = best.select(
+        *KEY, "load_date",
+        F.struct(
+            utc_day_text(F.col("w.order_date")).alias("order_day"),
+            (F.col("w.product_price") * F.col("w.order_quantity")).alias("revenue"),
+        ).alias("new"),
+    )
+    old = F.lag("new").over(Window.partitionBy(*KEY).orderBy("load_date"))
+    changes = F.array(
+        F.struct(F.col("new.order_day").alias("order_day"), F.lit(1).alias("lines"), F.col("new.revenue").alias("revenue")),
+        F.struct(F.col("old.order_day").alias("order_day"), F.lit(-1).alias("lines"), (-F.col("old.revenue")).alias("revenue")),
+    )
+    per_day = (
+        new.withColumn("old", old)
+        .select("load_date", F.inline(changes))
+        .filter(F.col("order_day").isNotNull())
+        .groupBy("load_date", "order_day")
+        .agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
+    )
+    day = Window.partitionBy("order_day").orderBy("load_date")
+    totals = per_day.select(
+        "load_date", "order_day", F.sum("lines").over(day).cast("bigint").alias("n_lines"), F.sum("revenue").over(day).alias("total")
+    ).withColumn("revenue", F.when(F.col("n_lines") > 0, F.col("total")).otherwise(0.0))
+    return totals.select(
+        "load_date", "order_day",
+        F.coalesce(F.lag("n_lines").over(day), F.lit(0)).cast("bigint").alias("prev_lines"), "n_lines",
+        F.coalesce(F.lag("revenue").over(day), F.lit(0.0)).alias("prev_revenue"), "revenue",
+    )

@@ -116,7 +116,11 @@ def late_messages(messages: DataFrame) -> DataFrame:
     before it.  The running maximum is computed per block of seqs, with only
     one summary row per block crossing blocks.
     """
-    accepted = model_ops.accepted_messages(messages).select("seq", "publish_ts").dropDuplicates(["seq"])
+    return late_accepted(model_ops.accepted_messages(messages).select("seq", "publish_ts").dropDuplicates(["seq"]))
+
+
+def late_accepted(accepted: DataFrame) -> DataFrame:
+    """The late ones among accepted messages, given as one (seq, publish_ts) row each."""
     marked = running_max_before(
         accepted, "seq", "publish_ts", "watermark", block_bucket(F.col("seq"))
     )

@@ -15,6 +15,7 @@ MODEL_MESSAGES = "model_messages"
 DEMAND_TICKS = "demand_ticks"
 PRODUCT_FEED = "product_feed"
 TABLE_SPECS = "table_specs"
+PAST_ORDERS = "past_orders"
 
 RETAIL_TABLES = (
     SHOPPERS,
@@ -24,6 +25,7 @@ RETAIL_TABLES = (
     DEMAND_TICKS,
     PRODUCT_FEED,
     TABLE_SPECS,
+    PAST_ORDERS,
 )
 
 
@@ -63,3 +65,7 @@ def product_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TABLE_SPECS)
+
+
+def past_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, PAST_ORDERS)

@@ -5,7 +5,7 @@
   later), so the file sink gets each line once.
 * Hourly revenue uses a watermark one hour behind the latest order_date of
   earlier load dates; an hour is late when it ends at or before it, and is
-  emitted once the watermark passes its end.
+  emitted once the watermark of a later load date passes its end.
 """
 
 from __future__ import annotations
@@ -44,13 +44,13 @@ def start_dedup_stream(lines: DataFrame, out_path: str, checkpoint: str, availab
 
 
 def start_revenue_stream(lines: DataFrame, root: str, available_now: bool = True):
-    """Hourly revenue of landing lines arriving one load date at a time.
+    """Hourly revenue of landing lines whose load dates arrive in ascending order.
 
-    Spark's own watermark judges late rows against the previous batch's
-    watermark, one batch later than the rule here, so the job keeps its
-    state in ``foreachBatch``: the open hours' partial sums and the latest
-    order_date seen.  Within a batch each load date gets the watermark of
-    the dates before it, so the rule holds for any batch size.  State and
+    Spark's own watermark judges late rows against the previous batch, while
+    the rule here goes by load date, so the job keeps its state in
+    ``foreachBatch``: the distinct lines so far, by load date, the latest
+    order_date of each load date, and the open hours' partial sums.  A load
+    date may come in one batch or in many; the hours are the same.  State and
     outputs are versioned by batch id, so reruns and restarts are exact.
     """
     spark = lines.sparkSession
@@ -70,68 +70,63 @@ class RevenuePaths:
     def batches(self) -> str:
         return f"{self.root}/batches"
 
+    @property
+    def lines(self) -> str:
+        return f"{self.root}/lines"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
 
 HOUR_SCHEMA = "hour_start timestamp, n_lines bigint, units bigint, revenue double"
-_PART_SCHEMA = HOUR_SCHEMA + ", max_order_date timestamp"
+_PART_SCHEMA = HOUR_SCHEMA + ", dt_refe_crga string, top timestamp"
 CLOSED, OPEN, META = "closed", "open", "meta"
 
 
+def new_lines(spark: SparkSession, batch: DataFrame, batch_id: int, paths: RevenuePaths) -> DataFrame:
+    """The batch's distinct lines that no earlier batch had, written once per batch.
+
+    Exact repeats share their load date, so only the partitions of the load
+    dates in the batch are read.
+    """
+    dated = batch.filter(F.col("dt_refe_crga") != F.lit("")).select(*LANDING_COLUMNS)
+    dates = [r[0] for r in dated.select("dt_refe_crga").distinct().collect()]  # a few per batch
+    seen = sinks.read_sink(spark, paths.lines, LANDING_SCHEMA, before=batch_id).filter(F.col("dt_refe_crga").isin(dates))
+    fresh = dated.subtract(seen.select(*LANDING_COLUMNS))
+    sinks.write_batch(fresh, paths.lines, batch_id, partition_by="dt_refe_crga")
+    return sinks.read_sink(spark, paths.lines, LANDING_SCHEMA, only=batch_id)
+
+
 def process_revenue_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: RevenuePaths) -> None:
-    """Advance the hourly revenue by one micro-batch, writing output and state in one job."""
-    if batch_id == 0:
-        seen_max, open_hours = None, spark.createDataFrame([], HOUR_SCHEMA)
-    else:
-        state = sinks.read_kind(spark, paths.batches, META, _PART_SCHEMA, batch_id - 1)
-        previous = state.select(F.unix_micros("max_order_date").alias("max_order_date")).first()
-        if previous is None:
-            raise RuntimeError(f"state of batch {batch_id - 1} is missing under {paths.batches}")
-        seen_max = previous.max_order_date  # one row of state
-        open_hours = sinks.read_kind(spark, paths.batches, OPEN, _PART_SCHEMA, batch_id - 1).select(
-            "hour_start", "n_lines", "units", "revenue"
-        )
-    prior = F.timestamp_micros(F.lit(seen_max).cast("bigint"))
-    dated = batch.filter(F.col("dt_refe_crga") != F.lit(""))
-    # One row per load date of the batch: its watermark is the latest
-    # order_date of the dates before it, minus an hour.
-    per_date = dated.groupBy("dt_refe_crga").agg(F.max("order_date").alias("top"))
+    """Advance the hourly revenue by one micro-batch."""
+    lines = new_lines(spark, batch, batch_id, paths)
+    tops = lines.groupBy("dt_refe_crga").agg(F.max("order_date").alias("top"))
+    open_hours = spark.createDataFrame([], HOUR_SCHEMA)
+    if batch_id > 0:
+        tops = tops.unionByName(sinks.read_kind(spark, paths.batches, META, _PART_SCHEMA, batch_id - 1).select("dt_refe_crga", "top"))
+        open_hours = sinks.read_kind(spark, paths.batches, OPEN, _PART_SCHEMA, batch_id - 1).select(*open_hours.columns)
+    # One row per load date: its watermark is an hour before the latest order_date of all earlier dates.
+    tops = tops.groupBy("dt_refe_crga").agg(F.max("top").alias("top"))
     earlier = Window.orderBy("dt_refe_crga").rowsBetween(Window.unboundedPreceding, -1)
-    per_date = per_date.select(
-        "dt_refe_crga",
-        (F.greatest(F.max("top").over(earlier), prior) - F.expr("INTERVAL 1 HOUR")).alias("watermark"),
-    )
-    marked = dated.distinct().join(F.broadcast(per_date), "dt_refe_crga").withColumn(
+    marks = tops.withColumn("watermark", F.max("top").over(earlier) - F.expr("INTERVAL 1 HOUR"))
+    hour_end = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
+    marked = lines.join(F.broadcast(marks.select("dt_refe_crga", "watermark")), "dt_refe_crga").withColumn(
         "hour_start", floor_to(F.col("order_date"), MICROS_PER_HOUR)
     )
-    hour_end = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
     on_time = marked.filter(F.col("watermark").isNull() | (hour_end > F.col("watermark")))
     counted = on_time.filter(F.col("product_price").isNotNull() & F.col("order_quantity").isNotNull())
-    partial = counted.groupBy("hour_start").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_lines"),
-        F.sum("order_quantity").cast("bigint").alias("units"),
-        F.sum(F.col("product_price") * F.col("order_quantity")).alias("revenue"),
-    )
-    merged = partial.unionByName(open_hours).groupBy("hour_start").agg(
-        F.sum("n_lines").cast("bigint").alias("n_lines"),
-        F.sum("units").cast("bigint").alias("units"),
-        F.sum("revenue").alias("revenue"),
-    )
-    new_max = F.greatest(dated.agg(F.max("order_date")).scalar(), prior)
-    closed = F.coalesce((hour_end + F.expr("INTERVAL 1 HOUR")) <= new_max, F.lit(False))
-    hours = merged.select(
-        "*", F.lit(None).cast("timestamp").alias("max_order_date"),
-        F.when(closed, F.lit(CLOSED)).otherwise(F.lit(OPEN)).alias(sinks.KIND_COLUMN),
-    )
-    meta = spark.range(1).select(
-        *[F.lit(None).cast(t).alias(c) for c, t in
-          (("hour_start", "timestamp"), ("n_lines", "bigint"), ("units", "bigint"), ("revenue", "double"))],
-        new_max.alias("max_order_date"),
-        F.lit(META).alias(sinks.KIND_COLUMN),
+    partial = counted.select(
+        "hour_start", F.lit(1).cast("bigint").alias("n_lines"), F.col("order_quantity").alias("units"),
+        (F.col("product_price") * F.col("order_quantity")).alias("revenue"),
     )
-    sinks.write_batch_parts(hours.unionByName(meta), paths.batches, batch_id)
+    merged = partial.unionByName(open_hours).groupBy("hour_start").agg(*[F.sum(c).alias(c) for c in ("n_lines", "units", "revenue")])
+    # No later line can be on time for an hour that the latest load date's watermark has passed.
+    passed = marks.agg(F.max_by("watermark", "dt_refe_crga")).scalar()
+    closed = F.coalesce(hour_end <= passed, F.lit(False))
+    hours = merged.withColumn(sinks.KIND_COLUMN, F.when(closed, F.lit(CLOSED)).otherwise(F.lit(OPEN)))
+    meta = tops.withColumn(sinks.KIND_COLUMN, F.lit(META))
+    sinks.write_batch_parts(hours.unionByName(meta, allowMissingColumns=True), paths.batches, batch_id)
 
 
 def closed_hours(spark: SparkSession, root: str) -> DataFrame:

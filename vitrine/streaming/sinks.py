@@ -18,12 +18,12 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/{BATCH_COLUMN}={batch_id}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: str | None = None) -> None:
+    df.write.mode("overwrite").parquet(batch_path(root, batch_id), partitionBy=partition_by)
 
 
-def read_sink(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All batches of a sink (empty when nothing was written yet)."""
+def read_sink(spark: SparkSession, root: str, schema: str, before: int | None = None, only: int | None = None) -> DataFrame:
+    """All batches of a sink, those before one, or only one (empty when nothing was written yet)."""
     full = f"{schema}, {BATCH_COLUMN} bigint"
     try:
         frame = spark.read.schema(full).parquet(root)
@@ -31,6 +31,10 @@ def read_sink(spark: SparkSession, root: str, schema: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         frame = spark.createDataFrame([], full)
+    if before is not None:
+        frame = frame.filter(F.col(BATCH_COLUMN) < before)
+    if only is not None:
+        frame = frame.filter(F.col(BATCH_COLUMN) == only)
     return frame.drop(BATCH_COLUMN)
 
 
