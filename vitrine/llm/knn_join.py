@@ -3,10 +3,11 @@
 Every vector belongs to the cell of its nearest pivot.  Per cell, the radius
 and the distance of the k+1 nearest members are known.  From these alone each
 query cell gets a score that k candidates surely reach, and each data cell the
-distance from its pivot below which a member cannot reach it.  A data row goes
-only to the query cells it could matter to.  There blocks of queries and data
-are multiplied, and the blocks' best are merged.  Vectors hold whole numbers,
-so scores and ties are exact.
+distance from its pivot below which a member cannot reach it.  Neighbouring query
+cells with few queries form one group, and a data row goes once to each group it
+could matter to.  There blocks of queries and data are multiplied, and the
+blocks' best are merged.  Vectors hold whole numbers, so scores and ties are
+exact.
 """
 
 from __future__ import annotations
@@ -71,6 +72,21 @@ def least_distances(pivots: np.ndarray, queries: dict[int, float], data: dict[in
     return least
 
 
+def query_groups(counts: dict[int, int], pivots: np.ndarray, rows: int) -> list[list[int]]:
+    """Query cells in groups of at most ``rows`` queries, near ones together; a larger cell is a group of its own."""
+    if not counts:
+        return []
+    start = pivots[min(counts)]
+    groups, size = [], rows
+    for cell in sorted(counts, key=lambda i: (float(np.linalg.norm(pivots[i] - start)), i)):
+        if size + counts[cell] > rows:
+            groups.append([])
+            size = 0
+        groups[-1].append(cell)
+        size += counts[cell]
+    return groups
+
+
 def best_in_block(k: int):
     """The k best data rows of one block for each query of one block."""
 
@@ -118,21 +134,26 @@ def top_k(queries: DataFrame, data: DataFrame, k: int, pivots: int = PIVOTS, blo
     summary = {r["cell"]: sorted(r["near"]) for r in members.groupBy("cell").agg(F.collect_list("distance").alias("near")).collect()}
     asked = {r["cell"]: (r["radius"], r["n"]) for r in queries.groupBy("cell").agg(F.max("distance").alias("radius"), F.count("*").alias("n")).collect()}
     least = least_distances(chosen, {i: r for i, (r, _) in asked.items()}, summary, k)
-    query_blocks = {i: -(-n // query_rows) for i, (_, n) in asked.items()}
+    groups = query_groups({i: n for i, (_, n) in asked.items()}, chosen, query_rows)
+    parts = [-(-sum(asked[i][1] for i in cells) // query_rows) for cells in groups]
+    bounds = np.array([least[:, cells].min(axis=1) for cells in groups]).reshape(len(groups), len(chosen)).T
     data_blocks = max(1, -(-data.count() // block_rows))
 
-    @F.arrow_udf("array<struct<cell:int,part:int>>")
+    @F.arrow_udf("array<struct<group:int,part:int>>")
     def wanted_by(cells: pa.Array, distances: pa.Array) -> pa.Array:
-        far = distances.to_numpy()[:, None] >= least[cells.to_numpy()]
-        out = [[{"cell": i, "part": b} for i in np.flatnonzero(row).tolist() for b in range(query_blocks[i])] for row in far]
-        return pa.array(out, pa.list_(pa.struct([("cell", pa.int32()), ("part", pa.int32())])))
+        far = distances.to_numpy()[:, None] >= bounds[cells.to_numpy()]
+        out = [[{"group": i, "part": b} for i in np.flatnonzero(row).tolist() for b in range(parts[i])] for row in far]
+        return pa.array(out, pa.list_(pa.struct([("group", pa.int32()), ("part", pa.int32())])))
 
     block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(data_blocks)).cast("int")
     sent = data.select("vec_id", "vector", block.alias("block"), F.inline(wanted_by("cell", "distance")))
-    counts = F.create_map(*[F.lit(x) for pair in query_blocks.items() for x in pair]) if query_blocks else F.lit(None).cast("map<int,int>")
-    part = F.pmod(F.xxhash64("vec_id", F.lit(2)), counts[F.col("cell")]).cast("int")
-    copied = queries.select("vec_id", "vector", "cell", part.alias("part"), F.explode(F.sequence(F.lit(0), F.lit(data_blocks - 1))).alias("block"))
-    keys = ("cell", "part", "block")
+    places = [(cell, g, parts[g]) for g, cells in enumerate(groups) for cell in cells]
+    at = queries.sparkSession.createDataFrame(places, "cell int, group int, parts int")
+    part = F.pmod(F.xxhash64("vec_id", F.lit(2)), F.col("parts")).cast("int")
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(data_blocks - 1))).alias("block")
+    copied = queries.join(F.broadcast(at), "cell").select("vec_id", "vector", "group", part.alias("part"), every_block)  # a row for each pivot at most
+    copied = copied.toDF(*copied.columns)  # columns of their own, since queries and data may come from one table
+    keys = ("group", "part", "block")
     found = copied.groupBy(*keys).cogroup(sent.groupBy(*keys)).applyInArrow(best_in_block(k), FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
