@@ -11,40 +11,45 @@ For a tick with demand level ``day_value``, a shopper row with propensity
 ``impact`` is the model's value for (customer, product), or the default when
 the model has none; an explicit 0 stays 0.
 
-Plan shape (no shopper x product cross join, no shuffle of the expanded rows):
-
-1. Each shopper row is expanded to the demand levels at which it passes the
-   propensity gate, using the distinct levels of the ticks (a small, bounded
-   set carried as a scalar subquery).
-2. That joins the ticks on ``day_value`` -- an equi-join against a small
-   side, so the large side is not shuffled.
-3. The model is one small map per (snapshot, customer); the eligible rows
-   join it on (snapshot, customer_id).
-4. Only then is each row expanded over the catalog (fixed size, carried as a
-   scalar array), the impact gate applied and the price computed.
+Both gates open wider as the demand level rises, so each has a lowest level at
+which it lets a row through.  The plan rests on these two numbers:
+
+1. Every shopper row gets its lowest level once, and so does every offer, that
+   is every (snapshot, customer, product) of the model, together with its price.
+   Nothing is scored again per tick or per level.
+2. A shopper row is listed under the levels from its lowest one up, and meets
+   the ticks of those levels in an equi-join (``FanOut``) that splits both
+   sides, so that no task gets all rows of a level.
+3. Offers of the model join their customers.  Products that the model leaves out
+   have the default impact for everybody; these are one list, from which each
+   customer's own scored products are taken out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.draws import fast_uniform_int
-from vitrine.operators.partitioning import broadcast_if_small, spread
+from vitrine.operators.partitioning import split_join, splits, spread
 
-# Bounds on the small sides.  The level and catalog arrays are attached to
-# every row, so a larger input stops the job; the tick table beyond its bound
-# is joined by shuffle instead of broadcast.
-MAX_DEMAND_LEVELS = 10_000
-MAX_CATALOG_PRODUCTS = 100_000
-MAX_BROADCAST_TICKS = 1_000_000
+# Sizes of the splits in which shoppers meet ticks; they bound a task, not the job.
+SHOPPERS_PER_PART = 1_000_000
+TICKS_PER_BLOCK = 10_000
+
+EXACT_LEVELS = 2.0**52  # a gate that would open only beyond this level never opens
 
 
 @dataclass(frozen=True)
 class CampaignRules:
-    """Scoring parameters.  The defaults are the campaign's own constants."""
+    """Scoring parameters.  The defaults are the campaign's own constants.
+
+    ``threshold`` and ``min_score`` cannot be negative: the gates would then let
+    rows through at low demand and stop them at high demand.
+    """
 
     threshold: float = 100.0
     min_score: float = 0.1
@@ -52,6 +57,10 @@ class CampaignRules:
     default_impact: float = 0.01
     quantity_seed: int = 42
 
+    def __post_init__(self) -> None:
+        if self.threshold < 0 or self.min_score < 0:
+            raise ValueError("threshold and min_score cannot be negative")
+
 
 def propensity_passes(seed: Column, day_value: Column, threshold: float) -> Column:
     """The propensity gate: seed * day_value / 10 > threshold (real division, strict)."""
@@ -73,57 +82,70 @@ def sale_quantity(seed: int, tick_id: Column, customer_id: Column, product_id: C
     return fast_uniform_int(1, 3, seed, "qty", tick_id, customer_id, product_id)
 
 
-def bounded_array(frame: DataFrame, arr: Column, limit: int, what: str) -> Column:
-    """A scalar subquery holding ``arr``, failing when it has more than ``limit`` entries.
+def _lowest_level(ratio: Column, passes: Callable[[Column], Column]) -> Column:
+    """The lowest level from 1 up at which ``passes`` holds, null for none.
 
-    The check runs inside the subquery, so a side that outgrows its bound
-    stops the job instead of being carried to every task.
+    ``ratio`` is where the gate opens in exact arithmetic; the gate itself
+    decides between the whole numbers around it, so rounding cannot shift it.
     """
-    checked = frame.select(arr.alias("a")).select(
-        F.when(F.size("a") > F.lit(limit), F.raise_error(F.lit(f"{what} exceeds {limit} entries")))
-        .otherwise(F.col("a"))
-        .alias("a")
-    )
-    return checked.scalar()
+    near = F.greatest(F.ceil(ratio), F.lit(1).cast("bigint"))
+    lowest = F.when((near > 1) & passes(near - 1), near - 1).when(passes(near), near).otherwise(near + 1)
+    return F.when(ratio < EXACT_LEVELS, lowest)
 
 
-def demand_levels(ticks: DataFrame) -> Column:
-    """The distinct demand levels of the ticks, as a scalar array."""
-    return bounded_array(ticks, F.array_sort(F.collect_set("day_value")), MAX_DEMAND_LEVELS, "demand levels")
+def first_shopper_level(seed: Column, threshold: float) -> Column:
+    """The lowest demand level at which a shopper row passes the propensity gate, null for none."""
+    ratio = F.try_divide(F.lit(threshold * 10.0), seed.cast("double"))
+    return F.when(seed > 0, _lowest_level(ratio, lambda level: propensity_passes(seed, level, threshold)))
 
 
-def catalog_array(catalog: DataFrame) -> Column:
-    """The catalog as a scalar array of (product_id, product_price) structs."""
-    products = F.array_sort(F.collect_list(F.struct("product_id", "product_price")))
-    return bounded_array(catalog, products, MAX_CATALOG_PRODUCTS, "product catalog")
+def first_offer_level(impact: Column, min_score: float) -> Column:
+    """The lowest demand level at which an impact passes its gate, null for none."""
+    if min_score == 0:
+        return F.when(impact >= 0, F.lit(1).cast("bigint"))
+    ratio = F.try_divide(F.lit(float(min_score)), impact)
+    return F.when(impact > 0, _lowest_level(ratio, lambda level: impact_passes(impact, level, min_score)))
+
+
+def under_levels(rows: DataFrame, first: Column, ticks: DataFrame) -> DataFrame:
+    """Each row once per demand level from ``first`` to the highest of the ticks, as ``day_value``."""
+    top = ticks.agg(F.max("day_value")).scalar()
+    bounded = rows.withColumn("_first", first).withColumn("_top", top).filter("_first <= _top")
+    return bounded.withColumn("day_value", F.explode(F.sequence("_first", "_top"))).drop("_first", "_top")
 
 
 def shopper_levels(shoppers: DataFrame, ticks: DataFrame, threshold: float) -> DataFrame:
-    """Each shopper row once per demand level at which it passes the gate."""
-    # The scalar subquery is projected first: lambdas cannot hold subqueries.
-    rows = shoppers.filter(F.col("seed").isNotNull()).select(
-        "customer_id", "seed", demand_levels(ticks).alias("_levels")
-    )
-    levels = F.filter(F.col("_levels"), lambda d: propensity_passes(F.col("seed"), d, threshold))
+    """Each shopper row (customer_id, seed) once per demand level at which it passes the gate."""
+    expanded = under_levels(shoppers.select("customer_id", "seed"), first_shopper_level(F.col("seed"), threshold), ticks)
     # Each row fans out over the ticks of its level, so the rows are spread
     # over all cores before the fan-out.
-    expanded = rows.select("customer_id", "seed", F.explode(levels).alias("day_value"))
     return spread(expanded, "customer_id", source=shoppers)
 
 
-def fan_out_over_ticks(rows: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Join rows to the ticks of their demand level.
+@dataclass(frozen=True)
+class FanOut:
+    """The join of customers' rows to ticks, split by the sizes of the two tables."""
 
-    Up to MAX_BROADCAST_TICKS ticks are broadcast, so the large output is
-    produced where the shopper rows already are, with no shuffle; a larger
-    tick table is joined by shuffle instead.
-    """
-    return rows.join(broadcast_if_small(ticks, MAX_BROADCAST_TICKS), "day_value")
+    parts: int
+    blocks: int
+
+    @staticmethod
+    def between(shoppers: DataFrame, ticks: DataFrame) -> FanOut:
+        return FanOut(splits(shoppers, SHOPPERS_PER_PART), splits(ticks, TICKS_PER_BLOCK))
+
+    def join(self, rows: DataFrame, ticks: DataFrame, on: list[str]) -> DataFrame:
+        """Rows with a customer_id, each with every tick that agrees in ``on``."""
+        return split_join(rows, "customer_id", self.parts, ticks, "tick_id", self.blocks, on)
 
 
 def eligible_pairs(shoppers: DataFrame, ticks: DataFrame, threshold: float) -> DataFrame:
     """(tick, shopper row) pairs passing the propensity gate, with tick columns."""
-    return fan_out_over_ticks(shopper_levels(shoppers, ticks, threshold), ticks)
+    return FanOut.between(shoppers, ticks).join(shopper_levels(shoppers, ticks, threshold), ticks, ["day_value"])
+
+
+def catalog_array(catalog: DataFrame) -> Column:
+    """The catalog as a scalar array of (product_id, product_price) structs."""
+    return catalog.agg(F.array_sort(F.collect_list(F.struct("product_id", "product_price")))).scalar()
 
 
 def impact_maps(impacts: DataFrame, keys: list[str]) -> DataFrame:
@@ -133,64 +155,70 @@ def impact_maps(impacts: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def passing_offers(scores: Column, day_value: Column, products: Column, rules: CampaignRules) -> Column:
-    """The catalog products whose impact passes the gate at ``day_value``.
-
-    An array of (product_id, catalog_price, impact); ``scores`` null means a
-    customer outside the model, whose every impact is the default.
-    """
-    priced = F.transform(
-        products,
-        lambda p: F.struct(
-            p["product_id"].alias("product_id"),
-            p["product_price"].alias("catalog_price"),
-            F.coalesce(F.try_element_at(scores, p["product_id"]), F.lit(float(rules.default_impact))).alias("impact"),
-        ),
+def _offer(product_id: Column, catalog_price: Column, impact: Column, rules: CampaignRules) -> Column:
+    """One scored product: its price and the lowest demand level at which it sells."""
+    return F.struct(
+        product_id.alias("product_id"),
+        discounted_price(catalog_price, impact, rules.discount).alias("product_price"),
+        catalog_price.alias("catalog_price"),
+        impact.alias("impact"),
+        first_offer_level(impact, rules.min_score).alias("first_level"),
     )
-    return F.filter(priced, lambda o: impact_passes(o["impact"], day_value, rules.min_score))
 
 
-def default_offers(ticks: DataFrame, catalog: DataFrame, rules: CampaignRules) -> Column:
-    """A scalar map demand level -> offers for customers outside the model."""
-    one = ticks.sparkSession.range(1)
-    levels = one.select(F.explode(demand_levels(ticks)).alias("day_value"), catalog_array(catalog).alias("_products"))
-    per_level = levels.select(
-        "day_value",
-        passing_offers(F.lit(None).cast("map<string,double>"), F.col("day_value"), F.col("_products"), rules).alias("offers"),
+def model_offers(impacts: DataFrame, catalog: DataFrame, keys: list[str], rules: CampaignRules) -> DataFrame:
+    """The model's own offers per (keys, customer): ``offers`` that can sell, and all ``scored`` product ids.
+
+    Each impact is scored here, once.  A customer has at most ten.
+    """
+    products = catalog.select("product_id", F.col("product_price").alias("catalog_price"))
+    offer = _offer(F.col("product_id"), F.col("catalog_price"), F.col("impact"), rules)
+    priced = impacts.join(products, "product_id").select(*keys, "customer_id", offer.alias("o"))
+    return priced.groupBy(*keys, "customer_id").agg(
+        F.collect_list(F.when(F.col("o.first_level").isNotNull(), F.col("o"))).alias("offers"),
+        F.collect_set("o.product_id").alias("scored"),
     )
-    entries = F.map_from_entries(F.collect_list(F.struct("day_value", "offers")))
-    return bounded_array(per_level, entries, MAX_DEMAND_LEVELS, "demand levels")
 
 
-def _sales(rows: DataFrame, rules: CampaignRules) -> DataFrame:
-    offers = rows.select("tick_id", "customer_id", F.explode("offers").alias("o"))
-    return offers.select(
-        "tick_id",
-        "customer_id",
-        F.col("o.product_id").alias("product_id"),
-        discounted_price(F.col("o.catalog_price"), F.col("o.impact"), rules.discount).alias("product_price"),
-        sale_quantity(rules.quantity_seed, F.col("tick_id"), F.col("customer_id"), F.col("o.product_id")).alias("order_quantity"),
-        F.col("o.catalog_price").alias("catalog_price"),
-        F.col("o.impact").alias("impact"),
-    )
+def default_offers(catalog: DataFrame, rules: CampaignRules) -> Column:
+    """The whole catalog at the default impact, as a scalar array of offers."""
+    offer = _offer(F.col("product_id"), F.col("product_price"), F.lit(float(rules.default_impact)), rules)
+    return catalog.agg(F.array_sort(F.collect_list(offer))).scalar()
 
 
-def attach_offers(
-    rows: DataFrame, maps: DataFrame, keys: list[str], ticks: DataFrame, catalog: DataFrame, rules: CampaignRules
-) -> DataFrame:
-    """Each row's passing offers at its demand level.
+def offers_at(level: Column, products: Column) -> Column:
+    """What a customer is offered at a demand level, from the columns of ``model_offers`` and the default offers.
 
-    Rows of customers in the model (joined on keys and customer_id) get
-    offers from their impact map; all others share the level's default list,
-    so the per-product work is done only for model customers.
+    Both columns are null for a customer outside the model.  Each offer carries
+    its price and first level already; here they are only compared.
     """
-    joined = rows.join(maps, [*keys, "customer_id"], "left").select(
-        "*", catalog_array(catalog).alias("_products"), default_offers(ticks, catalog, rules).alias("_defaults")
+    none = F.slice(products, 1, 0)
+    own = F.coalesce(F.filter("offers", lambda o: o["first_level"] <= level), none)
+    # The default impact opens its gate at one level for all products.
+    unscored = F.when(F.col("scored").isNull(), products).otherwise(F.filter(products, lambda o: ~F.array_contains("scored", o["product_id"])))
+    return F.concat(own, F.when(F.get(products, 0)["first_level"] <= level, unscored).otherwise(none))
+
+
+def _score(ticks: DataFrame, shoppers: DataFrame, catalog: DataFrame, impacts: DataFrame, keys: list[str], rules: CampaignRules) -> DataFrame:
+    """All sales; ``keys`` are the columns that tell the models of ticks and impacts apart, none for one model."""
+    fan_out = FanOut.between(shoppers, ticks)
+    offers = model_offers(impacts, catalog, keys, rules)
+    rows = shopper_levels(shoppers, ticks, rules.threshold).drop("seed")
+    known = (fan_out.join(rows, ticks, ["day_value"]) if keys else rows).join(offers, [*keys, "customer_id"], "left")
+    known = known.withColumn("_products", default_offers(catalog, rules))
+    offered = known.withColumn("offered", offers_at(F.col("day_value"), F.col("_products"))).drop("offers", "scored", "_products")
+    pairs = offered if keys else fan_out.join(offered, ticks, ["day_value"])
+    # The outer form keeps the optimizer from building the offers once more in a filter below.
+    sold = pairs.select("tick_id", "customer_id", F.explode_outer("offered").alias("o")).filter("o is not null")
+    return sold.select(
+        "tick_id",
+        "customer_id",
+        "o.product_id",
+        "o.product_price",
+        sale_quantity(rules.quantity_seed, F.col("tick_id"), F.col("customer_id"), F.col("o.product_id")).alias("order_quantity"),
+        "o.catalog_price",
+        "o.impact",
     )
-    offers = F.when(
-        F.col("scores").isNull(), F.try_element_at(F.col("_defaults"), F.col("day_value"))
-    ).otherwise(passing_offers(F.col("scores"), F.col("day_value"), F.col("_products"), rules))
-    return joined.withColumn("offers", offers).drop("scores", "_products", "_defaults")
 
 
 SALE_COLUMNS = ["tick_id", "customer_id", "product_id", "product_price", "order_quantity"]
@@ -203,16 +231,8 @@ def fixed_model_sales(
     impacts: DataFrame,
     rules: CampaignRules,
 ) -> DataFrame:
-    """Score every tick against one model given as a long impacts table.
-
-    Offers are attached per (shopper row, level) before the ticks fan out,
-    so the fan-out is a broadcast join on the level followed by an explode,
-    with no shuffle of the output rows.
-    """
-    levels = shopper_levels(shoppers, ticks, rules.threshold)
-    with_offers = attach_offers(levels, impact_maps(impacts, []), [], ticks, catalog, rules)
-    fanned = fan_out_over_ticks(with_offers, ticks.select("tick_id", "day_value"))
-    return _sales(fanned, rules)
+    """Score every tick against one model given as a long impacts table."""
+    return _score(ticks.select("tick_id", "day_value"), shoppers, catalog, impacts, [], rules)
 
 
 def as_of_sales(
@@ -228,9 +248,7 @@ def as_of_sales(
     snapshot in force (null before the first snapshot).
     """
     ticks = ticks_in_force.select("tick_id", "day_value", "window_start")
-    eligible = eligible_pairs(shoppers, ticks, rules.threshold)
-    maps = impact_maps(snap_impacts, ["window_start"])
-    return _sales(attach_offers(eligible, maps, ["window_start"], ticks, catalog, rules), rules)
+    return _score(ticks, shoppers, catalog, snap_impacts, ["window_start"], rules)
 
 
 def impact_lookup(shoppers: DataFrame, catalog: DataFrame, impacts: DataFrame, rules: CampaignRules) -> DataFrame:

@@ -7,9 +7,8 @@ message bodies).  ``spread`` gives them an explicit partition count, which
 adaptive execution keeps, so the work runs on every core; input that
 already arrives in enough splits is left as it is.
 
-``broadcast_if_small`` marks a side for broadcast only after counting its
-rows: within the bound it is shipped to every executor, beyond it the join
-is left to the planner, which shuffles both sides.
+``split_join`` is an equi-join for few, heavy keys.  It splits the rows of every
+key on both sides, so a task gets a bounded share of a key, not all of it.
 """
 
 from __future__ import annotations
@@ -36,10 +35,21 @@ def spread(df: DataFrame, *cols: str, source: DataFrame | None = None) -> DataFr
     return df.repartition(target, *cols) if splits < target else df
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` hinted for broadcast when it has at most ``max_rows`` rows.
+def split_join(left: DataFrame, left_id: str, parts: int, right: DataFrame, right_id: str, blocks: int, on: list[str]) -> DataFrame:
+    """Inner join on ``on`` where one key may hold most rows of both sides.
 
-    The count is one small aggregation; a larger side is joined by shuffle.
+    A hash of its id column deals the left side into ``parts`` and the right
+    side into ``blocks``, and every row is sent to all splits of the other
+    side.  Whatever the sizes, the plan is the same; where the right side is
+    small, the planner still broadcasts it.
     """
-    rows = df.agg(F.count(F.lit(1))).first()[0]  # one scalar
-    return F.broadcast(df) if rows <= max_rows else df
+    part, block = F.pmod(F.xxhash64(left_id), F.lit(parts)), F.pmod(F.xxhash64(right_id), F.lit(blocks))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")))
+    dealt = left.withColumn("_part", part).withColumn("_block", every(blocks))
+    sent = right.withColumn("_block", block).withColumn("_part", every(parts))
+    return dealt.join(sent, [*on, "_part", "_block"]).drop("_part", "_block")
+
+
+def splits(df: DataFrame, size: int) -> int:
+    """How many splits of about ``size`` rows a table gives."""
+    return 1 + df.count() // size

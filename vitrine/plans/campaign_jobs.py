@@ -147,24 +147,24 @@ def _sales_weights(spark: SparkSession, data_dir: str, rules: C.CampaignRules) -
     the row contributes to the fixed-model campaign if it passes.
 
     Sales are never materialised: each row carries the number of ticks at its
-    level times its passing offers, and the offers' price total.  Offers are
-    built as in the campaign, with one shared default list per level for
-    shoppers outside the model.
+    level times its passing offers, and the offers' price total.  Shoppers
+    meet their offers before they are listed under levels.
     """
     ticks, shoppers, catalog, messages = _inputs(spark, data_dir)
     per_level = ticks.groupBy("day_value").agg(F.count(F.lit(1)).alias("n_ticks"))
-    maps = C.impact_maps(_latest_impacts(messages), [])
-    rows = shoppers.filter(F.col("seed").isNotNull()).select(
-        "customer_id", "seed", F.explode(C.demand_levels(ticks)).alias("day_value")
-    )
-    rows = C.attach_offers(rows, maps, [], ticks, catalog, rules).join(F.broadcast(per_level), "day_value")
-    prices = F.transform("offers", lambda o: C.discounted_price(o["catalog_price"], o["impact"], rules.discount))
-    return rows.select(
+    offers = C.model_offers(_latest_impacts(messages), catalog, [], rules)
+    rows = shoppers.filter("seed > 0").join(offers, "customer_id", "left").withColumn("_products", C.default_offers(catalog, rules))
+    # The default offers may open below a shopper's own ones, so both decide where the list of levels starts.
+    first_sale = F.array_min(F.transform(F.concat(F.coalesce("offers", F.slice("_products", 1, 0)), "_products"), lambda o: o["first_level"]))
+    listed = C.under_levels(rows, first_sale, ticks).join(per_level, "day_value")
+    passing = C.offers_at(F.col("day_value"), F.col("_products"))
+    listed = listed.select("customer_id", "seed", "day_value", "n_ticks", F.transform(passing, lambda o: o["product_price"]).alias("prices"))
+    return listed.select(
         "customer_id",
         (F.col("seed").cast("double") * F.col("day_value").cast("double") / F.lit(10.0)).alias("gate"),
-        (F.col("n_ticks") * F.size("offers")).alias("n_sales"),
-        (F.col("n_ticks") * F.aggregate(prices, F.lit(0.0), lambda acc, x: acc + x)).alias("sum_price"),
-    ).filter(F.col("n_sales") > 0)
+        (F.col("n_ticks") * F.size("prices")).alias("n_sales"),
+        (F.col("n_ticks") * F.aggregate("prices", F.lit(0.0), lambda acc, x: acc + x)).alias("sum_price"),
+    ).filter("n_sales > 0")
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, thresholds=SWEEP_THRESHOLDS) -> DataFrame:
