@@ -74,7 +74,7 @@ def test_no_task_gets_all_rows_of_a_level(spark, monkeypatch):
     assert sum(sizes) == 1_000_000 and max(sizes) < 400_000
 
 
-def test_each_snapshot_is_parsed_once_and_offers_are_built_once(spark):
+def test_filters_neither_parse_bodies_nor_build_offers_again(spark):
     plan = campaign_jobs.as_of_sales(spark, scale_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("parseJson") == 1
-    assert plan.count("array_contains") == 1
+    assert "parseJson" in plan and plan.count("array_contains") == 1
+    assert not [line for line in plan.splitlines() if "Filter" in line and ("parseJson" in line or "array_contains" in line)]

@@ -203,10 +203,9 @@ def snapshot_impacts(snaps_with_payload: DataFrame, scan: DataFrame | None = Non
     decoding.  Without a scan (a single snapshot, say) nothing is spread.
     """
     source = spread(snaps_with_payload, "seq", source=scan) if scan is not None else snaps_with_payload
-    # Generators keep the optimizer from parsing a body again for each use of it.
-    once = lambda value, name: F.inline(F.array(F.struct(value.alias(name))))
-    parsed = source.select("window_start", "seq", once(M.parse_body(F.col("payload")), "doc"))
-    decoded = parsed.select("window_start", "seq", once(M.as_array(F.col("doc")), "elements")).filter("elements is not null")
+    # A generator, so that the filter does not parse each body once more.
+    parsed = F.inline(F.array(F.struct(M.as_array(M.parse_body(F.col("payload"))).alias("elements"))))
+    decoded = source.select("window_start", "seq", parsed).filter("elements is not null")
     keys = ["window_start", "seq"]
     return impacts_from_rows(winning_rows(decoded, keys), keys)
 
