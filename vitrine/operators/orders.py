@@ -53,6 +53,12 @@ def pick_current(lines: DataFrame) -> DataFrame:
     )
 
 
+def beats(new: str, old: str) -> Column:
+    """Whether the line in alias ``new`` takes a key over from the one in alias ``old``, or finds none there."""
+    order = lambda side: F.struct(*[F.col(f"{side}.{c}") for c in _PRECEDENCE])
+    return F.col(f"{old}.order_id").isNull() | (order(new) > order(old))
+
+
 def current_order_lines(landing: DataFrame) -> DataFrame:
     """The current order lines: one per key, with the surviving load_date."""
     return pick_current(complete_lines(landing))

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import loads as L
 from vitrine.operators import orders as O
+from vitrine.operators.partitioning import splits
 from vitrine.plans.catalog_jobs import fresh_namespaces
 from vitrine.plans import order_jobs
-from vitrine.session import work_root
+from vitrine.session import run_path
 from vitrine.sources import catalog as CAT
 from vitrine.sources import tables
 
@@ -147,23 +148,61 @@ def order_reload_by_date(spark: SparkSession, data_dir: str, namespace_of=None)
     return spark.table(CAT.quoted(database, "orders_by_load")).select(*O.ORDER_COLUMNS, "load_date")
 
 
+LINES_PER_PART = 5_000_000  # lines of the first load that share a partition of the current table
+MIN_PARTS = 16
+_PARTS_PROPERTY = "vitrine.key_parts"
+_CURRENT_COLUMNS = [*O.ORDER_COLUMNS, "load_date"]
+
+
+def _key_part(parts: int) -> Column:
+    return F.pmod(F.xxhash64(*O.KEY), F.lit(parts)).cast("int")
+
+
 def merge_current_orders(spark: SparkSession, incoming: DataFrame, database: str, table: str = "orders_current") -> DataFrame:
     """Merge landing lines into the current orders table by (order_id, product_id).
 
     New keys are inserted and a key's line is replaced when the incoming line
-    wins (later load date, then more units, then higher price).  The merged
-    result is checkpointed to the shared folder before it overwrites the
-    table, so the table is never read and overwritten by the same plan.
+    wins (later load date, then more units, then higher price).  The table is
+    partitioned by a hash of the key.  A load reads only the partitions its
+    keys fall into and rewrites only those in which a line wins, so a small
+    load leaves most files alone, and one that repeats writes nothing.
+
+    The first load fixes the number of partitions by its size.  Spark moves
+    rewritten partitions into place after all of them are complete.
     """
     qualified = CAT.quoted(database, table)
-    lines = O.complete_lines(incoming)
-    if spark.catalog.tableExists(qualified):
-        lines = lines.unionByName(spark.table(qualified).select(*O.ORDER_COLUMNS, "load_date"))
-    merged = O.pick_current(lines)
-    work_root(spark)
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").format("parquet").saveAsTable(qualified)
-    return spark.table(qualified)
+    best = O.current_order_lines(incoming)
+    if not spark.catalog.tableExists(qualified):
+        parts = max(MIN_PARTS, splits(incoming, LINES_PER_PART))
+        spark.sql(
+            f"CREATE TABLE {qualified} (order_id string, customer_id string, product_id string, product_price double, "
+            "order_quantity bigint, order_date timestamp, load_date string, key_part int) "
+            f"USING parquet PARTITIONED BY (key_part) TBLPROPERTIES ('{_PARTS_PROPERTY}' = '{parts}')"
+        )
+        best.withColumn("key_part", _key_part(parts)).repartition(parts, "key_part").write.insertInto(qualified)
+        return spark.table(qualified).select(_CURRENT_COLUMNS)
+    parts = int(spark.sql(f"SHOW TBLPROPERTIES {qualified} ('{_PARTS_PROPERTY}')").first()["value"])
+    path = run_path(spark, "order_merge")
+    best.withColumn("key_part", _key_part(parts)).write.parquet(f"{path}/lines")
+    lines = spark.read.parquet(f"{path}/lines")
+    current = spark.table(qualified)
+    same_key = [F.col(f"new.{c}") == F.col(f"old.{c}") for c in ["key_part", *O.KEY]]
+    reached = current.filter(F.col("key_part").isin(_parts_of(lines)))
+    compared = lines.alias("new").join(reached.alias("old"), same_key, "left")
+    compared.filter(O.beats("new", "old")).select("new.*").write.parquet(f"{path}/winners")
+    winners = spark.read.parquet(f"{path}/winners")
+    changed = _parts_of(winners)
+    if changed:
+        kept = current.filter(F.col("key_part").isin(changed)).join(winners, ["key_part", *O.KEY], "left_anti")
+        rewritten = kept.select(winners.columns).unionByName(winners)
+        with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            rewritten.repartition(len(changed), "key_part").write.insertInto(qualified, overwrite=True)
+    return spark.table(qualified).select(_CURRENT_COLUMNS)
+
+
+def _parts_of(lines: DataFrame) -> list[int]:
+    """The partitions that ``lines`` fall into: at most as many as the table has."""
+    return sorted(r.key_part for r in lines.select("key_part").distinct().collect())
 
 
 def order_upsert(spark: SparkSession, data_dir: str, namespace_of=None) -> DataFrame:
