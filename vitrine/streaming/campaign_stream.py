@@ -4,7 +4,8 @@ Each micro-batch of ticks is scored exactly like the batch as-of campaign:
 every tick uses the snapshot in force at its time, read from the snapshot
 table the model stream maintains.  Only the snapshots in force for the
 batch's ticks are decoded.  Sales are published as one UTF-8 JSON object
-each, written per batch id so a rerun replaces its own output.
+each, to a target of the caller's choice, and a batch that runs again is
+published only once.
 """
 
 from __future__ import annotations
@@ -15,8 +16,6 @@ from vitrine.operators import campaign as C
 from vitrine.operators import model as model_ops
 from vitrine.streaming import sinks
 
-MESSAGE_SCHEMA = "value binary"
-
 
 def score_ticks(
     ticks: DataFrame, snapshots: DataFrame, shoppers: DataFrame, catalog: DataFrame, rules: C.CampaignRules
@@ -34,7 +33,7 @@ def start_campaign_stream(
     snapshots_of,
     shoppers: DataFrame,
     catalog: DataFrame,
-    out_root: str,
+    target: sinks.Target,
     checkpoint: str,
     rules: C.CampaignRules = C.CampaignRules(),
     available_now: bool = True,
@@ -44,13 +43,13 @@ def start_campaign_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         sales = score_ticks(batch, snapshots_of(spark), shoppers, catalog, rules)
-        sinks.write_batch(C.encode_sale_messages(sales), out_root, batch_id)
+        sinks.publish(C.encode_sale_messages(sales), target, batch_id)
 
     writer = ticks.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def published_sales(spark: SparkSession, out_root: str) -> DataFrame:
+def published_sales(spark: SparkSession, target: sinks.Target) -> DataFrame:
     """The published messages parsed back to sale rows."""
-    return C.decode_sale_messages(sinks.read_sink(spark, out_root, MESSAGE_SCHEMA))
+    return C.decode_sale_messages(sinks.published(spark, target))

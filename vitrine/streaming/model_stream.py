@@ -38,7 +38,7 @@ _PART_SCHEMA = (
     "seq bigint, publish_ts timestamp, payload binary, reason string, n_bytes bigint, "
     "window_start timestamp, window_end timestamp, watermark timestamp, last_seq bigint"
 )
-SNAPSHOT, REJECT, LATE, OPEN, META = "snapshot", "reject", "late", "open", "meta"
+SNAPSHOT, REJECT, LATE, OPEN, META, PROGRESS = "snapshot", "reject", "late", "open", "meta", "progress"
 
 
 @dataclass(frozen=True)
@@ -104,6 +104,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: M
         late = marked.filter(is_late).select(
             "seq", "publish_ts", F.col("w.start").alias("window_start"), "watermark"
         )
+        advancing = marked.filter(F.col("watermark").isNull() | (F.col("publish_ts") > F.col("watermark")))
         on_time = marked.filter(~is_late).select(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
             "seq", "publish_ts", "payload",
@@ -127,6 +128,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: M
         parts = (
             _parts(rejects, REJECT)
             .unionByName(_parts(late, LATE))
+            .unionByName(_parts(advancing, PROGRESS))
             .unionByName(_parts(winners.filter(closed), SNAPSHOT))
             .unionByName(_parts(winners.filter(~closed), OPEN))
             .unionByName(_parts(meta, META))
@@ -163,3 +165,8 @@ def late_table(spark: SparkSession, paths: ModelStreamPaths) -> DataFrame:
     return sinks.read_kind(spark, paths.batches, LATE, _PART_SCHEMA).select(
         "seq", "publish_ts", "window_start", "watermark"
     )
+
+
+def progress_table(spark: SparkSession, paths: ModelStreamPaths) -> DataFrame:
+    """The messages that moved the watermark: seq, publish_ts, and the watermark before (null for the first)."""
+    return sinks.read_kind(spark, paths.batches, PROGRESS, _PART_SCHEMA).select("seq", "publish_ts", "watermark")

@@ -1,15 +1,23 @@
-"""Idempotent per-batch sinks for ``foreachBatch`` jobs.
+"""Per-batch sinks for ``foreachBatch`` jobs that hold every batch exactly once.
 
 ``foreachBatch`` runs a batch at least once: after a failure the same batch
 id runs again on the same input.  Each batch therefore writes to its own
 ``batch_id=N`` folder with overwrite, so a rerun replaces its own output and
 the sink as a whole holds every batch exactly once.
+
+Messages for others are published to a ``Target``, a folder in any file format.
+There a batch counts once its commit marker is written, after all of its files.
+A rerun of a committed batch changes nothing; one that stopped halfway left no
+marker and is written anew.  ``published`` reads committed batches only.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 BATCH_COLUMN = "batch_id"
 
@@ -38,6 +46,66 @@ def read_sink(spark: SparkSession, root: str, schema: str, before: int | None =
     return frame.drop(BATCH_COLUMN)
 
 
+COMMITS = "_commits"  # a folder that Spark's readers skip
+_COMMIT_SCHEMA = "n_messages bigint"
+
+
+@dataclass(frozen=True)
+class Target:
+    """Where messages are published: a file format that Spark writes, a folder and writer options."""
+
+    format: str
+    path: str
+    options: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def commits(self) -> str:
+        return f"{self.path}/{COMMITS}"
+
+
+def committed_batches(spark: SparkSession, target: Target) -> DataFrame:
+    """One row per committed batch: n_messages, batch_id."""
+    full = f"{_COMMIT_SCHEMA}, {BATCH_COLUMN} bigint"
+    try:
+        return spark.read.schema(full).parquet(target.commits)
+    except Exception as err:  # nothing is committed yet
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], full)
+
+
+def publish(messages: DataFrame, target: Target, batch_id: int) -> bool:
+    """Publish one batch of binary ``value`` messages; false when it was committed before.
+
+    The text format gets one message a line, every other one the binary column.
+    """
+    spark = messages.sparkSession
+    if committed_batches(spark, target).filter(F.col(BATCH_COLUMN) == batch_id).count():
+        return False
+    value = F.decode("value", "UTF-8").alias("value") if target.format == "text" else F.col("value")
+    folder = batch_path(target.path, batch_id)
+    messages.select(value).write.mode("overwrite").format(target.format).options(**target.options).save(folder)
+    written = _read_messages(spark, target, folder).count()
+    spark.range(1).select(F.lit(written).cast("bigint").alias("n_messages")).coalesce(1).write.mode("overwrite").parquet(
+        batch_path(target.commits, batch_id)
+    )
+    return True
+
+
+def _read_messages(spark: SparkSession, target: Target, *folders: str) -> DataFrame:
+    kind = "string" if target.format == "text" else "binary"
+    reader = spark.read.format(target.format).options(**target.options).schema(f"value {kind}")
+    return reader.load(list(folders)).select(F.col("value").cast(BinaryType()).alias("value"))
+
+
+def published(spark: SparkSession, target: Target) -> DataFrame:
+    """The messages of all committed batches, as a binary ``value`` column."""
+    batches = sorted(row[BATCH_COLUMN] for row in committed_batches(spark, target).select(BATCH_COLUMN).collect())
+    if not batches:
+        return spark.createDataFrame([], "value binary")
+    return _read_messages(spark, target, *[batch_path(target.path, b) for b in batches])
+
+
 KIND_COLUMN = "kind"
 
 
