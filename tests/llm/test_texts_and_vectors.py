@@ -123,6 +123,17 @@ def test_exact_search_matches_brute_force(spark, block_rows, query_rows):
     assert {tuple(r) for r in found} == want
 
 
+def test_repeated_query_rows_do_not_hide_the_matches(spark, tmp_path):
+    draw = np.random.default_rng(8)
+    vectors = {i: draw.normal(size=4).tolist() for i in range(40)}
+    rows = [(0, vectors[0])] * 12 + [(i, v) for i, v in vectors.items() if i] + [(41, [float("nan")] * 4), (42, None)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = [tuple(r) for r in knn_join.nearest_embeddings(spark, str(tmp_path)).orderBy("rank").collect()]
+    whole = {i: np.floor(256 * np.array(v)).astype(int) for i, v in vectors.items()}
+    best = sorted((-int(whole[0] @ whole[i]), i) for i in range(1, 40))[:5]
+    assert found == [(0, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+
+
 def test_vectors_with_bad_components_take_no_part(spark):
     rows = spark.createDataFrame([([1.0, None],), ([float("nan")],), ([float("inf")],), (None,), ([1.0],)], "v array<float>")
     assert [r[0] for r in rows.select(knn_join.usable(F.col("v"))).collect()] == [False, False, False, False, True]

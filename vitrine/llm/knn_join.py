@@ -120,7 +120,8 @@ def top_k(queries: DataFrame, data: DataFrame, k: int, pivots: int = PIVOTS, blo
     """The k data rows with the highest inner product for each query, ties to the smaller id.
 
     Both inputs have vec_id (long) and vector (array<long>); rows where either
-    is null take no part, nor does a data row with the query's own id.  Vectors
+    is null take no part, nor does any data row with the query's own id.  A
+repeated data row counts as often as it occurs, a repeated query once.  Vectors
     of different sizes compare as if the shorter one ended in zeros.  Returns
     query_id, rank from 1, vec_id and score.
     """
@@ -130,7 +131,9 @@ def top_k(queries: DataFrame, data: DataFrame, k: int, pivots: int = PIVOTS, blo
     chosen = np.unique(matrix(sample, 0), axis=0).astype(np.float64) if len(sample) else np.zeros((1, 1))
     queries, data = in_cells(queries, chosen), in_cells(data, chosen)
     nearest = Window.partitionBy("cell").orderBy("distance")
-    members = data.select("cell", "distance").withColumn("n", F.row_number().over(nearest)).filter(F.col("n") <= k + 1)
+    # One member an id: of these, only one can be the query itself, however often its row is repeated.
+    single = data.groupBy("vec_id").agg(F.min(F.struct("distance", "cell")).alias("m")).select("m.cell", "m.distance")
+    members = single.withColumn("n", F.row_number().over(nearest)).filter(F.col("n") <= k + 1)
     summary = {r["cell"]: sorted(r["near"]) for r in members.groupBy("cell").agg(F.collect_list("distance").alias("near")).collect()}
     asked = {r["cell"]: (r["radius"], r["n"]) for r in queries.groupBy("cell").agg(F.max("distance").alias("radius"), F.count("*").alias("n")).collect()}
     least = least_distances(chosen, {i: r for i, (r, _) in asked.items()}, summary, k)
