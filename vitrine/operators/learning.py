@@ -10,10 +10,7 @@ with little history stays near the population share; a loyal buyer of p
 moves towards 1.  Values lie in [0, 1], the model's usual range.  Only
 products in the model's slots (``00``..``09``) are scored.
 
-Scoring takes the learned table as it is.  The topic's message format holds a
-whole model in one message and a newer message replaces it, so a model of
-any size is handed on as a table, not cut into messages of which only the last
-would count.
+Scoring takes the learned table as it is; ``model_parts`` publishes it as messages.
 """
 
 from __future__ import annotations

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.dates import MICROS_PER_DAY
 from vitrine.operators import learning as LEARN
+from vitrine.operators import model_parts
 from vitrine.operators.orders import current_order_lines
 from vitrine.session import run_path
 from vitrine.sources import tables
@@ -44,6 +45,26 @@ def learned_impact_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def publish_learned_model(
+    spark: SparkSession, data_dir: str, train_until: str = "2025-04-01", max_bytes: int = 100_000, target: str | None = None
+) -> DataFrame:
+    """Learn each customer's impacts from past orders, publish them as model messages and read the model back.
+
+    Orders from ``train_until`` (00:00 UTC) on are left out.  The messages go to
+    the folder ``target``, by default one in the work area, as publish_ts, seq
+    and payload; publish_ts is ``train_until`` and seq the part's number.
+    Columns: customer_id, product_id, impact, part.
+    """
+    path = target or run_path(spark, "published_model")
+    start = F.timestamp_micros(F.unix_date(F.lit(train_until).cast("date")).cast("bigint") * MICROS_PER_DAY)
+    past = tables.past_orders(spark, data_dir).filter(F.col("order_date") < start).dropDuplicates(["order_id", "product_id"])
+    known = past.join(tables.shoppers(spark, data_dir).select("customer_id"), "customer_id", "left_semi")
+    impacts = LEARN.learn_impacts(known).withColumn("impact", F.round("impact", 6))
+    bodies = model_parts.model_bodies(impacts, f"learned {train_until}", max_bytes)
+    bodies.select(start.alias("publish_ts"), F.col("part").alias("seq"), "payload").write.parquet(path)
+    return model_parts.latest_complete_model(spark.read.parquet(path))
+
+
 def fitted_pseudo_count(lines: DataFrame) -> Column:
     """The smoothing strength that best predicts the last orders from those before."""
     split = split_time(lines)
