@@ -47,3 +47,14 @@ def test_strict_load_can_stop_at_the_first_refused_batch(spark):
     assert [r.seq for r in spark.table(f"raw_data_stop_{tag}.model_messages").collect()] == [1]
     R.strict_model_load(spark, root, namespace_of=lambda name: f"{name}_all_{tag}")
     assert {r.seq for r in spark.table(f"raw_data_all_{tag}.model_messages").collect()} == {1, 4}
+
+
+def test_rows_without_a_load_date_are_stored_once(spark):
+    database = f"dates_{_tag(spark)}"
+    spark.sql(f"CREATE DATABASE {database}")
+    spark.sql(f"CREATE TABLE {database}.items (id string) USING parquet")
+    first = spark.createDataFrame([("a", None), ("b", "2025-05-01")], "id string, dt_refe_crga string")
+    R.load_new_dates(spark, first, database, "items")
+    R.load_new_dates(spark, first.union(spark.createDataFrame([("c", "2025-05-02")], first.schema)), database, "items")
+    assert sorted(r.id for r in spark.table(f"{database}.items").collect()) == ["a", "b", "c"]
+    assert {(r.load_date, r.n_loaded) for r in spark.table(f"{database}.load_log").collect()} == {(None, 1), ("2025-05-01", 1), ("2025-05-02", 1)}

@@ -196,7 +196,8 @@ def threshold_for_sales_budget(spark: SparkSession, data_dir: str, budget: int |
     A row with gate value g passes every integer threshold t < g, that is
     t <= ceil(g) - 1.  Summing rows by that bound and taking suffix sums
     gives n_sales(t) for all t over a table no larger than the threshold
-    range, so no campaign is ever materialised per candidate.
+    range, so no campaign is ever materialised per candidate.  A budget that
+    no threshold of the range meets is an error.
     """
     weights = _sales_weights(spark, data_dir, DEFAULT_RULES)
     bound = F.least(F.ceil("gate") - F.lit(1), F.lit(MAX_BUDGET_THRESHOLD))
@@ -214,6 +215,8 @@ def threshold_for_sales_budget(spark: SparkSession, data_dir: str, budget: int |
     over = suffix.filter(F.col("n_at_least") > limit).agg(F.max("k")).scalar()
     chosen = F.coalesce(over + F.lit(1), F.lit(0))
     n_at = by_bound.filter(F.col("k") >= chosen).agg(F.coalesce(F.sum("w"), F.lit(0))).scalar()
+    missed = F.raise_error(F.lit(f"no threshold up to {MAX_BUDGET_THRESHOLD} keeps sales within the budget"))
+    chosen = F.when(chosen > MAX_BUDGET_THRESHOLD, missed).otherwise(chosen)
     return spark.range(1).select(
         chosen.cast("bigint").alias("threshold"), n_at.cast("bigint").alias("n_sales")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import MICROS_PER_SECOND, floor_to
@@ -28,6 +28,12 @@ class BatchRefused(ValueError):
     """A batch of model messages holds one that cannot be decoded."""
 
 
+def _of_dates(dates: list[str | None]) -> Column:
+    """Whether a row has one of the load dates; null is a date like any other here."""
+    known = F.coalesce(F.col(L.LOAD_DATE).isin([d for d in dates if d is not None]), F.lit(False))
+    return known | F.col(L.LOAD_DATE).isNull() if None in dates else known
+
+
 def load_new_dates(spark: SparkSession, landed: DataFrame, database: str, table: str) -> None:
     """Load every load date that the load log does not have yet.
 
@@ -40,12 +46,12 @@ def load_new_dates(spark: SparkSession, landed: DataFrame, database: str, table:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {log} ({LOAD_LOG_SCHEMA}) USING parquet")
     # One row per load date, here and below.
     logged = spark.table(log).filter(F.col("table_name") == table).groupBy("load_date").agg(F.max("finished").alias("finished")).collect()
-    if open_ := sorted(r.load_date for r in logged if not r.finished):
+    if open_ := sorted(str(r.load_date) for r in logged if not r.finished):
         raise UnfinishedLoad(f"{database}.{table}: load dates {open_} were started and never finished")
     columns = spark.table(target).columns
     required = [c for c in columns if c in CAT.required_columns(spark, database, table)]
     bad = L.any_null(required)
-    new = landed.filter(~F.col(L.LOAD_DATE).isin([r.load_date for r in logged]))
+    new = landed.filter(~_of_dates([r.load_date for r in logged]))
     counts = new.groupBy(L.LOAD_DATE).agg(F.count("*").alias("n"), F.count(F.when(bad, 1)).alias("n_bad")).collect()
     if not counts:
         return
@@ -55,7 +61,7 @@ def load_new_dates(spark: SparkSession, landed: DataFrame, database: str, table:
         spark.createDataFrame(rows, LOAD_LOG_SCHEMA).coalesce(1).write.insertInto(log)
 
     log_loads(finished=False)
-    batch = new.filter(F.col(L.LOAD_DATE).isin([r[L.LOAD_DATE] for r in counts]))
+    batch = new.filter(_of_dates([r[L.LOAD_DATE] for r in counts]))
     batch.filter(~bad).select(*columns).write.insertInto(target)
     rejects = batch.filter(bad).select(*columns, F.col(L.LOAD_DATE).alias("load_date"), L.null_columns(required).alias("reason"))
     rejects.write.mode("append").format("parquet").saveAsTable(CAT.quoted(database, f"{table}_rejects"))
