@@ -18,8 +18,9 @@ which it lets a row through.  The plan rests on these two numbers:
    is every (snapshot, customer, product) of the model, together with its price.
    Nothing is scored again per tick or per level.
 2. A shopper row is listed under the levels from its lowest one up, and meets
-   the ticks of those levels in an equi-join (``FanOut``) that splits both
-   sides, so that no task gets all rows of a level.
+   the ticks of those levels in an equi-join (``FanOut``).  A short tick table is
+   broadcast; a longer one is split, as are the shoppers, so that no task gets
+   all rows of a level.
 3. Offers of the model join their customers.  Products that the model leaves out
    have the default impact for everybody; these are one list, from which each
    customer's own scored products are taken out.
@@ -134,7 +135,12 @@ class FanOut:
         return FanOut(splits(shoppers, SHOPPERS_PER_PART), splits(ticks, TICKS_PER_BLOCK))
 
     def join(self, rows: DataFrame, ticks: DataFrame, on: list[str]) -> DataFrame:
-        """Rows with a customer_id, each with every tick that agrees in ``on``."""
+        """Rows with a customer_id, each with every tick that agrees in ``on``.
+
+        Ticks that make up one block go to all tasks, so no customer's row moves.
+        """
+        if self.blocks == 1:
+            return rows.join(F.broadcast(ticks), on)
         return split_join(rows, "customer_id", self.parts, ticks, "tick_id", self.blocks, on)
 
 
