@@ -83,6 +83,24 @@ def as_array(value: Column) -> Column:
     return F.try_variant_get(value, "$", "array<variant>")
 
 
+def model_part(doc: Column, seq: Column) -> Column:
+    """Which model a message belongs to, and as which of how many parts: model, part, parts, rows.
+
+    A numbered part of a larger model is an object of its own kind.  Any other
+    message is a model by itself, part 1 of 1, named by its seq; ``rows`` is
+    null when it is not an array, which makes it an empty model.
+    """
+    field = lambda name, kind: F.try_variant_get(doc, f"$.{name}", kind)
+    model, part, parts, rows = field("model", "string"), field("part", "bigint"), field("parts", "bigint"), field("rows", "array<variant>")
+    numbered = model.isNotNull() & part.between(1, parts) & rows.isNotNull()
+    one = F.lit(1).cast("bigint")
+    return F.when(
+        numbered, F.struct(F.concat(F.lit("model "), model).alias("model"), part.alias("part"), parts.alias("parts"), rows.alias("rows"))
+    ).otherwise(
+        F.struct(F.concat(F.lit("seq "), seq.cast("string")).alias("model"), one.alias("part"), one.alias("parts"), as_array(doc).alias("rows"))
+    )
+
+
 def is_json_number(value: Column) -> Column:
     return F.schema_of_variant(value).rlike(_NUMBER_TYPES)
 

@@ -1,9 +1,10 @@
 """The campaign model: from raw messages to snapshots and impact tables.
 
-Messages carry a whole model each.  The model in force changes once per
-60-second publish window: the window's winning message (greatest
-``(publish_ts, seq)`` among decodable ones) replaces the previous model
-entirely.  Redelivered copies share a ``seq`` and are identical.
+A message carries a whole model or a numbered part of one; a model in parts
+takes effect with the message that completes it.  The model in force changes
+once per 60-second publish window: the window's winning message (greatest
+``(publish_ts, seq)`` among decodable ones that take effect) replaces the
+previous model entirely.  Redelivered copies share a ``seq`` and are identical.
 
 Decoding is expensive relative to picking a winner, so snapshot jobs choose
 winners on ``(publish_ts, seq)`` first and unpivot only the winning messages.
@@ -91,15 +92,17 @@ def decode_summary(messages: DataFrame) -> DataFrame:
     return summary.dropDuplicates(["seq"])
 
 
-def winning_rows(decoded: DataFrame, keys: list[str]) -> DataFrame:
+def winning_rows(decoded: DataFrame, keys: list[str], part: str | None = None) -> DataFrame:
     """The full rows of decoded messages, one per (keys, customer): the last wins.
 
     ``decoded`` needs ``elements`` plus the ``keys`` columns identifying a
-    message.  Returns keys, customer_id and ``impacts`` (array of ten
-    nullable doubles, slot order).  Shorter rows never override a full one.
+    model, and the column ``part`` that orders its messages if it may have
+    several.  Returns keys, customer_id and ``impacts`` (array of ten nullable
+    doubles, slot order).  Shorter rows never override a full one.
     """
-    exploded = decoded.select(*keys, F.posexplode("elements").alias("pos", "element"))
-    rows = exploded.select(*keys, "pos", M.as_array(F.col("element")).alias("items"))
+    exploded = decoded.select(*keys, *([part] if part else []), F.posexplode("elements").alias("pos", "element"))
+    place = F.struct(part, "pos") if part else F.col("pos")
+    rows = exploded.select(*keys, place.alias("pos"), M.as_array(F.col("element")).alias("items"))
     full = rows.filter(M.is_full_row(F.col("items")))
     scored = full.select(
         *keys,
@@ -146,14 +149,38 @@ def model_map(messages: DataFrame) -> DataFrame:
     return maps.select("seq", "customer_id", F.explode("scores").alias("model_key", "impact"))
 
 
-def window_winners(accepted: DataFrame) -> DataFrame:
+def arrived_models(accepted: DataFrame) -> DataFrame:
+    """One row per model in the accepted messages: publish_ts, seq, seqs, since, parts, complete.
+
+    ``publish_ts`` and ``seq`` are those of the last part to arrive, with
+    which a complete model takes effect; ``seqs`` lists the messages of its
+    parts in order and ``since`` is the first one's time.  A part that is sent
+    again counts from its first arrival.
+    """
+    named = accepted.select("publish_ts", "seq", M.model_part(F.col("doc"), F.col("seq")).alias("m"))
+    parts = named.groupBy(F.col("m.model").alias("model"), F.col("m.parts").alias("parts"), F.col("m.part").alias("part")).agg(
+        F.min(F.struct("publish_ts", "seq")).alias("at")
+    )
+    models = parts.groupBy("model", "parts").agg(
+        F.max("at").alias("at"),
+        F.min("at.publish_ts").alias("since"),
+        F.array_sort(F.collect_list(F.struct("part", "at.seq"))).alias("messages"),
+    )
+    return models.select(
+        "at.publish_ts", "at.seq", F.col("messages.seq").alias("seqs"), "since", "parts",
+        (F.size("messages") == F.col("parts")).alias("complete"),
+    )
+
+
+def window_winners(accepted: DataFrame, *carried: str) -> DataFrame:
     """One row per 60-second publish window of accepted messages, with its winner's seq.
 
     Windows are epoch-aligned and half-open.  The winner is the greatest
-    ``(publish_ts, seq)``; ``n_messages`` counts distinct seqs.
+    ``(publish_ts, seq)``; ``n_messages`` counts distinct seqs.  ``carried``
+    names further columns to keep of the winner.
     """
     grouped = accepted.groupBy(F.window("publish_ts", WINDOW).alias("w")).agg(
-        F.max(F.struct("publish_ts", "seq")).alias("win"),
+        F.max(F.struct("publish_ts", "seq", *carried)).alias("win"),
         F.count_distinct("seq").alias("n_messages"),
     )
     return grouped.select(
@@ -161,25 +188,39 @@ def window_winners(accepted: DataFrame) -> DataFrame:
         F.col("w.end").alias("window_end"),
         F.col("win.seq").alias("seq"),
         F.col("n_messages").cast("bigint").alias("n_messages"),
+        *[F.col(f"win.{c}").alias(c) for c in carried],
     )
 
 
 def snapshots(messages: DataFrame, with_payload: bool = False) -> DataFrame:
-    """The winner of each publish window, on request with its message body.
+    """The winner of each publish window, on request with its message bodies.
 
     Winners are chosen on ``(publish_ts, seq)`` alone; their bodies are then
     fetched by seq, so the bodies of all other messages are never shuffled.
+    With bodies, a model in parts has a row for each: ``part`` numbers them
+    and ``closing`` marks the one that put the model in force.
     """
-    winners = window_winners(accepted_messages(messages))
+    models = arrived_models(accepted_messages(messages)).filter("complete")
     if not with_payload:
-        return winners
-    bodies = winners.join(messages.select("seq", "payload"), "seq").groupBy(*winners.columns).agg(F.max("payload").alias("payload"))
-    return bodies.select("window_start", "window_end", "seq", "payload", "n_messages")
+        return window_winners(models)
+    winners = window_winners(models, "seqs")
+    wanted = winners.select("window_start", "window_end", "seq", "n_messages", F.posexplode("seqs").alias("place", "message_seq"))
+    found = wanted.join(messages.select(F.col("seq").alias("message_seq"), "payload"), "message_seq")
+    bodies = found.groupBy(*wanted.columns).agg(F.max("payload").alias("payload"))
+    return bodies.select(
+        "window_start", "window_end", "seq", "payload", "n_messages",
+        (F.col("place") + 1).cast("bigint").alias("part"), (F.col("message_seq") == F.col("seq")).alias("closing"),
+    )
+
+
+def one_row_each(snaps: DataFrame) -> DataFrame:
+    """A snapshot table with one row per snapshot, the message that put it in force."""
+    return snaps.filter("closing") if "closing" in snaps.columns else snaps
 
 
 def snapshot_validity(snaps: DataFrame) -> DataFrame:
     """Each snapshot's interval in force: [window_end, next snapshot's window_end)."""
-    base = snaps.select("window_start", "window_end", "seq")
+    base = one_row_each(snaps).select("window_start", "window_end", "seq")
     led = lead_in_order(base, "window_start", "window_end", "valid_to", day_bucket(F.col("window_start")))
     return led.select(
         "window_start", "seq", F.col("window_end").alias("valid_from"), "valid_to"
@@ -196,66 +237,72 @@ def model_as_of(ticks: DataFrame, validity: DataFrame) -> DataFrame:
 
 
 def snapshot_impacts(snaps_with_payload: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """The impacts of each snapshot's winning message, tagged with window_start.
+    """The impacts of each snapshot's winning model, tagged with window_start.
 
     When ``scan`` (the table the snapshots were read from) arrives in fewer
     splits than cores, the winning bodies are spread over all cores before
     decoding.  Without a scan (a single snapshot, say) nothing is spread.
     """
-    source = spread(snaps_with_payload, "seq", source=scan) if scan is not None else snaps_with_payload
-    # A generator, so that the filter does not parse each body once more.
-    parsed = F.inline(F.array(F.struct(M.as_array(M.parse_body(F.col("payload"))).alias("elements"))))
-    decoded = source.select("window_start", "seq", parsed).filter("elements is not null")
+    part = F.col("part") if "part" in snaps_with_payload.columns else F.lit(1).cast("bigint")
+    bodies = snaps_with_payload.select("window_start", "seq", "payload", part.alias("part"))
+    source = spread(bodies, "seq", "part", source=scan) if scan is not None else bodies
+    # A generator, so that each body is parsed once, however often it is used above.
+    parsed = source.select("window_start", "seq", "part", F.inline(F.array(F.struct(M.parse_body(F.col("payload")).alias("doc")))))
+    decoded = parsed.select("window_start", "seq", "part", M.model_part(F.col("doc"), F.col("seq"))["rows"].alias("elements"))
     keys = ["window_start", "seq"]
-    return impacts_from_rows(winning_rows(decoded, keys), keys)
+    return impacts_from_rows(winning_rows(decoded, keys, "part"), keys)
 
 
-def _newest_accepted(messages: DataFrame):
-    """(window_start, publish_ts, seq) of the greatest accepted message, or None."""
-    accepted = accepted_messages(messages)
-    best = accepted.agg(
-        F.max(F.struct(F.window("publish_ts", WINDOW).start.alias("start"), "publish_ts", "seq")).alias("b")
+def _newest_model(messages: DataFrame, all_messages: bool):
+    """Time, seq and message seqs of the model that took effect last, or None.
+
+    Among only some of the messages a model in parts may look incomplete or
+    late, so any part there gives None too.
+    """
+    models = arrived_models(accepted_messages(messages))
+    best = models.agg(
+        F.max(F.when(F.col("complete"), F.struct("publish_ts", "seq", "seqs", "since"))).alias("b"),
+        F.max("parts").alias("parts"),
     )
-    # One row: the winner's keys, not its body.  Times pass through the driver
+    # One row: the winner's keys, not its bodies.  Times pass through the driver
     # as microseconds, which no local clock change makes ambiguous.
-    row = best.select(F.unix_micros("b.start").alias("start"), F.unix_micros("b.publish_ts").alias("publish_ts"), "b.seq").first()
-    return row if row.seq is not None else None
+    row = best.select(
+        F.unix_micros("b.publish_ts").alias("publish_ts"), F.unix_micros("b.since").alias("since"), "b.seq", "b.seqs", "parts"
+    ).first()
+    return row if row.seq is not None and (all_messages or row.parts == 1) else None
 
 
 def latest_snapshot(messages: DataFrame) -> DataFrame:
-    """The winning message of the latest window holding an accepted message.
+    """The winning model of the latest window in which one took effect, a row per message.
 
     The newest minute is tried first: its filter on publish_ts reaches the
     scan, so only recent data is read and parsed.  Only when that minute has
-    no decodable message are all messages searched.  The winner's body is
-    then fetched by seq (also pushed to the scan); only its keys pass
-    through the driver.
+    no decodable message, or a part of a larger model, are all messages
+    searched.  The winner's bodies are then fetched by seq (also pushed to the
+    scan); only its keys pass through the driver.
     """
+    none = "window_start timestamp, window_end timestamp, seq bigint, payload binary, part bigint"
     newest = messages.agg(F.unix_micros(F.max("publish_ts"))).first()[0]  # one scalar
     if newest is None:
-        return messages.sparkSession.createDataFrame(
-            [], "window_start timestamp, window_end timestamp, seq bigint, payload binary"
-        )
+        return messages.sparkSession.createDataFrame([], none)
     minute = floor_to(F.timestamp_micros(F.lit(newest)), 60 * MICROS_PER_SECOND)
-    winner = _newest_accepted(messages.filter(F.col("publish_ts") >= minute)) or _newest_accepted(messages)
+    winner = _newest_model(messages.filter(F.col("publish_ts") >= minute), False) or _newest_model(messages, True)
     if winner is None:
-        return messages.sparkSession.createDataFrame(
-            [], "window_start timestamp, window_end timestamp, seq bigint, payload binary"
-        )
-    chosen = messages.filter(
-        (F.col("seq") == F.lit(winner.seq)) & (F.col("publish_ts") == F.timestamp_micros(F.lit(winner.publish_ts)))
-    ).dropDuplicates(["seq"])
-    start = F.timestamp_micros(F.lit(winner.start))
+        return messages.sparkSession.createDataFrame([], none)
+    since, until = (F.timestamp_micros(F.lit(t)) for t in (winner.since, winner.publish_ts))
+    chosen = messages.filter(F.col("seq").isin(winner.seqs) & F.col("publish_ts").between(since, until)).dropDuplicates(["seq"])
+    start = floor_to(until, 60 * MICROS_PER_SECOND)
     return chosen.select(
         start.alias("window_start"),
         (start + F.expr("INTERVAL 60 SECONDS")).alias("window_end"),
-        "seq",
+        F.lit(winner.seq).alias("seq"),
         "payload",
+        F.array_position(F.lit(winner.seqs), F.col("seq")).alias("part"),
     )
 
 
 def latest_snapshot_impacts(messages: DataFrame) -> DataFrame:
-    """The impacts of the latest snapshot's winning message."""
+    """The impacts of the latest snapshot's winning model."""
     return snapshot_impacts(latest_snapshot(messages))
 
 
@@ -271,7 +318,7 @@ def model_coverage(snaps: DataFrame, impacts: DataFrame, shoppers: DataFrame) ->
         F.sum("n").alias("n_impacts"),
         F.count("known").alias("n_known_customers"),
     )
-    out = snaps.select("window_start", "seq").join(totals, "window_start", "left")
+    out = one_row_each(snaps).select("window_start", "seq").join(totals, "window_start", "left")
     return out.select(
         "window_start",
         "seq",
@@ -302,7 +349,7 @@ def customer_impact_changes(snaps: DataFrame, impacts: DataFrame) -> DataFrame:
     null) at the first snapshot without the pair.
     """
     ordered = ordinal_in_order(
-        snaps.select("window_start"), "window_start", "k", day_bucket(F.col("window_start"))
+        one_row_each(snaps).select("window_start"), "window_start", "k", day_bucket(F.col("window_start"))
     )
     obs = impacts.join(ordered, "window_start")
     pair = Window.partitionBy("customer_id", "product_id").orderBy("k")

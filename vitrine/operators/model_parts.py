@@ -62,18 +62,12 @@ def latest_complete_model(messages: DataFrame) -> DataFrame:
     messages: publish_ts, seq, payload.  A model counts from its last part to
     arrive.  A customer listed twice keeps the row of the later part.
     """
-    field = lambda name, kind: F.try_variant_get("doc", f"$.{name}", kind)
-    read = accepted_messages(messages).select(
-        "publish_ts", "seq",
-        F.coalesce(field("model", "string"), F.concat(F.lit("seq "), F.col("seq").cast("string"))).alias("model"),
-        F.coalesce(field("part", "bigint"), F.lit(1)).alias("part"),
-        F.coalesce(field("parts", "bigint"), F.lit(1)).alias("parts"),
-        F.coalesce("elements", field("rows", "array<variant>")).alias("elements"),
-    ).filter("elements is not null")
+    read = accepted_messages(messages).select("publish_ts", "seq", F.inline(F.array(M.model_part(F.col("doc"), F.col("seq"))))).filter("rows is not null")
     arrived = read.groupBy("model", "part", "parts").agg(F.min(F.struct("publish_ts", "seq")).alias("at"))
     complete = arrived.groupBy("model", "parts").agg(F.count("*").alias("n"), F.max("at").alias("at")).filter("n = parts")
     newest = complete.agg(F.max_by("model", "at")).scalar()
-    rows = winning_rows(read.withColumn("_newest", newest).filter("model = _newest"), ["part"])
+    chosen = read.withColumnRenamed("rows", "elements").withColumn("_newest", newest).filter("model = _newest")
+    rows = winning_rows(chosen, ["part"])
     chosen = rows.groupBy("customer_id").agg(F.max(F.struct("part", "impacts")).alias("r"))
     slots = chosen.select("customer_id", "r.part", F.posexplode("r.impacts").alias("slot", "impact")).filter("impact is not null")
     return slots.select("customer_id", M.slot_product_id(F.col("slot")).alias("product_id"), "impact", "part")

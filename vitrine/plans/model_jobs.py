@@ -19,7 +19,7 @@ def written_snapshots(spark: SparkSession, messages: DataFrame) -> DataFrame:
     """The snapshot table with winning payloads, written once to the work area.
 
     Jobs that both order snapshots and decode them read this table twice;
-    writing it (one row per minute with messages) keeps every message from
+    writing it (one row per minute and message of its model) keeps every message from
     being parsed twice and cuts the lineage for retries.
     """
     path = run_path(spark, "snapshots")
@@ -56,13 +56,13 @@ def latest_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_model_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the rejects table and the snapshot table; return the snapshots."""
+    """Write the rejects table and the snapshot table; return the snapshots, one row each."""
     messages = _messages(spark, data_dir)
     base = run_path(spark, "model_snapshots")
     model_ops.message_rejects(messages).write.parquet(f"{base}/rejects")
-    snaps = model_ops.snapshots(messages, with_payload=True)
-    snaps.select("window_start", "window_end", "seq", "payload", "n_messages").write.parquet(f"{base}/snapshots")
-    return spark.read.parquet(f"{base}/snapshots")
+    model_ops.snapshots(messages, with_payload=True).write.parquet(f"{base}/snapshots")
+    snaps = model_ops.one_row_each(spark.read.parquet(f"{base}/snapshots"))
+    return snaps.select("window_start", "window_end", "seq", "payload", "n_messages")
 
 
 def snapshot_validity(spark: SparkSession, data_dir: str) -> DataFrame:
