@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -54,6 +55,13 @@ def test_segments_are_maximal():
         assert all(a[1] <= b[0] for a, b in zip(found[:-1], found[1:], strict=True))
 
 
+def test_segments_of_falling_totals_take_linear_time():
+    scores = np.tile([1.0, -2.0], 200_000)
+    started = time.perf_counter()
+    assert len(toxicity.segments(scores)) == 200_000
+    assert time.perf_counter() - started < 10
+
+
 @pytest.mark.parametrize("job,label,least", [(toxicity.document_toxicity, "toxic", 0.85), (quality.document_quality, "quality", 0.9)])
 def test_classifiers_on_held_out_documents(spark, job, label, least):
     data = scale_dir("sf0.1")

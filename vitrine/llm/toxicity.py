@@ -51,27 +51,26 @@ def slots(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
 def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments as (start, end, total), disjoint and in order.
 
-    Keeps a stack of candidates with the running total before and behind each.
-    A new positive value joins the nearest earlier candidate that began lower
-    and ended no higher, if there is one.
+    Keeps a stack of candidates with the running total before and behind each,
+    and the place of the nearest earlier candidate that began lower.  A new
+    positive value joins that one if it ended no higher.  Following the links
+    skips candidates for good, so the scan takes linear time.
     """
     places = np.flatnonzero(scores > 0)
     if not len(places):
         return []
     before = np.concatenate([[0.0], np.cumsum(scores)])
-    stack: list[tuple[int, int, float, float]] = []
+    stack: list[tuple[int, int, float, float, int]] = []
     for i, low, high in zip(places.tolist(), before[places].tolist(), before[places + 1].tolist(), strict=True):
-        start, end = i, i + 1
-        while True:
-            j = len(stack) - 1
-            while j >= 0 and stack[j][2] >= low:
-                j -= 1
-            if j < 0 or stack[j][3] >= high:
-                break
-            start, low = stack[j][0], stack[j][2]
-            del stack[j:]
-        stack.append((start, end, low, high))
-    return [(a, b, high - low) for a, b, low, high in stack]
+        start, lower = i, len(stack) - 1
+        while lower >= 0 and stack[lower][2] >= low:
+            lower = stack[lower][4]
+        while lower >= 0 and stack[lower][3] < high:
+            start, _, low, _, next_lower = stack[lower]
+            del stack[lower:]
+            lower = next_lower
+        stack.append((start, i + 1, low, high, lower))
+    return [(a, b, high - low) for a, b, low, high, _ in stack]
 
 
 @dataclass(frozen=True)
