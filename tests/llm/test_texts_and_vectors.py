@@ -32,12 +32,26 @@ def test_byte_bpe_matches_the_library(spark):
     assert [got[i] for i in range(len(texts))] == [(ids, t or "") for ids, t in zip(want, texts, strict=True)]
 
 
-def test_token_counts_match_the_library(spark):
+@pytest.mark.parametrize("common_words", [0, 20, token_counts.COMMON_WORDS])
+def test_token_counts_match_the_library(spark, common_words):
     texts, path = odd_texts(), os.path.join(os.environ["TOKENIZER_DIR"], token_counts.MODEL_FILE)
     library = SentencePieceProcessor(model_file=path)
-    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
-    got = {r.i: r.n for r in rows.select("i", token_counts.token_count(F.col("text"), path).alias("n")).collect()}
-    assert [got[i] for i in range(len(texts))] == [len(library.encode(t or "")) for t in texts]
+    rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "row int, text string, word string")
+    counted = token_counts.with_token_counts(rows, path, "n", common_words)
+    assert counted.columns == ["row", "word", "n"]
+    assert {r.row: r.n for r in counted.collect()} == {i: len(library.encode(t or "")) for i, t in enumerate(texts)}
+
+
+def test_token_counts_of_a_table(spark, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.MODEL_FILE)
+    n = len(SentencePieceProcessor(model_file=path).encode("some é words"))
+    rows = [(1, "some é words"), (1, "some é words"), (None, "some é words"), (2, None), (3, ""), (4, "word " * 5000)]
+    for name, table in (("full", rows), ("none", [])):
+        spark.createDataFrame(table, "doc_id long, text string").write.parquet(f"{tmp_path}/{name}/documents.parquet")
+    found = sorted(token_counts.document_token_counts(spark, f"{tmp_path}/full").collect(), key=str)
+    assert [tuple(r) for r in found if r.doc_id != 4] == [(1, 13, n, False), (1, 13, n, False), (2, 0, 0, False), (3, 0, 0, False), (None, 13, n, False)]
+    assert [r.over_limit for r in found if r.doc_id == 4] == [True]
+    assert token_counts.document_token_counts(spark, f"{tmp_path}/none").count() == 0
 
 
 def best_segment(scores):

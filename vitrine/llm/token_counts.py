@@ -2,30 +2,35 @@
 
 No piece of the model reaches over the start of a run of spaces, so a text's
 count is the sum over its pre-tokens (a run of spaces and the word behind it).
-Each task counts the pieces of a distinct pre-token once and joins the counts
-to the pre-token frequencies of its documents; nothing is shuffled.
+The pieces of each distinct pre-token of the table are counted once.  These
+counts are then joined to every document's pre-token frequencies: common ones
+in place, from a table of limited size that all tasks get, the rest by a shuffle.
+
+A null or empty text has no tokens.  Texts of any length count in full, repeated
+rows each get their own count, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections import Counter
+from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from vitrine.llm.texts import read_documents
+from vitrine.llm.texts import read_documents, stored
 
 MODEL_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
-CACHE_WORDS = 400_000  # counts kept between batches; a full cache is emptied
+COMMON_WORDS = 200_000  # pre-tokens, at most, whose counts every task gets
+COMMON_BYTES = 64  # longer pre-tokens are never among them
 SPACE_MARK = "▁"  # stands for a space inside the model, in texts too
 PRE_TOKENS = re.compile(r" *[^ ]+| +")
 
-_counts: dict[bytes, dict[str, int]] = {}
 _models: dict[bytes, SentencePieceProcessor] = {}
 
 
@@ -37,41 +42,75 @@ def pre_tokens(text: str) -> list[str]:
     return [word[1:] for word in PRE_TOKENS.findall(" " + text)] if text else []
 
 
-def count_batch(model: bytes, texts: list[str | None]) -> list[int]:
-    """The number of tokens of each text; 0 for a null or empty one."""
-    if model not in _models:
-        _models[model] = SentencePieceProcessor(model_proto=model)
-    known = _counts.setdefault(model, {})
-    known[""] = 1  # one space at the end of a text
-    out = []
-    for text in texts:
-        words = pre_tokens(text or "")
-        new = [w for w in set(words) if w not in known]
-        if len(known) + len(new) > CACHE_WORDS:
-            known.clear()
-            known[""] = 1
-            new = [w for w in set(words) if w]
-        if new:
-            known.update(zip(new, map(len, _models[model].encode(new, num_threads=1)), strict=True))
-        out.append(sum(map(known.__getitem__, words)))
-    return out
-
-
-def token_count(text: Column, model_path: str) -> Column:
-    """Token count of a text column; the driver reads the model and ships it with the tasks."""
+def document_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct pre-tokens of each batch, with how many of its documents hold them."""
+    for batch in batches:
+        held: Counter[str] = Counter()
+        for text in batch["text"]:
+            held.update(set(pre_tokens(text.as_py() or "")))
+        yield pa.RecordBatch.from_arrays([pa.array(list(held), pa.string()), pa.array(list(held.values()), pa.int64())], ["word", "n_docs"])
+
+
+def piece_count(word: Column, model: bytes) -> Column:
+    """The number of pieces of a pre-token column."""
+
+    @F.arrow_udf("int")
+    def counted(words: pa.Array) -> pa.Array:
+        if model not in _models:
+            _models[model] = SentencePieceProcessor(model_proto=model)
+        pieces = _models[model].encode(words.to_pylist(), num_threads=1)
+        return pa.array([len(p) or 1 for p in pieces], pa.int32())  # the empty pre-token is a space at a text's end
+
+    return counted(word)
+
+
+def known_and_other(text: Column, common: dict[str, int]) -> Column:
+    """A text's tokens in common pre-tokens, and the frequencies of its other ones."""
+
+    @F.arrow_udf("known bigint, other array<struct<word:string,times:bigint>>")
+    def split(texts: pa.Array) -> pa.Array:
+        known, other = [], []
+        for text in texts:
+            total, rest = 0, []
+            for word, times in Counter(pre_tokens(text.as_py() or "")).items():
+                if word in common:
+                    total += times * common[word]
+                else:
+                    rest.append({"word": word, "times": times})
+            known.append(total)
+            other.append(rest)
+        kind = pa.list_(pa.struct([("word", pa.string()), ("times", pa.int64())]))
+        return pa.StructArray.from_arrays([pa.array(known, pa.int64()), pa.array(other, kind)], ["known", "other"])
+
+    return split(text)
+
+
+def with_token_counts(docs: DataFrame, model_path: str, column: str, common_words: int = COMMON_WORDS) -> DataFrame:
+    """``docs`` with each text replaced by its token count, as ``column``.
+
+    docs: text and at least one other column.  A pre-token is common when it
+    makes up more than one in ``common_words`` of all pairs of a document and a
+    pre-token, so there are never more of them than that, and no other one is
+    frequent enough to be a hot key.
+    """
     with open(model_path, "rb") as file:
         model = file.read()
+    words = docs.select("text").mapInArrow(document_words, "word string, n_docs bigint").groupBy("word").agg(F.sum("n_docs").alias("n_docs"))
+    counts = stored(words.select("word", "n_docs", piece_count(F.col("word"), model).alias("pieces")))
+    pairs = counts.agg(F.sum("n_docs")).first()[0] or 0
+    common = counts.filter((F.col("n_docs") * common_words > pairs) & (F.octet_length("word") <= COMMON_BYTES)).select("word", "pieces").toArrow()
+    lookup = dict(zip(common["word"].to_pylist(), common["pieces"].to_pylist(), strict=True))
 
-    @F.arrow_udf("bigint")
-    def counted(texts: pa.Array) -> pa.Array:
-        return pa.array(np.array(count_batch(model, texts.to_pylist()), dtype=np.int64))
-
-    return counted(text)
+    kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("text", column)])
+    found = stored(docs.select(F.monotonically_increasing_id().alias("row"), kept.alias("doc"), known_and_other(F.col("text"), lookup).alias("t")))
+    others = found.select("row", F.inline("t.other")).join(counts, "word").groupBy("row").agg(F.sum(F.col("times") * F.col("pieces")).alias("more"))
+    total = F.col("t.known") + F.coalesce("more", F.lit(0))
+    return found.join(others, "row", "left").select("doc.*", total.alias(column))
 
 
 def document_token_counts(spark, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Size and token count of every document: doc_id, n_bytes, n_tokens, over_limit."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    docs = read_documents(spark, data_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    counted = docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), token_count(F.col("text"), path).alias("n_tokens"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    counted = with_token_counts(read_documents(spark, data_dir).select("doc_id", size, "text"), path, "n_tokens")
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
