@@ -27,7 +27,7 @@ from vitrine.llm.texts import read_documents
 
 MODEL_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
-COMMON_WORDS = 200_000  # pre-tokens, at most, whose counts every task gets
+COMMON_WORDS = 400_000  # pre-tokens, at most, whose counts every task gets
 COMMON_BYTES = 64  # longer pre-tokens are never among them
 SPACE_MARK = "▁"  # stands for a space inside the model, in texts too
 PRE_TOKENS = re.compile(r" *[^ ]+| +")
