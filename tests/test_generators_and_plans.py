@@ -1,8 +1,11 @@
 """Generator invariants and the shape of the physical plans."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import scale_dir
+from vitrine.functions.draws import seeded_hash
+from vitrine.operators import synthetic
 from vitrine.plans import campaign_jobs, file_jobs, load_jobs, model_jobs, order_jobs
 
 
@@ -87,3 +90,15 @@ def test_newest_minute_filter_reaches_the_message_scan(spark):
     newest = messages.agg(F.max("publish_ts")).first()[0]
     recent = M.accepted_messages(messages.filter(F.col("publish_ts") >= F.lit(newest)))
     assert "GreaterThanOrEqual(publish_ts" in _plan(recent)
+
+
+@pytest.mark.parametrize("ranges", [1, 4, synthetic.HASH_RANGES])
+def test_samples_of_every_size_follow_the_hash_order(spark, monkeypatch, ranges):
+    monkeypatch.setattr(synthetic, "HASH_RANGES", ranges)
+    shoppers = spark.range(300).select(F.format_string("%05d", F.col("id") % 200).alias("customer_id"))
+    drawn = shoppers.distinct().select("customer_id", seeded_hash(7, "sample", F.col("customer_id")).alias("h")).collect()
+    order = [r.customer_id for r in sorted(drawn, key=lambda r: (r.h, r.customer_id))]
+    for k in (0, 1, 60, 200, 500):
+        sample = synthetic.sample_customers(shoppers, k, 7).collect()
+        assert [r.customer_id for r in sorted(sample, key=lambda r: r.i)] == order[:k]
+        assert sorted(r.i for r in sample) == list(range(min(k, 200)))

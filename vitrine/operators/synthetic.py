@@ -12,14 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import MICROS_PER_SECOND, utc_timestamp
-from vitrine.functions.draws import seeded_hash, uniform_cents, uniform_int
+from vitrine.functions.draws import HASH_SPACE, seeded_hash, uniform_cents, uniform_int
 
 DEFAULT_SEED = 42
 CREATED_AT = "2025-05-01T00:00:00Z"
 FIRST_ORDER_AT = "2025-05-01T09:00:00Z"
-# Sample sizes up to this many rows are drawn with a top-k; larger ones rank
-# the whole population with range partitioning.
-TOP_K_LIMIT = 100_000
+HASH_RANGES = 1 << 16  # ranges of the sampling hash whose ids are counted
 MAX_BASKET = 9
 
 
@@ -60,19 +58,18 @@ def sample_customers(shoppers: DataFrame, k: int = 500, seed: int = DEFAULT_SEED
     Ids are put in a random order by their seeded hash (ties by id); the
     i-th id of that order goes to order i.  Every k-subset is equally likely
     as far as the hash is uniform.
+
+    Ids are counted per hash range first.  Only the ranges up to the one in
+    which the k-th id falls are then sorted, each by itself.
     """
     ids = shoppers.select("customer_id").distinct()
     keyed = ids.select("customer_id", seeded_hash(seed, "sample", F.col("customer_id")).alias("h"))
-    order = [F.col("h").asc(), F.col("customer_id").asc()]
-    if k <= TOP_K_LIMIT:
-        # A top-k keeps at most k rows per task before one small merge.
-        drawn = keyed.orderBy(*order).limit(k)
-        ranked = drawn.withColumn("i", F.row_number().over(Window.orderBy(*order)) - 1)
-    else:
-        from vitrine.operators.sequencing import global_rank
-
-        ranked = global_rank(keyed, order, "rank").filter(F.col("rank") <= k)
-        ranked = ranked.withColumn("i", F.col("rank") - 1)
+    keyed = keyed.withColumn("range", F.floor(F.col("h") / (HASH_SPACE // HASH_RANGES)))
+    counted = keyed.groupBy("range").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("range")) - F.col("n")  # over one row a range
+    needed = counted.select("range", before.alias("before")).filter(F.col("before") < k)
+    place = F.row_number().over(Window.partitionBy("range").orderBy("h", "customer_id")) - 1
+    ranked = keyed.join(F.broadcast(needed), "range").withColumn("i", F.col("before") + place).filter(F.col("i") < k)
     return ranked.select(order_id(F.col("i")).alias("order_id"), "customer_id", F.col("i").cast("bigint").alias("i"))
 
 
