@@ -6,6 +6,8 @@ a message whose 60-second window ends at or before it is late and ignored.
 Each window is emitted once, when the watermark passes its end, with the
 winner among its on-time messages (greatest ``(publish_ts, seq)``).
 Undecodable messages go to a rejects sink and do not move the watermark.
+Every message must hold a whole model: the numbered parts of a larger one are
+put together by the batch snapshot jobs only, and count as empty models here.
 
 Spark's built-in watermark advances only between micro-batches, which
 matches this rule only with one message per batch.  The job therefore keeps
