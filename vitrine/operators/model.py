@@ -22,7 +22,6 @@ from vitrine.operators.sequencing import (
     as_of_interval_join,
     day_bucket,
     lead_in_order,
-    ordinal_in_order,
 )
 
 WINDOW = "60 seconds"
@@ -343,36 +342,27 @@ def impact_distribution(impacts: DataFrame) -> DataFrame:
 def customer_impact_changes(snaps: DataFrame, impacts: DataFrame) -> DataFrame:
     """Each snapshot at which a (customer, product) impact in force changes.
 
-    Only present impacts are stored; absence is inferred from gaps in the
-    snapshot ordinal, so the work is linear in impacts, not in pairs times
-    snapshots.  Appearing gives (null -> v), changing (v -> w), leaving (v ->
-    null) at the first snapshot without the pair.
+    Only present impacts are stored; absence is inferred where a pair's next
+    impact is not in the next snapshot, so the work is linear in impacts, not in
+    pairs times snapshots.  Appearing gives (null -> v), changing (v -> w),
+    leaving (v -> null) at the first snapshot without the pair.
     """
-    ordered = ordinal_in_order(
-        one_row_each(snaps).select("window_start"), "window_start", "k", day_bucket(F.col("window_start"))
-    )
-    obs = impacts.join(ordered, "window_start")
-    pair = Window.partitionBy("customer_id", "product_id").orderBy("k")
+    starts = one_row_each(snaps).select("window_start")
+    order = lead_in_order(starts, "window_start", "window_start", "following", day_bucket(F.col("window_start")))
+    # One row per publish minute is sent to the impacts, of which there may be
+    # thousands in each snapshot.
+    obs = impacts.join(F.broadcast(order), "window_start")
+    pair = Window.partitionBy("customer_id", "product_id").orderBy("window_start")
     obs = obs.select(
-        "customer_id", "product_id", "window_start", "k", "impact",
-        F.lag("k").over(pair).alias("prev_k"),
-        F.lag("impact").over(pair).alias("prev_value"),
-        F.lead("k").over(pair).alias("next_k"),
-    )
-    prev_impact = F.when(F.col("prev_k") == F.col("k") - 1, F.col("prev_value"))
-    entered = obs.select(
-        "customer_id", "product_id", "window_start",
-        prev_impact.alias("prev_impact"), "impact",
-    ).filter(~F.col("prev_impact").eqNullSafe(F.col("impact")))
-    gone = obs.filter(
-        F.col("next_k").isNull() | (F.col("next_k") > F.col("k") + 1)
-    ).select(
-        "customer_id", "product_id",
-        (F.col("k") + 1).alias("k"),
-        F.col("impact").alias("prev_impact"),
+        "customer_id", "product_id", "window_start", "following", "impact",
+        F.when(F.lag("following").over(pair) == F.col("window_start"), F.lag("impact").over(pair)).alias("prev_impact"),
+        F.lead("window_start").over(pair).alias("next_start"),
     )
-    left = gone.join(ordered, "k").select(
-        "customer_id", "product_id", "window_start", "prev_impact",
-        F.lit(None).cast("double").alias("impact"),
+    change = lambda start, before, after: F.struct(start.alias("window_start"), before.alias("prev_impact"), after.alias("impact"))
+    changed = ~F.col("prev_impact").eqNullSafe(F.col("impact"))
+    gone = F.col("following").isNotNull() & ~F.col("following").eqNullSafe(F.col("next_start"))
+    changes = F.array(
+        F.when(changed, change(F.col("window_start"), F.col("prev_impact"), F.col("impact"))),
+        F.when(gone, change(F.col("following"), F.col("impact"), F.lit(None).cast("double"))),
     )
-    return entered.unionByName(left)
+    return obs.select("customer_id", "product_id", F.inline(F.filter(changes, lambda c: c.isNotNull())))
