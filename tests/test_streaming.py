@@ -76,6 +76,17 @@ def test_landing_dedup_passes_each_line_once(spark):
     assert out.count() == 3 and out.distinct().count() == 3
 
 
+def test_landing_dedup_keeps_no_growing_state_and_every_load_date(spark):
+    root = run_path(spark, "dedup_state_test")
+    lines = [("1", "c", "00", 10.0, 1, datetime(2025, 5, 1), day) for day in ("", None, "2025-05-01")]
+    for step in range(2):  # the second part repeats the first
+        _land(spark, lines, LINE, f"{root}/in", step)
+        query = order_stream.start_dedup_stream(_source(spark, f"{root}/in", LINE), f"{root}/out", f"{root}/ck")
+        _drain(query)
+        assert not any(progress["stateOperators"] for progress in query.recentProgress)
+    assert sorted(map(str, order_stream.passed_lines(spark, f"{root}/out").collect())) == sorted(map(str, spark.createDataFrame(lines, LINE).collect()))
+
+
 def test_hourly_revenue_drops_late_hours_and_emits_each_hour_once(spark):
     root = run_path(spark, "revenue_test")
     d1 = datetime(2025, 5, 1, 10, 30)

@@ -1,8 +1,8 @@
 """Streaming jobs over landing order lines, one load date per micro-batch.
 
-* De-duplication of exact repeats uses Spark's streaming dropDuplicates,
-  which keeps every distinct line in state (a copy can arrive any time
-  later), so the file sink gets each line once.
+* De-duplication of exact repeats compares a batch with the lines passed on
+  before.  Copies share their load date, so only those of the same load dates
+  are read, and no state grows with the table.
 * Hourly revenue uses a watermark one hour behind the latest order_date of
   earlier load dates; an hour is late when it ends at or before it, and is
   emitted once the watermark of a later load date passes its end.
@@ -23,26 +23,29 @@ LANDING_SCHEMA = (
     "order_id string, customer_id string, product_id string, product_price double, "
     "order_quantity bigint, order_date timestamp, dt_refe_crga string"
 )
-
-
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each distinct landing line once, however far apart its copies arrive."""
-    return lines.dropDuplicates(LANDING_COLUMNS)
+_FOLDER = "load_day"  # lines are stored in a folder for each load date
+_STORED_SCHEMA = f"{LANDING_SCHEMA}, {_FOLDER} string"
 
 
 def start_dedup_stream(lines: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
-    """Start the landing de-duplication stream into a parquet sink (exactly once)."""
-    writer = (
-        distinct_lines(lines)
-        .writeStream.format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+    """Start the landing de-duplication stream: each distinct line once, however far apart its copies arrive.
+
+    A batch that runs again replaces its own output, so stops and restarts
+    neither lose nor repeat a line.  ``passed_lines`` reads the result.
+    """
+    spark = lines.sparkSession
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: new_lines(spark, batch, batch_id, out_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def passed_lines(spark: SparkSession, out_path: str) -> DataFrame:
+    """The distinct lines that a de-duplication stream has passed on so far."""
+    return sinks.read_sink(spark, out_path, _STORED_SCHEMA).select(*LANDING_COLUMNS)
+
+
 def start_revenue_stream(lines: DataFrame, root: str, available_now: bool = True):
     """Hourly revenue of landing lines whose load dates arrive in ascending order.
 
@@ -84,23 +87,26 @@ _PART_SCHEMA = HOUR_SCHEMA + ", dt_refe_crga string, top timestamp"
 CLOSED, OPEN, META = "closed", "open", "meta"
 
 
-def new_lines(spark: SparkSession, batch: DataFrame, batch_id: int, paths: RevenuePaths) -> DataFrame:
+def new_lines(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> DataFrame:
     """The batch's distinct lines that no earlier batch had, written once per batch.
 
-    Exact repeats share their load date, so only the partitions of the load
+    Exact repeats share their load date, so only the folders of the load
     dates in the batch are read.
     """
-    dated = batch.filter(F.col("dt_refe_crga") != F.lit("")).select(*LANDING_COLUMNS)
-    dates = [r[0] for r in dated.select("dt_refe_crga").distinct().collect()]  # a few per batch
-    seen = sinks.read_sink(spark, paths.lines, LANDING_SCHEMA, before=batch_id).filter(F.col("dt_refe_crga").isin(dates))
-    fresh = dated.subtract(seen.select(*LANDING_COLUMNS))
-    sinks.write_batch(fresh, paths.lines, batch_id, partition_by="dt_refe_crga")
-    return sinks.read_sink(spark, paths.lines, LANDING_SCHEMA, only=batch_id)
+    # A folder name cannot tell an empty load date from none, hence the prefix.
+    day = F.coalesce(F.concat(F.lit("day "), F.col("dt_refe_crga")), F.lit("none"))
+    dated = batch.select(*LANDING_COLUMNS, day.alias(_FOLDER))
+    days = [r[0] for r in dated.select(_FOLDER).distinct().collect()]  # a few per batch
+    seen = sinks.read_sink(spark, root, _STORED_SCHEMA, before=batch_id).filter(F.col(_FOLDER).isin(days))
+    both = dated.withColumn("_seen", F.lit(0)).unionByName(seen.withColumn("_seen", F.lit(1)))
+    fresh = both.groupBy(*LANDING_COLUMNS, _FOLDER).agg(F.max("_seen").alias("_seen")).filter("_seen = 0").drop("_seen")
+    sinks.write_batch(fresh, root, batch_id, partition_by=_FOLDER)
+    return sinks.read_sink(spark, root, _STORED_SCHEMA, only=batch_id).select(*LANDING_COLUMNS)
 
 
 def process_revenue_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: RevenuePaths) -> None:
     """Advance the hourly revenue by one micro-batch."""
-    lines = new_lines(spark, batch, batch_id, paths)
+    lines = new_lines(spark, batch.filter(F.col("dt_refe_crga") != F.lit("")), batch_id, paths.lines)
     tops = lines.groupBy("dt_refe_crga").agg(F.max("order_date").alias("top"))
     open_hours = spark.createDataFrame([], HOUR_SCHEMA)
     if batch_id > 0:
