@@ -3,6 +3,9 @@
 from datetime import datetime, timedelta
 
 from vitrine.operators import model as M
+from vitrine.operators import orders as O
+from vitrine.operators import partitioning
+from vitrine.streaming import order_stream
 
 DAY = datetime(2025, 5, 1)
 
@@ -20,3 +23,14 @@ def test_impact_changes_never_gather_the_impacts(spark):
     # However small the planner takes the impacts for, the list of snapshots is what goes to all tasks.
     plan = M.customer_impact_changes(snaps, impacts)._jdf.queryExecution().executedPlan().toString()
     assert "BuildRight" in plan and "BuildLeft" not in plan
+
+
+def landing_of(spark, n):
+    rows = [(str(i), "c", "00", 1.0, 1, DAY, "2025-05-01") for i in range(n)]
+    return spark.createDataFrame(rows, order_stream.LANDING_SCHEMA)
+
+
+def test_large_landing_tables_get_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 10)
+    current = O.current_order_lines(landing_of(spark, 400))
+    assert current.rdd.getNumPartitions() == 40 and current.count() == 400
