@@ -2,6 +2,8 @@
 
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from vitrine.operators import model as M
 from vitrine.operators import orders as O
 from vitrine.operators import partitioning
@@ -34,3 +36,9 @@ def test_large_landing_tables_get_more_partitions(spark, monkeypatch):
     monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 10)
     current = O.current_order_lines(landing_of(spark, 400))
     assert current.rdd.getNumPartitions() == 40 and current.count() == 400
+
+
+def test_baskets_are_built_where_the_current_lines_are(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 10)
+    baskets = O.current_order_lines(landing_of(spark, 400)).groupBy("order_id").agg(F.collect_list("product_id"))
+    assert baskets.rdd.getNumPartitions() == 40
