@@ -42,3 +42,10 @@ def test_baskets_are_built_where_the_current_lines_are(spark, monkeypatch):
     monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 10)
     baskets = O.current_order_lines(landing_of(spark, 400)).groupBy("order_id").agg(F.collect_list("product_id"))
     assert baskets.rdd.getNumPartitions() == 40
+
+
+def test_all_tables_behind_the_purchases_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 10)
+    landing = landing_of(spark, 200)
+    purchases = partitioning.by_key(landing.union(landing), "order_id", "product_id", sources=[landing, landing])
+    assert purchases.rdd.getNumPartitions() == 40

@@ -13,6 +13,7 @@ from vitrine.operators import customers as CU
 from vitrine.operators import model as model_ops
 from vitrine.operators import offers as O
 from vitrine.operators.orders import current_order_lines
+from vitrine.operators.partitioning import by_key
 from vitrine.plans.campaign_jobs import _CAMPAIGN_CTE, DEFAULT_RULES
 from vitrine.plans.customer_jobs import CONTACTABLE_CUSTOMERS_SQL, LATEST_SHOPPER_RECORD_SQL
 from vitrine.plans.model_jobs import late_accepted, written_snapshots
@@ -39,9 +40,10 @@ def best_offer_mailing(spark: SparkSession, data_dir: str, day_value: int = 10,
 
 def repurchase_reminders(spark: SparkSession, data_dir: str, run_day: str = "2025-05-15", min_days: int = 3) -> DataFrame:
     """Contactable customers who are due to buy a product again by their own past rhythm."""
-    recent = current_order_lines(tables.order_landing(spark, data_dir))
+    landing, past = tables.order_landing(spark, data_dir), tables.past_orders(spark, data_dir)
     columns = ["customer_id", "product_id", "order_date", "order_quantity"]
-    purchases = tables.past_orders(spark, data_dir).select(columns).unionByName(recent.select(columns)).filter("order_quantity > 0")
+    purchases = past.select(columns).unionByName(current_order_lines(landing).select(columns)).filter("order_quantity > 0")
+    purchases = by_key(purchases.drop("order_quantity"), "customer_id", "product_id", sources=[landing, past])
     contacts = CU.contactable_customers(CU.latest_shopper_record(tables.shoppers(spark, data_dir)))
     due = O.repurchases_due(purchases, run_day, min_days).join(contacts, "customer_id")
     return due.select("customer_id", "email", "product_id", "n_days", "last_day", "mean_gap", "due_day")
