@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from vitrine.operators import model as M
 from vitrine.operators import orders as O
 from vitrine.operators import partitioning
+from vitrine.plans import load_jobs
 from vitrine.streaming import order_stream
 
 DAY = datetime(2025, 5, 1)
@@ -49,3 +50,9 @@ def test_all_tables_behind_the_purchases_are_counted(spark, monkeypatch):
     landing = landing_of(spark, 200)
     purchases = partitioning.by_key(landing.union(landing), "order_id", "product_id", sources=[landing, landing])
     assert purchases.rdd.getNumPartitions() == 40
+
+
+def test_a_task_writes_one_part_of_the_current_orders(spark):
+    lines = O.current_order_lines(landing_of(spark, 400))
+    places = load_jobs._dealt(lines, 16).select("key_part", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(places) == 16 and len({place.task for place in places}) == 16

@@ -148,7 +148,7 @@ def order_reload_by_date(spark: SparkSession, data_dir: str, namespace_of=None)
     return spark.table(CAT.quoted(database, "orders_by_load")).select(*O.ORDER_COLUMNS, "load_date")
 
 
-LINES_PER_PART = 5_000_000  # lines of the first load that share a partition of the current table
+LINES_PER_PART = 2_000_000  # lines of the first load that share a partition of the current table
 MIN_PARTS = 16
 _PARTS_PROPERTY = "vitrine.key_parts"
 _CURRENT_COLUMNS = [*O.ORDER_COLUMNS, "load_date"]
@@ -158,6 +158,11 @@ def _key_part(parts: int) -> Column:
     return F.pmod(F.xxhash64(*O.KEY), F.lit(parts)).cast("int")
 
 
+def _dealt(lines: DataFrame, parts: int) -> DataFrame:
+    """Lines with their ``key_part``, the lines of each part in a partition of their own."""
+    return lines.withColumn("key_part", _key_part(parts)).repartitionById(parts, F.col("key_part"))
+
+
 def merge_current_orders(spark: SparkSession, incoming: DataFrame, database: str, table: str = "orders_current") -> DataFrame:
     """Merge landing lines into the current orders table by (order_id, product_id).
 
@@ -167,7 +172,8 @@ def merge_current_orders(spark: SparkSession, incoming: DataFrame, database: str
     keys fall into and rewrites only those in which a line wins, so a small
     load leaves most files alone, and one that repeats writes nothing.
 
-    The first load fixes the number of partitions by its size.  Spark moves
+    The first load fixes the number of partitions by its size, and each is
+    written by a task of its own, since writing sorts its lines.  Spark moves
     rewritten partitions into place after all of them are complete.
     """
     qualified = CAT.quoted(database, table)
@@ -179,7 +185,7 @@ def merge_current_orders(spark: SparkSession, incoming: DataFrame, database: str
             "order_quantity bigint, order_date timestamp, load_date string, key_part int) "
             f"USING parquet PARTITIONED BY (key_part) TBLPROPERTIES ('{_PARTS_PROPERTY}' = '{parts}')"
         )
-        best.withColumn("key_part", _key_part(parts)).repartition(parts, "key_part").write.insertInto(qualified)
+        _dealt(best, parts).write.insertInto(qualified)
         return spark.table(qualified).select(_CURRENT_COLUMNS)
     parts = int(spark.sql(f"SHOW TBLPROPERTIES {qualified} ('{_PARTS_PROPERTY}')").first()["value"])
     path = run_path(spark, "order_merge")
@@ -196,7 +202,8 @@ def merge_current_orders(spark: SparkSession, incoming: DataFrame, database: str
         kept = current.filter(F.col("key_part").isin(changed)).join(winners, ["key_part", *O.KEY], "left_anti")
         rewritten = kept.select(winners.columns).unionByName(winners)
         with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            rewritten.repartition(len(changed), "key_part").write.insertInto(qualified, overwrite=True)
+            place = F.array_position(F.lit(changed), F.col("key_part")).cast("int") - 1
+            rewritten.repartitionById(len(changed), place).write.insertInto(qualified, overwrite=True)
     return spark.table(qualified).select(_CURRENT_COLUMNS)
 
 
