@@ -4,10 +4,11 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from tests.support import scale_dir
 from vitrine.operators import model as M
 from vitrine.operators import orders as O
 from vitrine.operators import partitioning
-from vitrine.plans import load_jobs
+from vitrine.plans import learning_jobs, load_jobs
 from vitrine.streaming import order_stream
 
 DAY = datetime(2025, 5, 1)
@@ -56,3 +57,8 @@ def test_a_task_writes_one_part_of_the_current_orders(spark):
     lines = O.current_order_lines(landing_of(spark, 400))
     places = load_jobs._dealt(lines, 16).select("key_part", F.spark_partition_id().alias("task")).distinct().collect()
     assert len(places) == 16 and len({place.task for place in places}) == 16
+
+
+def test_holdout_steps_read_the_units_and_not_the_order_lines(spark):
+    found = learning_jobs.holdout_lift(spark, scale_dir("sf0.001"))
+    assert found.inputFiles() and all("holdout_units" in file for file in found.inputFiles())

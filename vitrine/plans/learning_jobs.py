@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.dates import MICROS_PER_DAY
+from vitrine.functions.dates import MICROS_PER_DAY, utc_day
 from vitrine.operators import learning as LEARN
 from vitrine.operators import model_parts
 from vitrine.operators.orders import current_order_lines
@@ -78,7 +78,14 @@ def holdout_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row: n_customers, model_hit_rate and prior_hit_rate, the
     share of held-out units whose product is the customer's top-scored one.
     """
-    lines = current_order_lines(tables.order_landing(spark, data_dir))
+    # The split falls on the start of a day, so units per customer, product and
+    # day are all that the steps below need; they read them many times.
+    day = F.timestamp_micros(F.unix_date(utc_day(F.col("order_date"))).cast("bigint") * MICROS_PER_DAY)
+    units = F.sum(F.greatest("order_quantity", F.lit(0))).alias("order_quantity")
+    path = run_path(spark, "holdout_units")
+    current = current_order_lines(tables.order_landing(spark, data_dir))
+    current.groupBy("customer_id", "product_id", day.alias("order_date")).agg(units).write.parquet(path)
+    lines = spark.read.parquet(path)
     split = split_time(lines)
     train = lines.filter(F.col("order_date") < split)
     test = lines.filter((F.col("order_date") >= split) & (F.col("order_quantity") > 0))
