@@ -62,3 +62,9 @@ def test_a_task_writes_one_part_of_the_current_orders(spark):
 def test_holdout_steps_read_the_units_and_not_the_order_lines(spark):
     found = learning_jobs.holdout_lift(spark, scale_dir("sf0.001"))
     assert found.inputFiles() and all("holdout_units" in file for file in found.inputFiles())
+
+
+def test_landing_quality_shuffles_the_lines_once(spark):
+    catalog = spark.createDataFrame([("00", 1.0)], "product_id string, product_price double")
+    plan = O.landing_quality_report(landing_of(spark, 40), catalog)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(order_id") == 1
