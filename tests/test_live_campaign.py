@@ -2,12 +2,13 @@
 
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from vitrine.operators import campaign as C
 from vitrine.session import run_path
-from vitrine.streaming import live_campaign, sinks
+from vitrine.streaming import live_campaign, model_stream, sinks
 
 START = datetime(2025, 5, 1, 9)
 INPUT = "publish_ts timestamp, seq bigint, payload binary, tick_id bigint, tick_ts timestamp, day_value bigint"
@@ -77,3 +78,24 @@ def test_ticks_wait_for_their_model_however_inputs_interleave(spark, batches):
         assert report[t].sum_price == pytest.approx(default + 100 * (1 - impact / 2))
     sent = C.decode_sale_messages(sinks.published(spark, target)).collect()
     assert len(sent) == 24 and sum(r.product_price for r in sent) == pytest.approx(sum(r.sum_price for r in report.values()))
+
+
+def test_text_messages_are_compressed_unless_the_target_says_otherwise(spark):
+    sales = spark.createDataFrame([('{"a":1}'.encode(),)] * 20_000, "value binary")
+    size = {}
+    for compression in (None, "none"):
+        target = sinks.Target("text", run_path(spark, "publish_size"), {"compression": compression} if compression else {})
+        assert sinks.publish(sales, target, 0) and values(spark, target) == Counter({'{"a":1}': 20_000})
+        folder = sinks.batch_path(target.path, 0).removeprefix("file:")
+        size[compression] = sum(file.stat().st_size for file in Path(folder).glob("part-*"))
+    assert size[None] * 10 < size["none"]
+
+
+def test_bodies_are_kept_for_snapshots_and_open_windows_only(spark):
+    paths = live_campaign.LivePaths(run_path(spark, "live_bodies")).model
+    for i, rows in enumerate((MODELS[:2], MODELS[2:], CLOSING)):
+        model_stream.process_batch(spark, spark.createDataFrame(rows, INPUT).select("publish_ts", "seq", "payload"), i, paths)
+    kept = spark.read.parquet(paths.batches)
+    assert {r.kind for r in kept.filter("payload is not null").collect()} == {model_stream.SNAPSHOT, model_stream.OPEN}
+    bodies = {r.seq: bytes(r.payload) for r in model_stream.snapshot_table(spark, paths).collect()}
+    assert bodies == {m[1]: bytes(m[2]) for m in MODELS if m[1] in (2, 3, 5)}

@@ -58,13 +58,13 @@ class ModelStreamPaths:
         return f"{self.root}/checkpoint"
 
 
-def _parts(df: DataFrame, kind: str) -> DataFrame:
-    """``df`` widened to the common batch layout, tagged with ``kind``."""
+def _parts(df: DataFrame, kind: str | F.Column) -> DataFrame:
+    """``df`` widened to the common batch layout, tagged with ``kind``, a name or a column of names."""
     spark = df.sparkSession
     layout = spark.createDataFrame([], _PART_SCHEMA)
     cols = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
             for f in layout.schema.fields]
-    return df.select(*cols, F.lit(kind).alias(sinks.KIND_COLUMN))
+    return df.select(*cols, (F.lit(kind) if isinstance(kind, str) else kind).alias(sinks.KIND_COLUMN))
 
 
 def _previous_state(spark: SparkSession, paths: ModelStreamPaths, batch_id: int):
@@ -86,7 +86,11 @@ def _timestamp(value) -> F.Column:
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: ModelStreamPaths) -> None:
-    """Advance the model stream by one micro-batch, in one write."""
+    """Advance the model stream by one micro-batch, in one write.
+
+    Order, lateness and winners need only ``(publish_ts, seq)``; the bodies
+    join the winners at the end, so those of other messages are not moved.
+    """
     watermark, last_seq, open_windows = _previous_state(spark, paths, batch_id)
     fresh = batch if last_seq is None else batch.filter(F.col("seq") > F.lit(last_seq))
     # Copies of a message within the batch share its seq; keep one.
@@ -95,11 +99,11 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: M
     ).persist()
     try:
         rejects = classified.filter(F.col("reason").isNotNull()).select("seq", "publish_ts", "reason", "n_bytes")
-        accepted = classified.filter(F.col("reason").isNull())
+        accepted = classified.filter(F.col("reason").isNull()).select("seq", "publish_ts")
         marked = running_max_before(accepted, "seq", "publish_ts", "_before", block_bucket(F.col("seq")))
         window = F.window("publish_ts", model_ops.WINDOW)
         marked = marked.select(
-            "seq", "publish_ts", "payload", window.alias("w"),
+            "seq", "publish_ts", window.alias("w"),
             F.greatest(F.col("_before"), _timestamp(watermark)).alias("watermark"),
         )
         is_late = F.coalesce(F.col("w.end") <= F.col("watermark"), F.lit(False))
@@ -109,15 +113,14 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: M
         advancing = marked.filter(F.col("watermark").isNull() | (F.col("publish_ts") > F.col("watermark")))
         on_time = marked.filter(~is_late).select(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-            "seq", "publish_ts", "payload",
-        )
-        winners = on_time.unionByName(open_windows).groupBy("window_start", "window_end").agg(
-            F.max(F.struct("publish_ts", "seq", "payload")).alias("win")
-        ).select(
-            "window_start", "window_end",
-            F.col("win.seq").alias("seq"), F.col("win.publish_ts").alias("publish_ts"),
-            F.col("win.payload").alias("payload"),
+            "seq", "publish_ts",
         )
+        winners = on_time.unionByName(open_windows.drop("payload")).groupBy("window_start", "window_end").agg(
+            F.max(F.struct("publish_ts", "seq")).alias("win")
+        ).select("window_start", "window_end", "win.seq", "win.publish_ts")
+        # A message of an open window came in an earlier batch, so no seq is there twice.
+        bodies = classified.select("seq", "payload").unionByName(open_windows.select("seq", "payload"))
+        winners = winners.join(bodies, "seq")
         totals = classified.agg(
             F.max(F.when(F.col("reason").isNull(), F.col("publish_ts"))).alias("top"),
             F.max("seq").alias("top_seq"),
@@ -131,8 +134,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: M
             _parts(rejects, REJECT)
             .unionByName(_parts(late, LATE))
             .unionByName(_parts(advancing, PROGRESS))
-            .unionByName(_parts(winners.filter(closed), SNAPSHOT))
-            .unionByName(_parts(winners.filter(~closed), OPEN))
+            .unionByName(_parts(winners, F.when(closed, SNAPSHOT).otherwise(OPEN)))
             .unionByName(_parts(meta, META))
         )
         sinks.write_batch_parts(parts, paths.batches, batch_id)

@@ -78,13 +78,16 @@ def publish(messages: DataFrame, target: Target, batch_id: int) -> bool:
     """Publish one batch of binary ``value`` messages; false when it was committed before.
 
     The text format gets one message a line, every other one the binary column.
+    Text is compressed with gzip unless the target's options name another
+    ``compression``: messages repeat their keys, and plain text takes far more room.
     """
     spark = messages.sparkSession
     if committed_batches(spark, target).filter(F.col(BATCH_COLUMN) == batch_id).count():
         return False
     value = F.decode("value", "UTF-8").alias("value") if target.format == "text" else F.col("value")
     folder = batch_path(target.path, batch_id)
-    messages.select(value).write.mode("overwrite").format(target.format).options(**target.options).save(folder)
+    options = {"compression": "gzip", **target.options} if target.format == "text" else target.options
+    messages.select(value).write.mode("overwrite").format(target.format).options(**options).save(folder)
     written = _read_messages(spark, target, folder).count()
     spark.range(1).select(F.lit(written).cast("bigint").alias("n_messages")).coalesce(1).write.mode("overwrite").parquet(
         batch_path(target.commits, batch_id)
