@@ -5,10 +5,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from tests.support import scale_dir
+from vitrine.functions import messages
 from vitrine.operators import model as M
 from vitrine.operators import orders as O
 from vitrine.operators import partitioning
 from vitrine.plans import learning_jobs, load_jobs
+from vitrine.session import run_path
 from vitrine.streaming import order_stream
 
 DAY = datetime(2025, 5, 1)
@@ -68,3 +70,18 @@ def test_landing_quality_shuffles_the_lines_once(spark):
     catalog = spark.createDataFrame([("00", 1.0)], "product_id string, product_price double")
     plan = O.landing_quality_report(landing_of(spark, 40), catalog)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(order_id") == 1
+
+
+def test_a_body_is_parsed_once(spark):
+    bodies = spark.createDataFrame([(b"[1]",)], "payload binary")
+    plan = bodies.select(F.inline(F.array(F.struct(messages.parse_body(F.col("payload")).alias("doc")))))
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
+def test_each_file_of_a_dense_table_gets_a_task(spark):
+    path = run_path(spark, "dense")
+    spark.range(0, 2000, 1, 20).write.parquet(path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    read = partitioning.file_per_task(spark, path)
+    assert read.count() == 2000 and read.rdd.getNumPartitions() > spark.read.parquet(path).rdd.getNumPartitions()
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before

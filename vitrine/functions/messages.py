@@ -47,12 +47,15 @@ def parse_body(body: Column) -> Column:
     The parser stops behind the first value.  The text is therefore parsed as
     the first of two array items, the second being a mark that the text cannot
     contain, its own hash: only one complete value leaves exactly these two.
+    The items go through a lambda, so that the text is parsed once, not each
+    time they are looked at.
     """
     text = body_text(body)
     mark = F.md5(body)
     items = as_array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))))
-    whole = (F.size(items) == 2) & (F.try_variant_get(F.get(items, 1), "$", "string") == mark)
-    return F.when(whole, F.get(items, 0))
+    whole = lambda p: (F.size(p["items"]) == 2) & (F.try_variant_get(F.get(p["items"], 1), "$", "string") == p["mark"])
+    parsed = F.array(F.struct(items.alias("items"), mark.alias("mark")))
+    return F.get(F.transform(parsed, lambda p: F.when(whole(p), F.get(p["items"], 0))), 0)
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -83,21 +86,23 @@ def as_array(value: Column) -> Column:
     return F.try_variant_get(value, "$", "array<variant>")
 
 
-def model_part(doc: Column, seq: Column) -> Column:
+def model_part(doc: Column, seq: Column, with_rows: bool = True) -> Column:
     """Which model a message belongs to, and as which of how many parts: model, part, parts, rows.
 
     A numbered part of a larger model is an object of its own kind.  Any other
     message is a model by itself, part 1 of 1, named by its seq; ``rows`` is
-    null when it is not an array, which makes it an empty model.
+    null when it is not an array, which makes it an empty model.  Taking the
+    rows out copies them, so they can be left out where only the names count.
     """
     field = lambda name, kind: F.try_variant_get(doc, f"$.{name}", kind)
     model, part, parts, rows = field("model", "string"), field("part", "bigint"), field("parts", "bigint"), field("rows", "array<variant>")
     numbered = model.isNotNull() & part.between(1, parts) & rows.isNotNull()
     one = F.lit(1).cast("bigint")
-    return F.when(
-        numbered, F.struct(F.concat(F.lit("model "), model).alias("model"), part.alias("part"), parts.alias("parts"), rows.alias("rows"))
-    ).otherwise(
-        F.struct(F.concat(F.lit("seq "), seq.cast("string")).alias("model"), one.alias("part"), one.alias("parts"), as_array(doc).alias("rows"))
+    found = lambda name, part, parts, rows: F.struct(
+        name.alias("model"), part.alias("part"), parts.alias("parts"), *([rows.alias("rows")] if with_rows else [])
+    )
+    return F.when(numbered, found(F.concat(F.lit("model "), model), part, parts, rows)).otherwise(
+        found(F.concat(F.lit("seq "), seq.cast("string")), one, one, as_array(doc))
     )
 
 
@@ -125,26 +130,22 @@ def is_full_row(items: Column, width: int = MODEL_WIDTH) -> Column:
     )
 
 
-def impact_value(value: Column) -> Column:
-    """An impact item as a finite double, or null.
+def impact_values(row: Column, width: int = MODEL_WIDTH) -> Column:
+    """The impacts of a full row, a VARIANT, as finite doubles, with null for what is none.
 
     JSON numbers count, and so do quoted strings holding a decimal number.
     Nulls, other text, booleans, nested values and non-finite numbers do not.
+    The text of an item tells them apart, and one call gives those of a whole row.
     """
-    kind = F.schema_of_variant(value)
-    as_number = F.when(kind.rlike(_NUMBER_TYPES), F.try_variant_get(value, "$", "double"))
-    text = F.variant_get(value, "$", "string")
-    as_text = F.when(
-        (kind == F.lit("STRING")) & text.rlike(_NUMBER_TEXT), text.cast("double")
-    )
-    number = F.coalesce(as_number, as_text)
-    finite = ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))
-    return F.when(finite, number)
+    texts = F.slice(F.try_variant_get(row, "$", "array<string>"), 2, width)
+    numbers = F.transform(texts, lambda text: F.when(text.rlike(_NUMBER_TEXT), text.cast("double")))
+    return F.transform(numbers, lambda x: F.when(F.abs(x) < F.lit(float("inf")), x))
 
 
 def slot_product_id(slot: Column) -> Column:
     """Slot ``j`` of a model row means product ``%02d`` of ``j``."""
-    return F.format_string("%02d", slot)
+    digits = slot.cast("string")
+    return F.when(slot < 10, F.concat(F.lit("0"), digits)).otherwise(digits)
 
 
 def slot_model_key(slot: Column) -> Column:

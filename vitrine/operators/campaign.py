@@ -274,9 +274,12 @@ def impact_lookup(shoppers: DataFrame, catalog: DataFrame, impacts: DataFrame, r
 
 
 def encode_sale_messages(sales: DataFrame) -> DataFrame:
-    """Each sale as one UTF-8 JSON object in a binary ``value`` column."""
+    """Each sale as one UTF-8 JSON object in a binary ``value`` column.
+
+    Spark keeps text as UTF-8, so its bytes are taken as they are.
+    """
     body = F.to_json(F.struct("customer_id", "product_id", "product_price", "order_quantity"))
-    return sales.select(F.encode(body, "UTF-8").alias("value"))
+    return sales.select(body.cast("binary").alias("value"))
 
 
 SALE_MESSAGE_SCHEMA = (
@@ -286,5 +289,5 @@ SALE_MESSAGE_SCHEMA = (
 
 def decode_sale_messages(messages: DataFrame) -> DataFrame:
     """Parse sale messages back to their four fields."""
-    parsed = F.from_json(F.decode(F.col("value"), "UTF-8"), SALE_MESSAGE_SCHEMA)
+    parsed = F.from_json(F.col("value").cast("string"), SALE_MESSAGE_SCHEMA)
     return messages.select(parsed.alias("sale")).select("sale.*")

@@ -101,13 +101,13 @@ def winning_rows(decoded: DataFrame, keys: list[str], part: str | None = None) -
     """
     exploded = decoded.select(*keys, *([part] if part else []), F.posexplode("elements").alias("pos", "element"))
     place = F.struct(part, "pos") if part else F.col("pos")
-    rows = exploded.select(*keys, place.alias("pos"), M.as_array(F.col("element")).alias("items"))
+    rows = exploded.select(*keys, place.alias("pos"), "element", M.as_array(F.col("element")).alias("items"))
     full = rows.filter(M.is_full_row(F.col("items")))
     scored = full.select(
         *keys,
         "pos",
         M.id_text(F.get(F.col("items"), 0)).alias("customer_id"),
-        F.transform(F.slice("items", 2, M.MODEL_WIDTH), M.impact_value).alias("impacts"),
+        M.impact_values(F.col("element")).alias("impacts"),
     )
     # Groups are one message's rows for one customer, so they stay small.
     # Copies of a message give identical candidates, which max_by absorbs.
@@ -156,7 +156,7 @@ def arrived_models(accepted: DataFrame) -> DataFrame:
     parts in order and ``since`` is the first one's time.  A part that is sent
     again counts from its first arrival.
     """
-    named = accepted.select("publish_ts", "seq", M.model_part(F.col("doc"), F.col("seq")).alias("m"))
+    named = accepted.select("publish_ts", "seq", M.model_part(F.col("doc"), F.col("seq"), with_rows=False).alias("m"))
     parts = named.groupBy(F.col("m.model").alias("model"), F.col("m.parts").alias("parts"), F.col("m.part").alias("part")).agg(
         F.min(F.struct("publish_ts", "seq")).alias("at")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitrine.operators import campaign as C
 from vitrine.operators import model as model_ops
 from vitrine.operators import orders as order_ops
+from vitrine.operators.partitioning import file_per_task
 from vitrine.plans.model_jobs import _MESSAGES_CTE, written_snapshots
 from vitrine.plans.order_jobs import RFM_AS_OF_MICROS, RFM_SEGMENTS_SQL
 from vitrine.session import run_path
@@ -81,9 +82,8 @@ def campaign_sales_asof(spark: SparkSession, data_dir: str, rules: C.CampaignRul
     snaps = spark.read.parquet(f"{base}/snapshots")
     sales = _score_as_of(ticks, snaps, shoppers, catalog, rules)
     sales.select(*C.SALE_COLUMNS).write.parquet(f"{base}/sales")
-    written = spark.read.parquet(f"{base}/sales")
-    C.encode_sale_messages(written).write.parquet(f"{base}/messages")
-    return written
+    C.encode_sale_messages(file_per_task(spark, f"{base}/sales")).write.parquet(f"{base}/messages")
+    return spark.read.parquet(f"{base}/sales")
 
 
 def encode_sales(spark: SparkSession, data_dir: str) -> DataFrame:
