@@ -72,6 +72,13 @@ def test_landing_quality_shuffles_the_lines_once(spark):
     assert plan.count("Exchange hashpartitioning(order_id") == 1
 
 
+def test_only_pair_counts_leave_the_tasks_that_build_baskets(spark):
+    lines = [(order, "c", product, 1.0, 1, DAY, "2025-05-01") for order, basket in (("1", "ab"), ("2", "abc"), ("3", "a")) for product in basket]
+    pairs = O.product_pair_affinity(O.current_order_lines(spark.createDataFrame(lines, order_stream.LANDING_SCHEMA)))
+    assert {(r.product_a, r.product_b): (r.n_both, r.confidence) for r in pairs.collect()} == {("a", "b"): (2, 2 / 3), ("a", "c"): (1, 1 / 3), ("b", "c"): (1, 1 / 2)}
+    assert "Exchange hashpartitioning(basket" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_body_is_parsed_once(spark):
     bodies = spark.createDataFrame([(b"[1]",)], "payload binary")
     plan = bodies.select(F.inline(F.array(F.struct(messages.parse_body(F.col("payload")).alias("doc")))))
