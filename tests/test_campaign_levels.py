@@ -78,3 +78,12 @@ def test_filters_neither_parse_bodies_nor_build_offers_again(spark):
     plan = campaign_jobs.as_of_sales(spark, scale_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "parseJson" in plan and plan.count("array_contains") == 1
     assert not [line for line in plan.splitlines() if "Filter" in line and ("parseJson" in line or "array_contains" in line)]
+
+
+def test_shoppers_meet_only_ticks_at_which_the_default_impact_sells(spark):
+    ticks = spark.createDataFrame([(i, i) for i in range(1, 11)], "tick_id bigint, day_value bigint")
+    shoppers = spark.createDataFrame([("a", 150), ("b", 600), ("c", 90), ("d", None)], "customer_id string, seed bigint")
+    levels = lambda opens: sorted((r.customer_id, r.day_value) for r in C.shopper_levels(shoppers, ticks, 100.0, opens).collect())
+    assert levels(F.lit(9)) == [("a", 9), ("a", 10), ("b", 9), ("b", 10)]
+    assert levels(F.lit(3)) == [("a", d) for d in range(7, 11)] + [("b", d) for d in range(3, 11)]
+    assert levels(C.first_offer_level(F.lit(0.0), 0.1)) == []

@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.draws import fast_uniform_int
-from vitrine.operators.partitioning import split_join, splits, spread
+from vitrine.operators.partitioning import parallelism, split_join, splits, spread
 
 # Sizes of the splits in which shoppers meet ticks; they bound a task, not the job.
 SHOPPERS_PER_PART = 1_000_000
@@ -108,16 +108,26 @@ def first_offer_level(impact: Column, min_score: float) -> Column:
     return F.when(impact > 0, _lowest_level(ratio, lambda level: impact_passes(impact, level, min_score)))
 
 
+def _reached(rows: DataFrame, first: Column, ticks: DataFrame) -> DataFrame:
+    """The rows whose level ``first`` some tick reaches, with it as ``_first`` and the highest level as ``_top``."""
+    top = ticks.agg(F.max("day_value")).scalar()
+    return rows.withColumn("_first", first).withColumn("_top", top).filter("_first <= _top")
+
+
 def under_levels(rows: DataFrame, first: Column, ticks: DataFrame) -> DataFrame:
     """Each row once per demand level from ``first`` to the highest of the ticks, as ``day_value``."""
-    top = ticks.agg(F.max("day_value")).scalar()
-    bounded = rows.withColumn("_first", first).withColumn("_top", top).filter("_first <= _top")
-    return bounded.withColumn("day_value", F.explode(F.sequence("_first", "_top"))).drop("_first", "_top")
+    return _reached(rows, first, ticks).withColumn("day_value", F.explode(F.sequence("_first", "_top"))).drop("_first", "_top")
+
 
+def shopper_levels(shoppers: DataFrame, ticks: DataFrame, threshold: float, opens: Column | None = None) -> DataFrame:
+    """Each shopper row (customer_id, seed) once per demand level at which it passes the gate.
 
-def shopper_levels(shoppers: DataFrame, ticks: DataFrame, threshold: float) -> DataFrame:
-    """Each shopper row (customer_id, seed) once per demand level at which it passes the gate."""
-    expanded = under_levels(shoppers.select("customer_id", "seed"), first_shopper_level(F.col("seed"), threshold), ticks)
+    Levels below ``opens`` are left out; where it is null, all are.
+    """
+    first = first_shopper_level(F.col("seed"), threshold)
+    if opens is not None:
+        first = F.when(first.isNotNull() & opens.isNotNull(), F.greatest(first, opens))
+    expanded = under_levels(shoppers.select("customer_id", "seed"), first, ticks)
     # Each row fans out over the ticks of its level, so the rows are spread
     # over all cores before the fan-out.
     return spread(expanded, "customer_id", source=shoppers)
@@ -192,6 +202,11 @@ def default_offers(catalog: DataFrame, rules: CampaignRules) -> Column:
     return catalog.agg(F.array_sort(F.collect_list(offer))).scalar()
 
 
+def unscored(products: Column) -> Column:
+    """The default offers without the products in the column ``scored``, which is null for a customer outside the model."""
+    return F.when(F.col("scored").isNull(), products).otherwise(F.filter(products, lambda o: ~F.array_contains("scored", o["product_id"])))
+
+
 def offers_at(level: Column, products: Column) -> Column:
     """What a customer is offered at a demand level, from the columns of ``model_offers`` and the default offers.
 
@@ -201,30 +216,22 @@ def offers_at(level: Column, products: Column) -> Column:
     none = F.slice(products, 1, 0)
     own = F.coalesce(F.filter("offers", lambda o: o["first_level"] <= level), none)
     # The default impact opens its gate at one level for all products.
-    unscored = F.when(F.col("scored").isNull(), products).otherwise(F.filter(products, lambda o: ~F.array_contains("scored", o["product_id"])))
-    return F.concat(own, F.when(F.get(products, 0)["first_level"] <= level, unscored).otherwise(none))
+    return F.concat(own, F.when(F.get(products, 0)["first_level"] <= level, unscored(products)).otherwise(none))
 
 
-def _score(ticks: DataFrame, shoppers: DataFrame, catalog: DataFrame, impacts: DataFrame, keys: list[str], rules: CampaignRules) -> DataFrame:
-    """All sales; ``keys`` are the columns that tell the models of ticks and impacts apart, none for one model."""
-    fan_out = FanOut.between(shoppers, ticks)
-    offers = model_offers(impacts, catalog, keys, rules)
-    rows = shopper_levels(shoppers, ticks, rules.threshold).drop("seed")
-    known = (fan_out.join(rows, ticks, ["day_value"]) if keys else rows).join(offers, [*keys, "customer_id"], "left")
-    known = known.withColumn("_products", default_offers(catalog, rules))
-    offered = known.withColumn("offered", offers_at(F.col("day_value"), F.col("_products"))).drop("offers", "scored", "_products")
-    pairs = offered if keys else fan_out.join(offered, ticks, ["day_value"])
+def _sales(sold: DataFrame, rules: CampaignRules) -> DataFrame:
+    """The sale rows of offers sold, with their drawn quantity."""
+    quantity = sale_quantity(rules.quantity_seed, F.col("tick_id"), F.col("customer_id"), F.col("product_id"))
+    return sold.select("tick_id", "customer_id", "product_id", "product_price", quantity.alias("order_quantity"), "catalog_price", "impact")
+
+
+_SOLD = ["product_id", "product_price", "catalog_price", "impact"]
+
+
+def _each_offer(pairs: DataFrame) -> DataFrame:
     # The outer form keeps the optimizer from building the offers once more in a filter below.
     sold = pairs.select("tick_id", "customer_id", F.explode_outer("offered").alias("o")).filter("o is not null")
-    return sold.select(
-        "tick_id",
-        "customer_id",
-        "o.product_id",
-        "o.product_price",
-        sale_quantity(rules.quantity_seed, F.col("tick_id"), F.col("customer_id"), F.col("o.product_id")).alias("order_quantity"),
-        "o.catalog_price",
-        "o.impact",
-    )
+    return sold.select("tick_id", "customer_id", *[f"o.{c}" for c in _SOLD])
 
 
 SALE_COLUMNS = ["tick_id", "customer_id", "product_id", "product_price", "order_quantity"]
@@ -238,7 +245,11 @@ def fixed_model_sales(
     rules: CampaignRules,
 ) -> DataFrame:
     """Score every tick against one model given as a long impacts table."""
-    return _score(ticks.select("tick_id", "day_value"), shoppers, catalog, impacts, [], rules)
+    ticks = ticks.select("tick_id", "day_value")
+    rows = shopper_levels(shoppers, ticks, rules.threshold).drop("seed")
+    known = rows.join(model_offers(impacts, catalog, [], rules), "customer_id", "left").withColumn("_products", default_offers(catalog, rules))
+    offered = known.withColumn("offered", offers_at(F.col("day_value"), F.col("_products"))).drop("offers", "scored", "_products")
+    return _sales(_each_offer(FanOut.between(shoppers, ticks).join(offered, ticks, ["day_value"])), rules)
 
 
 def as_of_sales(
@@ -252,9 +263,31 @@ def as_of_sales(
 
     ``ticks_in_force`` has tick_id, day_value and window_start of the
     snapshot in force (null before the first snapshot).
+
+    A snapshot scores few of the customers.  Its offers therefore start from
+    the impacts, and only ticks at which the default impact sells meet every
+    shopper who passes.
     """
     ticks = ticks_in_force.select("tick_id", "day_value", "window_start")
-    return _score(ticks, shoppers, catalog, snap_impacts, ["window_start"], rules)
+    fan_out = FanOut.between(shoppers, ticks)
+    buyers = _reached(shoppers.select("customer_id", "seed"), first_shopper_level(F.col("seed"), rules.threshold), ticks)
+    model = snap_impacts.select("window_start", "customer_id", "product_id", "impact")
+
+    products = catalog.select("product_id", F.col("product_price").alias("catalog_price"))
+    offer = _offer(F.col("product_id"), F.col("catalog_price"), F.col("impact"), rules)
+    own = model.join(buyers.select("customer_id", "_first"), "customer_id").join(products, "product_id")
+    own = own.select("window_start", "customer_id", "_first", offer.alias("o")).select("window_start", "customer_id", "_first", "o.*")
+    own = own.filter("first_level is not null").withColumn("_first", F.greatest("_first", "first_level"))
+    sold = fan_out.join(own, ticks, ["window_start"]).filter("day_value >= _first")
+
+    scored = model.join(buyers, "customer_id", "left_semi").groupBy("window_start", "customer_id").agg(F.collect_set("product_id").alias("scored"))
+    opens = first_offer_level(F.lit(float(rules.default_impact)), rules.min_score)
+    rows = shopper_levels(shoppers, ticks, rules.threshold, opens).drop("seed")
+    # Every pair becomes a sale of nearly each product, so the pairs are dealt out by number, not by bytes.
+    pairs = fan_out.join(rows, ticks, ["day_value"]).repartition(parallelism(shoppers), "window_start", "customer_id")
+    known = pairs.join(scored, ["window_start", "customer_id"], "left").withColumn("_products", default_offers(catalog, rules))
+    rest = known.withColumn("offered", unscored(F.col("_products")))
+    return _sales(sold.select("tick_id", "customer_id", *_SOLD).unionByName(_each_offer(rest)), rules)
 
 
 def impact_lookup(shoppers: DataFrame, catalog: DataFrame, impacts: DataFrame, rules: CampaignRules) -> DataFrame:
