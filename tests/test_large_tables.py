@@ -11,7 +11,7 @@ from vitrine.operators import orders as O
 from vitrine.operators import partitioning
 from vitrine.plans import learning_jobs, load_jobs
 from vitrine.session import run_path
-from vitrine.streaming import order_stream
+from vitrine.streaming import order_stream, sinks
 
 DAY = datetime(2025, 5, 1)
 
@@ -42,6 +42,16 @@ def test_large_landing_tables_get_more_partitions(spark, monkeypatch):
     assert current.rdd.getNumPartitions() == 40 and current.count() == 400
 
 
+def test_a_large_batch_of_landing_lines_is_compared_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 10)
+    root = run_path(spark, "large_batch")
+    order_stream.new_lines(spark, landing_of(spark, 400), 0, root)
+    again = order_stream.new_lines(spark, landing_of(spark, 500), 1, root)
+    assert again.count() == 100
+    first = sinks.read_sink(spark, root, order_stream.LANDING_SCHEMA, only=0)
+    assert first.select(F.input_file_name()).distinct().count() > 30
+
+
 def test_baskets_are_built_where_the_current_lines_are(spark, monkeypatch):
     monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 10)
     baskets = O.current_order_lines(landing_of(spark, 400)).groupBy("order_id").agg(F.collect_list("product_id"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.dates import MICROS_PER_HOUR, floor_to
 from vitrine.operators.orders import LANDING_COLUMNS
+from vitrine.operators.partitioning import by_key
 from vitrine.streaming import sinks
 
 LANDING_SCHEMA = (
@@ -99,6 +100,8 @@ def new_lines(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -
     days = [r[0] for r in dated.select(_FOLDER).distinct().collect()]  # a few per batch
     seen = sinks.read_sink(spark, root, _STORED_SCHEMA, before=batch_id).filter(F.col(_FOLDER).isin(days))
     both = dated.withColumn("_seen", F.lit(0)).unionByName(seen.withColumn("_seen", F.lit(1)))
+    # Dealt out first, so that neither reading nor comparing holds more lines at once when load dates grow.
+    both = by_key(both, *LANDING_COLUMNS, _FOLDER, sources=[batch, seen])
     fresh = both.groupBy(*LANDING_COLUMNS, _FOLDER).agg(F.max("_seen").alias("_seen")).filter("_seen = 0").drop("_seen")
     sinks.write_batch(fresh, root, batch_id, partition_by=_FOLDER)
     return sinks.read_sink(spark, root, _STORED_SCHEMA, only=batch_id).select(*LANDING_COLUMNS)
