@@ -1,17 +1,19 @@
 """Plans whose memory must not grow with the tables, on small rows built here."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from tests.support import scale_dir
 from vitrine.functions import messages
+from vitrine.operators import campaign as C
 from vitrine.operators import model as M
 from vitrine.operators import orders as O
 from vitrine.operators import partitioning
 from vitrine.plans import learning_jobs, load_jobs
 from vitrine.session import run_path
-from vitrine.streaming import order_stream, sinks
+from vitrine.streaming import campaign_stream, order_stream, sinks
 
 DAY = datetime(2025, 5, 1)
 
@@ -102,3 +104,18 @@ def test_each_file_of_a_dense_table_gets_a_task(spark):
     read = partitioning.file_per_task(spark, path)
     assert read.count() == 2000 and read.rdd.getNumPartitions() > spark.read.parquet(path).rdd.getNumPartitions()
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_equal_sale_messages_are_parsed_once_and_all_come_back(spark, monkeypatch):
+    monkeypatch.setattr(C, "COPIES_PER_BLOCK", 10)
+    kinds = {("c", "00", 1.5, 2): 95, ("c", "00", 1.5, 3): 10, ('a "b"\\', "01", None, 1): 11, ("d", "02", -1e-7, 1): 1}
+    rows = [sale for sale, copies in kinds.items() for _ in range(copies)]
+    target = sinks.Target("parquet", run_path(spark, "equal_messages"))
+    for batch_id in range(2):
+        sinks.publish(C.encode_sale_messages(spark.createDataFrame(rows, C.SALE_MESSAGE_SCHEMA)), target, batch_id)
+    sales = campaign_stream.published_sales(spark, target)
+    assert Counter(map(tuple, sales.collect())) == {sale: 2 * copies for sale, copies in kinds.items()}
+    # The parser stands above the count of equal texts, and the copies of one text come from several tasks.
+    above, counted, _ = sales._jdf.queryExecution().optimizedPlan().toString().partition("Aggregate [value")
+    assert counted and "from_json" in above
+    assert sales.filter("order_quantity = 2").select(F.spark_partition_id()).distinct().count() > 1

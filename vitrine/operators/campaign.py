@@ -41,6 +41,10 @@ from vitrine.operators.partitioning import parallelism, split_join, splits, spre
 SHOPPERS_PER_PART = 1_000_000
 TICKS_PER_BLOCK = 10_000
 
+# Sizes in which published messages are parsed back.
+MESSAGES_PER_TASK = 10_000_000
+COPIES_PER_BLOCK = 10_000
+
 EXACT_LEVELS = 2.0**52  # a gate that would open only beyond this level never opens
 
 
@@ -320,7 +324,25 @@ SALE_MESSAGE_SCHEMA = (
 )
 
 
-def decode_sale_messages(messages: DataFrame) -> DataFrame:
-    """Parse sale messages back to their four fields."""
+def decode_sale_messages(messages: DataFrame, *carried: str) -> DataFrame:
+    """Parse sale messages back to their four fields, behind the columns ``carried``."""
     parsed = F.from_json(F.col("value").cast("string"), SALE_MESSAGE_SCHEMA)
-    return messages.select(parsed.alias("sale")).select("sale.*")
+    return messages.select(*carried, parsed.alias("sale")).select(*carried, "sale.*")
+
+
+def decode_repeated_messages(messages: DataFrame) -> DataFrame:
+    """Parse sale messages back, one row per message, but each text only once.
+
+    A message does not name its tick.  At the default impact a customer's sale
+    of a product therefore reads the same at every tick, up to its quantity, and
+    so do sales from a model as long as it is in force.  Texts are counted
+    before they are parsed, and their copies dealt out in blocks, so that no
+    task gets all copies of a text.
+    """
+    counted = messages.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    starts = F.sequence(F.lit(1).cast("bigint"), "n", F.lit(COPIES_PER_BLOCK).cast("bigint"))
+    tasks = max(parallelism(messages), splits(messages, MESSAGES_PER_TASK))
+    blocks = counted.select("value", "n", F.explode(starts).alias("first")).repartition(tasks, "value", "first")
+    copies = F.sequence("first", F.least("n", F.col("first") + (COPIES_PER_BLOCK - 1)))
+    sales = decode_sale_messages(blocks.withColumn("copies", copies), "copies")
+    return sales.withColumn("copy", F.explode("copies")).drop("copies", "copy")

@@ -52,4 +52,4 @@ def start_campaign_stream(
 
 def published_sales(spark: SparkSession, target: sinks.Target) -> DataFrame:
     """The published messages parsed back to sale rows."""
-    return C.decode_sale_messages(sinks.published(spark, target))
+    return C.decode_repeated_messages(sinks.published(spark, target))
